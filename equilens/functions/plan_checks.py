@@ -1,0 +1,25 @@
+"""Size checks that gate broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Broadcast a join side only when the optimizer's size estimate is below this.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (after pruning), without running it."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(stats.sizeInBytes().toString())
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Hint a broadcast when the side is provably small; otherwise leave the
+    choice to the planner (sort-merge or AQE's runtime broadcast)."""
+    try:
+        small = estimated_bytes(df) <= limit
+    except Exception:
+        small = False
+    return F.broadcast(df) if small else df
