@@ -1,23 +1,17 @@
 """Shared fixtures: one local Spark session and the test-data folder."""
 
 import os
-import sys
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from equilens.session import build_session  # noqa: E402
+from equilens.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4)
-    yield session
+    return build_session("local[4]", shuffle_partitions=4)
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, "sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
