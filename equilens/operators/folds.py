@@ -163,6 +163,7 @@ BACKTEST_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("strategy", T.StringType()),
         T.StructField("symbol", T.StringType()),
+        T.StructField("initial_capital", T.DoubleType()),
         T.StructField("step", T.IntegerType()),
         T.StructField("trade_date", T.DateType()),
         T.StructField("close", T.DoubleType()),
@@ -237,7 +238,7 @@ def backtest_kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     entered = True
             out.append(
                 (
-                    cur[0], cur[1], cur[2], step, cols["trade_date"][i], c, cash, shares, cash + shares * c,
+                    cur[0], cur[1], cur[2], float(caps[i]), step, cols["trade_date"][i], c, cash, shares, cash + shares * c,
                     entered, t_entry_date, t_entry_price, trade_shares, pnl, exit_reason,
                 )
             )

@@ -25,15 +25,15 @@ def with_as_of(df: DataFrame, as_of, col: str = "trade_date") -> DataFrame:
     return df.filter(F.col(col) <= F.lit(as_of).cast("date"))
 
 
-def global_last_date(df: DataFrame, col: str = "trade_date") -> DataFrame:
-    """A one-row frame holding the newest date (lazily; joined, not collected)."""
-    return df.agg(F.max(col).alias("as_of"))
+def global_last_date(df: DataFrame, col: str = "trade_date") -> F.Column:
+    """The newest date in ``df`` as a scalar subquery (run once, never collected)."""
+    return df.select(F.max(col)).scalar()
 
 
 def resolve_as_of(df: DataFrame, as_of) -> DataFrame:
     """Attach column ``as_of``: the given date, or the newest date in ``df``."""
     if as_of is None:
-        return df.crossJoin(F.broadcast(global_last_date(df)))
+        return df.withColumn("as_of", global_last_date(df))
     return df.withColumn("as_of", F.lit(as_of).cast("date"))
 
 

@@ -90,7 +90,7 @@ def parse_bar_files(lines: DataFrame) -> DataFrame:
             "line_no",
             F.try_to_timestamp(F.trim(F.get(F.col("cell"), 0)), F.lit("yyyy-MM-dd")).alias("_d"),
             *[
-                F.try_cast(F.trim(F.get(F.col("cell"), i)), "double").alias(name)
+                F.trim(F.get(F.col("cell"), i)).try_cast("double").alias(name)
                 for i, name in enumerate(["open", "high", "low", "close", "_vol"], start=1)
             ],
         )

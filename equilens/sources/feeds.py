@@ -128,7 +128,7 @@ def feedback_jsonl(lines: DataFrame, text_col: str = "raw") -> DataFrame:
     return lines.filter(valid).select(
         "line_id",
         F.try_to_timestamp(field("timestamp")).alias("ts"),
-        *[F.try_cast(field(r), "int").alias(r) for r in RATINGS],
+        *[field(r).try_cast("int").alias(r) for r in RATINGS],
         field("comments").alias("comments"),
         field("session_id").alias("session_id"),
     )
