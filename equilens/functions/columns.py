@@ -85,5 +85,15 @@ def annualised_pct(std: str | Column) -> Column:
     return col(std) * F.lit(TRADING_DAYS ** 0.5) * F.lit(100.0)
 
 
+# White space that text cleaning strips from both ends: ASCII white space plus
+# the Unicode spaces (no-break, en/em, thin, ideographic, line separators).
+WHITESPACE_CLASS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200B}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
+
+
+def strip_text(c: str | Column) -> Column:
+    """Remove leading and trailing white space, Unicode spaces included."""
+    return F.regexp_replace(col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+
+
 def trimmed_upper(c: str | Column) -> Column:
-    return F.upper(F.trim(col(c)))
+    return F.upper(strip_text(c))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from equilens.functions.columns import NY_TZ
 from equilens.functions.plan_checks import broadcast_if_small
 from equilens.operators import market as mkt
-from equilens.plans.common import DEFAULT_AS_OF, bars
+from equilens.plans.common import DEFAULT_AS_OF, VALID_BARS_SQL, bars
 from equilens.session import read_table, scratch_path
 from equilens.sources import bars as bar_src
 from equilens.sources import feeds, sinks
@@ -184,3 +184,226 @@ def market_session(spark: SparkSession, root: str) -> DataFrame:
 
 def default_out(spark: SparkSession, label: str) -> str:
     return scratch_path(spark, label)
+
+
+# SQL statements stating what the jobs above return, over the landed tables.
+_NY_DATE = "CAST(timezone('America/New_York', {}) AS DATE)"
+_STRIP = (
+    "regexp_replace({}, '^[\\s\\x{{0085}}\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200B}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{FEFF}}]+"
+    "|[\\s\\x{{0085}}\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200B}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{FEFF}}]+$', '', 'g')"
+)
+
+INGEST_DAILY_BARS_SQL = VALID_BARS_SQL
+
+_NUMBERED_BARS = f"""
+SELECT *, row_number() OVER w AS k, count(*) OVER (PARTITION BY symbol) AS n,
+  lag(close) OVER w AS prev_close
+FROM ({VALID_BARS_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+"""
+
+LATEST_QUOTES_SQL = f"""
+SELECT symbol, trade_date, close AS price, close - prev_close AS change,
+  coalesce(100 * (close - prev_close) / NULLIF(prev_close, 0), 0.0) AS change_pct, volume
+FROM ({_NUMBERED_BARS}) WHERE k = n AND n >= 2
+"""
+
+PRICE_SUMMARY_SQL = f"""
+SELECT symbol, low AS day_low, high AS day_high,
+  CASE WHEN k < 5 THEN 0.0 ELSE 100 * (close / NULLIF(c4, 0) - 1) END AS week_change_pct,
+  CASE WHEN k < 20 THEN 100 * (close / NULLIF(first_close, 0) - 1) ELSE 100 * (close / NULLIF(c19, 0) - 1) END AS month_change_pct,
+  avg_volume,
+  CASE WHEN coalesce(v5, 0) = 0 THEN 1.0 ELSE volume / v5 END AS volume_ratio5,
+  CASE WHEN coalesce(close >= prev_close, true) THEN 'up' ELSE 'down' END AS direction
+FROM (
+  SELECT *, lag(close, 4) OVER w AS c4, lag(close, 19) OVER w AS c19, first_value(close) OVER w AS first_close,
+    avg(volume) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS v5,
+    avg(volume) OVER (PARTITION BY symbol) AS avg_volume
+  FROM ({_NUMBERED_BARS}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+) WHERE k = n
+"""
+
+PERIOD_RETURNS_SQL = f"""
+SELECT symbol,
+  close / NULLIF(c1, 0) - 1 AS ret_1, close / NULLIF(c5, 0) - 1 AS ret_5, close / NULLIF(c21, 0) - 1 AS ret_21,
+  close / NULLIF(c63, 0) - 1 AS ret_63, close / NULLIF(c126, 0) - 1 AS ret_126, close / NULLIF(c252, 0) - 1 AS ret_252,
+  best AS best_day, worst AS worst_day
+FROM (
+  SELECT *, max(r) OVER w252 AS best, min(r) OVER w252 AS worst
+  FROM (
+    SELECT *, close / NULLIF(prev_close, 0) - 1 AS r, lag(close, 1) OVER w AS c1, lag(close, 5) OVER w AS c5,
+      lag(close, 21) OVER w AS c21, lag(close, 63) OVER w AS c63, lag(close, 126) OVER w AS c126, lag(close, 252) OVER w AS c252
+    FROM ({_NUMBERED_BARS}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+  ) WINDOW w252 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 251 PRECEDING AND CURRENT ROW)
+) WHERE k = n
+"""
+
+RESAMPLE_BARS_SQL = f"""
+SELECT symbol, 'week' AS unit, CAST(date_trunc('week', trade_date) AS DATE) AS period_start,
+  first(open ORDER BY trade_date) AS open, max(high) AS high, min(low) AS low,
+  last(close ORDER BY trade_date) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
+FROM ({VALID_BARS_SQL}) GROUP BY ALL
+"""
+
+LOAD_UNIVERSE_SQL = """
+SELECT symbol, sector,
+  CAST(row_number() OVER (ORDER BY CASE sector WHEN 'benchmarks' THEN 5 WHEN 'technology' THEN 0 WHEN 'financial' THEN 1
+                                              WHEN 'real_estate' THEN 2 WHEN 'healthcare' THEN 3 ELSE 4 END,
+                                   sector, list_ord, symbol) AS INTEGER) AS position,
+  count(*) OVER (PARTITION BY sector) AS sector_count, count(*) OVER () AS total
+FROM listings
+"""
+
+SECTOR_BARS_SQL = f"""
+SELECT b.* FROM ({VALID_BARS_SQL}) b WHERE b.symbol IN (SELECT symbol FROM listings WHERE sector = 'financial')
+"""
+
+SECTOR_MOMENTUM_SQL = f"""
+SELECT l.sector, coalesce(round(avg(m.momentum), 2), 0.0) AS momentum, count(m.momentum) AS members_used
+FROM listings l LEFT JOIN (
+  SELECT symbol, 100 * (close / NULLIF(c19, 0) - 1) AS momentum
+  FROM (SELECT *, lag(close, 19) OVER (PARTITION BY symbol ORDER BY trade_date) AS c19 FROM ({_NUMBERED_BARS}))
+  WHERE k = n AND n >= 20
+) m ON m.symbol = l.symbol
+WHERE l.sector <> 'benchmarks'
+GROUP BY l.sector
+"""
+
+SECTOR_PERFORMANCE_SQL = f"""
+WITH b AS (SELECT * FROM ({VALID_BARS_SQL})),
+d AS (SELECT max(trade_date) AS as_of FROM b),
+per AS (
+  SELECT symbol, 100 * (last(close ORDER BY trade_date) / first(close ORDER BY trade_date) - 1) AS r
+  FROM b, d WHERE trade_date <= as_of AND trade_date >= as_of - INTERVAL 1 MONTH
+  GROUP BY symbol HAVING count(*) >= 2
+)
+SELECT l.sector, avg(per.r) AS performance, count(*) AS members
+FROM listings l LEFT JOIN per ON per.symbol = l.symbol GROUP BY l.sector
+"""
+
+MARKET_MOOD_SQL = f"""
+WITH q AS ({LATEST_QUOTES_SQL})
+SELECT coalesce(sum(change_pct), 0.0) / 3.0 AS mood_score,
+  CASE WHEN coalesce(sum(change_pct), 0.0) / 3.0 > 1 THEN 'strongly bullish'
+       WHEN coalesce(sum(change_pct), 0.0) / 3.0 > 0 THEN 'moderately bullish'
+       WHEN coalesce(sum(change_pct), 0.0) / 3.0 > -1 THEN 'neutral' ELSE 'bearish' END AS mood
+FROM q WHERE symbol IN ('BMXA', 'BMXB', 'BMXC')
+"""
+
+TRAILING_DIVIDENDS_SQL = f"""
+WITH d AS (
+  SELECT symbol, count(*) AS payments, sum(amount) AS total_amount
+  FROM (SELECT DISTINCT symbol, ex_date, amount FROM dividend_events)
+  WHERE amount IS NOT NULL
+    AND {_NY_DATE.format('ex_date')} BETWEEN DATE '2023-12-29' - INTERVAL 365 DAY AND DATE '2023-12-29'
+  GROUP BY symbol
+),
+c AS (SELECT symbol, last(close ORDER BY trade_date) AS close FROM ({VALID_BARS_SQL}) WHERE trade_date <= DATE '2023-12-29' GROUP BY symbol)
+SELECT d.symbol, d.payments, d.total_amount, 100 * d.total_amount / NULLIF(c.close, 0) AS trailing_yield_pct
+FROM d LEFT JOIN c ON c.symbol = d.symbol
+"""
+
+RECORD_TRANSACTIONS_SQL = f"""
+SELECT txn_id, portfolio_id, symbol, side, quantity, price, coalesce(commission, 0.0) AS commission,
+  quantity * price AS total, {_NY_DATE.format('ts')} AS trade_date
+FROM (
+  SELECT DISTINCT txn_id, portfolio_id, upper({_STRIP.format('symbol')}) AS symbol, upper({_STRIP.format('side')}) AS side,
+    quantity, price, commission, ts
+  FROM ledger_txns
+) WHERE side IN ('BUY', 'SELL') AND quantity > 0
+"""
+
+INGEST_TRADE_TICKS_SQL = f"""
+SELECT tick_id, symbol, ts, price, size, venue, received_at,
+  (timezone('America/New_York', ts) - date_trunc('day', timezone('America/New_York', ts)))
+    BETWEEN INTERVAL '9 hours 30 minutes' AND INTERVAL '16 hours' AS regular
+FROM (SELECT *, row_number() OVER (PARTITION BY tick_id ORDER BY received_at) AS rn FROM trade_ticks)
+WHERE rn = 1 AND price IS NOT NULL AND price > 0 AND size IS NOT NULL AND size > 0
+"""
+
+_FACT_COLUMNS = ["symbol", "snapshot_ts", "name", "sector", "industry", "description", "recommendation", *fund.MEASURES]
+_LATEST_FACTS = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT f.*, row_number() OVER (PARTITION BY symbol ORDER BY snapshot_ts DESC,
+    {" + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in _FACT_COLUMNS)} DESC) AS rn
+  FROM (SELECT DISTINCT * FROM company_facts) f
+) WHERE rn = 1
+"""
+
+SCAN_FUNDAMENTALS_SQL = f"""
+SELECT l.symbol, l.sector, coalesce(f.current_price, f.regular_market_price, 0.0) AS price,
+  CAST(coalesce(f.market_cap, 0) AS BIGINT) AS market_cap, coalesce(f.trailing_pe, 0.0) AS trailing_pe,
+  coalesce(f.forward_pe, 0.0) AS forward_pe, coalesce(f.price_to_book, 0.0) AS price_to_book,
+  coalesce(f.dividend_yield, 0.0) AS dividend_yield, coalesce(f.roe, 0.0) AS roe,
+  coalesce(f.profit_margin, 0.0) AS profit_margin, coalesce(f.beta, 1.0) AS beta
+FROM listings l LEFT JOIN ({_LATEST_FACTS}) f ON f.symbol = l.symbol
+"""
+
+SCREEN_STOCKS_SQL = f"""
+SELECT l.symbol, l.sector, f.market_cap, f.trailing_pe, f.dividend_yield, f.roe
+FROM listings l LEFT JOIN ({_LATEST_FACTS}) f ON f.symbol = l.symbol
+"""
+
+REIT_METRICS_SQL = f"""
+SELECT l.symbol, coalesce(l.subsector, 'Diversified') AS subsector,
+  CASE WHEN f.dividend_yield < 1 THEN f.dividend_yield * 100 ELSE f.dividend_yield END AS dividend_yield_pct,
+  CASE WHEN f.trailing_dividend_yield < 1 THEN f.trailing_dividend_yield * 100 ELSE f.trailing_dividend_yield END AS trailing_yield_pct,
+  coalesce(round(1.35 * f.net_income::DOUBLE / NULLIF(f.shares_outstanding::DOUBLE, 0), 2), 0.0) AS ffo_per_share,
+  CASE WHEN coalesce(f.beta, 1.0) > 1.2 THEN 'High' WHEN coalesce(f.beta, 1.0) > 0.8 THEN 'Moderate' ELSE 'Low' END AS rate_sensitivity
+FROM listings l LEFT JOIN ({_LATEST_FACTS}) f ON f.symbol = l.symbol
+WHERE l.sector = 'real_estate'
+"""
+
+FINANCIAL_METRICS_SQL = f"""
+SELECT l.symbol, l.industry AS company_type, f.roe * 100 AS roe_pct, f.roa * 100 AS roa_pct,
+  f.profit_margin * 100 AS profit_margin_pct, f.dividend_yield * 100 AS dividend_yield_pct,
+  CASE WHEN l.industry = 'bank' THEN round(350 * f.profit_margin, 2) END AS nim_proxy,
+  CASE WHEN l.industry = 'bank' THEN CASE WHEN f.operating_margin > 0 THEN round(100 * (1 - f.operating_margin), 2) ELSE 0.0 END END AS efficiency,
+  CASE WHEN l.industry = 'bank' THEN 13.0 END AS tier1,
+  CASE WHEN l.industry = 'payments' THEN f.operating_margin * 100 END AS operating_margin_pct,
+  CASE WHEN l.industry = 'payments' THEN f.revenue_growth * 100 END AS revenue_growth_pct,
+  CASE WHEN l.industry = 'asset_manager' THEN round(37 * f.market_cap / 1e9, 2) END AS aum_proxy
+FROM listings l LEFT JOIN ({_LATEST_FACTS}) f ON f.symbol = l.symbol
+WHERE l.sector = 'financial'
+"""
+
+ENRICH_BARS_SQL = f"""
+SELECT b.symbol, b.trade_date, b.close, coalesce(l.sector, 'unknown') AS sector,
+  CASE WHEN l.sector = 'real_estate' THEN
+    CASE WHEN f.trailing_dividend_yield < 1 THEN f.trailing_dividend_yield * 100 ELSE f.trailing_dividend_yield END END AS trailing_yield_pct,
+  CASE WHEN l.sector = 'financial' THEN f.price_to_book END AS price_to_book
+FROM ({VALID_BARS_SQL}) b LEFT JOIN listings l ON l.symbol = b.symbol
+LEFT JOIN ({_LATEST_FACTS}) f ON f.symbol = b.symbol
+"""
+
+PREPARE_NEWS_SQL = f"""
+SELECT symbol, CAST(rank AS INTEGER) AS rank, article_id, published_at, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY published_at DESC, article_id DESC) AS rank
+  FROM (
+    SELECT symbol, article_id, published_at,
+      {_STRIP.format("coalesce(title, '')")} || '. ' ||
+        CASE WHEN length({_STRIP.format("coalesce(summary, '')")}) > 200
+             THEN substring({_STRIP.format("coalesce(summary, '')")}, 1, 200) || '...'
+             ELSE {_STRIP.format("coalesce(summary, '')")} END AS text
+    FROM (SELECT DISTINCT * FROM news_items)
+    WHERE CAST(timezone('UTC', published_at) AS DATE) <= DATE '2024-01-13'
+  ) WHERE length(text) >= 10
+) WHERE rank <= 10
+"""
+
+MARKET_SESSION_SQL = f"""
+WITH t AS (
+  SELECT tick_id, timezone('America/New_York', ts) AS lt FROM ({INGEST_TRADE_TICKS_SQL})
+),
+m AS (
+  SELECT tick_id, lt, CAST(lt AS DATE) AS d, isodow(lt) - 1 AS wd,
+    epoch(lt - date_trunc('day', lt)) / 60.0 AS mins FROM t
+)
+SELECT tick_id,
+  wd < 5 AND mins >= 570 AND mins <= 960 AS is_open,
+  CASE WHEN wd < 5 AND mins >= 570 AND mins <= 960 THEN 960 - mins END AS minutes_to_close,
+  timezone('America/New_York',
+    (CASE WHEN wd < 5 AND mins < 570 THEN d
+          ELSE d + CAST(CASE WHEN wd = 4 THEN 3 WHEN wd = 5 THEN 2 ELSE 1 END AS INTEGER) END) + INTERVAL '9 hours 30 minutes'
+  ) AS next_open
+FROM m
+"""

@@ -9,7 +9,7 @@ from equilens.functions.columns import annualised_pct
 from equilens.functions.plan_checks import broadcast_if_small
 from equilens.operators import indicators as ind_ops
 from equilens.operators import signals as sig
-from equilens.plans.common import DEFAULT_AS_OF, as_date, bars, indicators
+from equilens.plans.common import DEFAULT_AS_OF, INDICATORS_SQL, VALID_BARS_SQL, as_date, bars, indicators
 from equilens.session import read_table
 from equilens.sources import sinks
 
@@ -157,3 +157,126 @@ def signal_breadth(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_conf
     tone = F.when(F.col("buys") > F.col("sells"), "bullish").when(F.col("sells") > F.col("buys"), "bearish").otherwise("neutral")
     return agg.withColumn("tone", tone)
 
+
+
+# SQL statements stating what the jobs above return, over the landed tables.
+
+RETURNS_SQL = f"""
+SELECT symbol, trade_date,
+  close / NULLIF(lag(close) OVER w, 0) - 1 AS ret,
+  ln(close / NULLIF(lag(close) OVER w, 0)) AS log_ret
+FROM ({VALID_BARS_SQL}) b
+WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+"""
+
+PIVOT_POINTS_SQL = f"""
+SELECT symbol, trade_date, p AS pivot, 2 * p - low AS r1, p + (high - low) AS r2, 2 * p - low + (high - low) AS r3,
+  2 * p - high AS s1, p - (high - low) AS s2, 2 * p - high - (high - low) AS s3
+FROM (SELECT *, (high + low + close) / 3.0 AS p FROM ({VALID_BARS_SQL}))
+"""
+
+FIBONACCI_LEVELS_SQL = f"""
+SELECT symbol, r AS ratio, hi - r * (hi - lo) AS level
+FROM (SELECT symbol, max(high) AS hi, min(low) AS lo FROM ({VALID_BARS_SQL}) GROUP BY symbol)
+CROSS JOIN (SELECT unnest([0.0, 0.236, 0.382, 0.5, 0.618, 0.786, 1.0]) AS r)
+"""
+
+ALL_INDICATORS_SQL = f"""
+SELECT symbol, trade_date, sma20, sma50, ema12, ema26, rsi14, macd, macd_signal, macd_hist, bb_upper, bb_lower,
+  bb_width, bb_position, stoch_k, stoch_d, atr14, obv, vwap, volume_ratio, price_vs_sma20, price_vs_sma50,
+  volatility20, hl_spread, oc_spread
+FROM ({INDICATORS_SQL})
+"""
+
+INDICATOR_STATUS_SQL = f"""
+SELECT symbol, trade_date,
+  CASE WHEN rsi14 > 70 THEN 'overbought' WHEN rsi14 < 30 THEN 'oversold' WHEN rsi14 IS NOT NULL THEN 'neutral' END AS rsi_status,
+  CASE WHEN macd IS NULL OR macd_signal IS NULL THEN NULL WHEN macd > macd_signal THEN 'bullish' ELSE 'bearish' END AS macd_status,
+  CASE WHEN (CASE WHEN bb_width = 0 THEN 0.5 ELSE bb_position END) > 0.8 THEN 'upper'
+       WHEN (CASE WHEN bb_width = 0 THEN 0.5 ELSE bb_position END) < 0.2 THEN 'lower' ELSE 'middle' END AS band_status,
+  CASE WHEN volume_ratio > 1.5 THEN 'high' WHEN volume_ratio < 0.5 THEN 'low' ELSE 'normal' END AS volume_status
+FROM ({INDICATORS_SQL})
+"""
+
+VOTE_SIGNAL_SQL = f"""
+SELECT symbol, trade_date, score,
+  CAST(CASE WHEN score >= 2 THEN 1 WHEN score <= -2 THEN -1 ELSE 0 END AS INTEGER) AS direction,
+  CAST(20 * abs(score) AS INTEGER) AS strength
+FROM (
+  SELECT symbol, trade_date, CAST(
+    (CASE WHEN rsi14 < 30 THEN 1 WHEN rsi14 > 70 THEN -1 ELSE 0 END)
+    + (CASE WHEN macd > macd_signal THEN 1 WHEN macd < macd_signal THEN -1 ELSE 0 END)
+    + (CASE WHEN sma20 > sma50 THEN 1 WHEN sma20 < sma50 THEN -1 ELSE 0 END)
+    + (CASE WHEN close < bb_lower THEN 1 WHEN close > bb_upper THEN -1 ELSE 0 END)
+    + (CASE WHEN stoch_k < 20 THEN 1 WHEN stoch_k > 80 THEN -1 ELSE 0 END) AS INTEGER) AS score
+  FROM ({INDICATORS_SQL})
+)
+"""
+
+# Per-bar three-factor call; also the first step of the board's SQL.
+CONFIDENCE_BARS_SQL = f"""
+SELECT *,
+  CASE WHEN s >= 2 THEN 'BUY' WHEN s <= -2 THEN 'SELL' ELSE 'HOLD' END AS signal,
+  least(greatest(CASE WHEN s > -2 AND s < 2 THEN (k1 + k2 + k3) / 3.0 * 0.8
+                      WHEN abs(s) >= 3 THEN (k1 + k2 + k3) / 3.0 * 1.1
+                      ELSE (k1 + k2 + k3) / 3.0 END, 0.25), 0.85) AS confidence
+FROM (
+  SELECT *,
+    CASE WHEN weak THEN greatest(c1 - 0.15, 0.2) ELSE c1 END AS k1,
+    CASE WHEN weak THEN greatest(c2 - 0.15, 0.2) ELSE c2 END AS k2,
+    CASE WHEN weak THEN greatest(c3 - 0.15, 0.2) ELSE c3 END AS k3
+  FROM (
+    SELECT *,
+      rs + ms + bs AS s,
+      least(rc + va, 0.95) AS c1, least(mc + va, 0.95) AS c2, least(bc + va, 0.95) AS c3,
+      (rk <> 'strong') AND ((CASE WHEN rk = 'moderate' THEN 1 ELSE 0 END) + (CASE WHEN mk = 'moderate' THEN 1 ELSE 0 END)
+                            + (CASE WHEN bk = 'moderate' THEN 1 ELSE 0 END)) < 2 AS weak
+    FROM (
+      SELECT *,
+        CASE WHEN rsi14 < 25 THEN 2.0 WHEN rsi14 < 35 THEN 1.0 WHEN rsi14 > 75 THEN -2.0 WHEN rsi14 > 65 THEN -1.0 ELSE 0.0 END AS rs,
+        CASE WHEN rsi14 < 25 THEN 0.75 WHEN rsi14 < 35 THEN 0.55 WHEN rsi14 > 75 THEN 0.75 WHEN rsi14 > 65 THEN 0.55 ELSE 0.35 END AS rc,
+        CASE WHEN rsi14 < 25 THEN 'strong' WHEN rsi14 < 35 THEN 'moderate' WHEN rsi14 > 75 THEN 'strong' WHEN rsi14 > 65 THEN 'moderate' ELSE 'weak' END AS rk,
+        CASE WHEN macd > macd_signal THEN 1.0 ELSE -1.0 END AS ms,
+        CASE WHEN abs(macd - macd_signal) > 0.01 * close THEN 0.65 ELSE 0.45 END AS mc,
+        CASE WHEN abs(macd - macd_signal) > 0.01 * close THEN 'moderate' ELSE 'weak' END AS mk,
+        CASE WHEN bb_position < 0.1 THEN 1.0 WHEN bb_position < 0.3 THEN 0.5 WHEN bb_position > 0.9 THEN -1.0 WHEN bb_position > 0.7 THEN -0.5 ELSE 0.0 END AS bs,
+        CASE WHEN bb_position < 0.1 THEN 0.70 WHEN bb_position < 0.3 THEN 0.50 WHEN bb_position > 0.9 THEN 0.70 WHEN bb_position > 0.7 THEN 0.50 ELSE 0.30 END AS bc,
+        CASE WHEN bb_position < 0.1 THEN 'moderate' WHEN bb_position < 0.3 THEN 'weak' WHEN bb_position > 0.9 THEN 'moderate' WHEN bb_position > 0.7 THEN 'weak' ELSE 'neutral' END AS bk,
+        CASE WHEN volume_ratio > 2 THEN 0.20 WHEN volume_ratio > 1.5 THEN 0.10 WHEN volume_ratio > 1 THEN 0.05 ELSE -0.10 END AS va
+      FROM ({INDICATORS_SQL})
+    )
+  )
+)
+"""
+
+CONFIDENCE_SIGNAL_SQL = f"""
+SELECT symbol, trade_date, signal, s AS score, confidence FROM ({CONFIDENCE_BARS_SQL})
+"""
+
+SIGNAL_BOARD_SQL = f"""
+WITH c AS (SELECT * FROM ({CONFIDENCE_BARS_SQL}) WHERE trade_date <= DATE '2023-12-29'),
+per AS (
+  SELECT symbol,
+    count(*) FILTER (WHERE trade_date >= DATE '2023-12-29' - INTERVAL 3 MONTH) AS n,
+    stddev_samp(ret) FILTER (WHERE trade_date >= DATE '2023-12-29' - INTERVAL 3 MONTH) AS sd,
+    max(trade_date) AS last_date
+  FROM c GROUP BY symbol
+),
+board AS (
+  SELECT c.symbol, l.sector, c.trade_date, c.signal, c.confidence,
+    CASE WHEN c.confidence >= 0.85 THEN 'Strong' WHEN c.confidence >= 0.75 THEN 'Moderate' ELSE 'Weak' END AS tier,
+    c.close, per.sd * sqrt(252) * 100 AS volatility_pct,
+    CASE WHEN c.signal = 'BUY' THEN c.close * 0.995 WHEN c.signal = 'SELL' THEN c.close * 1.005 ELSE c.close END AS entry
+  FROM c JOIN per ON per.symbol = c.symbol AND per.last_date = c.trade_date
+  LEFT JOIN listings l ON l.symbol = c.symbol
+  WHERE per.n >= 60 AND c.confidence >= 0.70
+)
+SELECT symbol, sector, trade_date, signal, confidence, tier, close, volatility_pct,
+  CASE WHEN volatility_pct > 30 THEN 'High' WHEN volatility_pct > 20 THEN 'Medium' ELSE 'Low' END AS risk,
+  entry,
+  entry * CASE WHEN signal = 'BUY' THEN 0.95 WHEN signal = 'SELL' THEN 1.05 ELSE 0.95 END AS stop,
+  entry * CASE WHEN signal = 'BUY' THEN 1.10 WHEN signal = 'SELL' THEN 0.90 ELSE 1.05 END AS target,
+  CAST(row_number() OVER (ORDER BY CASE tier WHEN 'Strong' THEN 0 WHEN 'Moderate' THEN 1 ELSE 2 END,
+                               confidence DESC, symbol) AS INTEGER) AS rank
+FROM board
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equilens.functions.columns import NY_TZ, ny_date, trimmed_upper
+from equilens.functions.columns import NY_TZ, ny_date, strip_text, trimmed_upper
 
 # Sector display order of the universe; the benchmark funds always come last.
 SECTOR_ORDER = ["technology", "financial", "real_estate", "healthcare"]
@@ -136,14 +136,14 @@ def feedback_jsonl(lines: DataFrame, text_col: str = "raw") -> DataFrame:
 
 def prepare_news(news: DataFrame, as_of=None, per_symbol: int = 10, max_summary: int = 200) -> DataFrame:
     """Newest ``per_symbol`` usable texts per symbol: trimmed title, '. ', summary
-    cut at ``max_summary`` characters with '...'.  ``as_of`` is an instant or date;
-    later articles are ignored."""
+    cut at ``max_summary`` characters with '...'.  Articles published on a
+    (UTC) date after ``as_of`` are ignored."""
     df = news.dropDuplicates(["article_id"])
     if as_of is not None:
-        df = df.filter(F.col("published_at") <= F.lit(as_of).cast("timestamp"))
-    summary = F.trim(F.coalesce(F.col("summary"), F.lit("")))
+        df = df.filter(F.to_date("published_at") <= F.lit(as_of).cast("date"))
+    summary = strip_text(F.coalesce(F.col("summary"), F.lit("")))
     summary = F.when(F.length(summary) > max_summary, F.concat(F.substring(summary, 1, max_summary), F.lit("..."))).otherwise(summary)
-    text = F.concat(F.trim(F.coalesce(F.col("title"), F.lit(""))), F.lit(". "), summary)
+    text = F.concat(strip_text(F.coalesce(F.col("title"), F.lit(""))), F.lit(". "), summary)
     df = df.withColumn("text", text).filter(F.length("text") >= 10)
     w = Window.partitionBy("symbol").orderBy(F.col("published_at").desc(), F.col("article_id").desc())
     return (
