@@ -171,10 +171,6 @@ def feedback_report(spark: SparkSession, root: str, out_dir: str | None = None)
     return df
 
 
-def prepare_news(spark: SparkSession, root: str, as_of="2024-01-13") -> DataFrame:
-    return feeds.prepare_news(read_table(spark, root, "news_items"), as_of)
-
-
 def market_session(spark: SparkSession, root: str) -> DataFrame:
     from equilens.functions.clock import market_session as clock
 

@@ -134,20 +134,25 @@ def feedback_jsonl(lines: DataFrame, text_col: str = "raw") -> DataFrame:
     )
 
 
-def prepare_news(news: DataFrame, as_of=None, per_symbol: int = 10, max_summary: int = 200) -> DataFrame:
-    """Newest ``per_symbol`` usable texts per symbol: trimmed title, '. ', summary
-    cut at ``max_summary`` characters with '...'.  Articles published on a
-    (UTC) date after ``as_of`` are ignored."""
+def news_texts(news: DataFrame, as_of=None, max_summary: int = 200) -> DataFrame:
+    """Every usable article once: trimmed title, '. ', summary cut at
+    ``max_summary`` characters with '...'; texts under 10 characters drop.
+    Articles published on a (UTC) date after ``as_of`` are ignored."""
     df = news.dropDuplicates(["article_id"])
     if as_of is not None:
         df = df.filter(F.to_date("published_at") <= F.lit(as_of).cast("date"))
     summary = strip_text(F.coalesce(F.col("summary"), F.lit("")))
     summary = F.when(F.length(summary) > max_summary, F.concat(F.substring(summary, 1, max_summary), F.lit("..."))).otherwise(summary)
     text = F.concat(strip_text(F.coalesce(F.col("title"), F.lit(""))), F.lit(". "), summary)
-    df = df.withColumn("text", text).filter(F.length("text") >= 10)
+    return df.withColumn("text", text).filter(F.length("text") >= 10).select("symbol", "article_id", "published_at", "text")
+
+
+def prepare_news(news: DataFrame, as_of=None, per_symbol: int = 10, max_summary: int = 200) -> DataFrame:
+    """The newest ``per_symbol`` usable texts per symbol (rank 1 newest)."""
     w = Window.partitionBy("symbol").orderBy(F.col("published_at").desc(), F.col("article_id").desc())
     return (
-        df.withColumn("rank", F.row_number().over(w).cast("int"))
+        news_texts(news, as_of, max_summary)
+        .withColumn("rank", F.row_number().over(w).cast("int"))
         .filter(F.col("rank") <= per_symbol)
         .select("symbol", "rank", "article_id", "published_at", "text")
     )
