@@ -130,3 +130,10 @@ SELECT s5.symbol, s5.trade_date, s5.open, s5.high, s5.low, s5.close, s5.volume,
   high - low AS hl_spread, close - open AS oc_spread
 FROM s5 JOIN ema ON ema.symbol = s5.symbol AND ema.rn = s5.rn
 """
+
+
+# SQL expression template removing leading and trailing white space, Unicode spaces included.
+STRIP_SQL = (
+    "regexp_replace({}, '^[\\s\\x{{0085}}\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200B}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{FEFF}}]+"
+    "|[\\s\\x{{0085}}\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200B}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{FEFF}}]+$', '', 'g')"
+)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from equilens.functions.columns import NY_TZ
 from equilens.functions.plan_checks import broadcast_if_small
 from equilens.operators import market as mkt
-from equilens.plans.common import DEFAULT_AS_OF, VALID_BARS_SQL, bars
+from equilens.plans.common import DEFAULT_AS_OF, STRIP_SQL, VALID_BARS_SQL, bars
 from equilens.session import read_table, scratch_path
 from equilens.sources import bars as bar_src
 from equilens.sources import feeds, sinks
@@ -184,10 +184,6 @@ def default_out(spark: SparkSession, label: str) -> str:
 
 # SQL statements stating what the jobs above return, over the landed tables.
 _NY_DATE = "CAST(timezone('America/New_York', {}) AS DATE)"
-_STRIP = (
-    "regexp_replace({}, '^[\\s\\x{{0085}}\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200B}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{FEFF}}]+"
-    "|[\\s\\x{{0085}}\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200B}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{FEFF}}]+$', '', 'g')"
-)
 
 INGEST_DAILY_BARS_SQL = VALID_BARS_SQL
 
@@ -302,7 +298,7 @@ RECORD_TRANSACTIONS_SQL = f"""
 SELECT txn_id, portfolio_id, symbol, side, quantity, price, coalesce(commission, 0.0) AS commission,
   quantity * price AS total, {_NY_DATE.format('ts')} AS trade_date
 FROM (
-  SELECT DISTINCT txn_id, portfolio_id, upper({_STRIP.format('symbol')}) AS symbol, upper({_STRIP.format('side')}) AS side,
+  SELECT DISTINCT txn_id, portfolio_id, upper({STRIP_SQL.format('symbol')}) AS symbol, upper({STRIP_SQL.format('side')}) AS side,
     quantity, price, commission, ts
   FROM ledger_txns
 ) WHERE side IN ('BUY', 'SELL') AND quantity > 0
@@ -371,20 +367,6 @@ FROM ({VALID_BARS_SQL}) b LEFT JOIN listings l ON l.symbol = b.symbol
 LEFT JOIN ({_LATEST_FACTS}) f ON f.symbol = b.symbol
 """
 
-PREPARE_NEWS_SQL = f"""
-SELECT symbol, CAST(rank AS INTEGER) AS rank, article_id, published_at, text FROM (
-  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY published_at DESC, article_id DESC) AS rank
-  FROM (
-    SELECT symbol, article_id, published_at,
-      {_STRIP.format("coalesce(title, '')")} || '. ' ||
-        CASE WHEN length({_STRIP.format("coalesce(summary, '')")}) > 200
-             THEN substring({_STRIP.format("coalesce(summary, '')")}, 1, 200) || '...'
-             ELSE {_STRIP.format("coalesce(summary, '')")} END AS text
-    FROM (SELECT DISTINCT * FROM news_items)
-    WHERE CAST(timezone('UTC', published_at) AS DATE) <= DATE '2024-01-13'
-  ) WHERE length(text) >= 10
-) WHERE rank <= 10
-"""
 
 MARKET_SESSION_SQL = f"""
 WITH t AS (

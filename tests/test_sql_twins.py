@@ -46,7 +46,7 @@ MARKET_CASES = [
     ("reit_metrics", mp.reit_metrics, mp.REIT_METRICS_SQL, ["symbol"]),
     ("financial_metrics", mp.financial_metrics, mp.FINANCIAL_METRICS_SQL, ["symbol"]),
     ("enrich_bars", mp.enrich_bars, mp.ENRICH_BARS_SQL, ["symbol", "trade_date"]),
-    ("prepare_news", sentiment.prepare_news, mp.PREPARE_NEWS_SQL, ["symbol", "rank"]),
+    ("prepare_news", sentiment.prepare_news, sentiment.PREPARE_NEWS_SQL, ["symbol", "rank"]),
     ("market_session", mp.market_session, mp.MARKET_SESSION_SQL, ["tick_id"]),
     ("signal_board", sp.signal_board, sp.SIGNAL_BOARD_SQL, ["symbol"]),
 ]
