@@ -249,12 +249,13 @@ def time_folds(rows: DataFrame, folds: int = 3) -> DataFrame:
     return rows.join(F.broadcast(ranked.select("trade_date", block.alias("block"))), "trade_date")
 
 
-def walk_forward_search(spark: SparkSession, root: str, parallelism: int = 4, folds: int = 3) -> DataFrame:
+def walk_forward_search(spark: SparkSession, root: str, parallelism: int = 8, folds: int = 3) -> DataFrame:
     """Mean accuracy of each forest setting over expanding time folds.
 
     MLlib bounds leaves, not splits: a node splits only if both children keep
     at least ``ceil(min_split / 2)`` rows, the nearest equivalent of a minimum
-    split size.  Fits run as concurrent Spark jobs.
+    split size.  Fits run as concurrent Spark jobs; node ids are cached on
+    the executors, which keeps deep trees from re-walking every tree per level.
     """
     from pyspark.ml.classification import RandomForestClassifier
 
@@ -271,7 +272,7 @@ def walk_forward_search(spark: SparkSession, root: str, parallelism: int = 4, fo
             test = tagged.filter(F.col("block") == i + 1)
             m = RandomForestClassifier(
                 numTrees=trees, maxDepth=depth, minInstancesPerNode=max(1, math.ceil(split / 2)),
-                featureSubsetStrategy="sqrt", seed=42,
+                featureSubsetStrategy="sqrt", seed=42, cacheNodeIds=True, maxMemoryInMB=1024,
             ).fit(train)
             accs.append(m.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0)
         return (trees, depth, split, sum(accs) / len(accs))
