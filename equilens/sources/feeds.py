@@ -77,10 +77,11 @@ def quarantined_ticks(ticks: DataFrame) -> DataFrame:
     return dedup_ticks(ticks).withColumn("reason", tick_rejection(ticks)).filter(F.col("reason").isNotNull())
 
 
-def normalise_orders(ledger: DataFrame) -> DataFrame:
+def normalise_orders(ledger: DataFrame, dedupe: bool = True) -> DataFrame:
     """Entered orders with symbol and side cleaned, totals, New York trade date
-    and a rejection reason (NULL for valid orders)."""
-    df = ledger.dropDuplicates(["txn_id"]).withColumns(
+    and a rejection reason (NULL for valid orders).  ``dedupe=False`` leaves
+    repeated txn_ids to the caller (streams drop them within a watermark)."""
+    df = (ledger.dropDuplicates(["txn_id"]) if dedupe else ledger).withColumns(
         {"symbol": trimmed_upper("symbol"), "side": trimmed_upper("side")}
     )
     reason = (
@@ -100,9 +101,9 @@ def normalise_orders(ledger: DataFrame) -> DataFrame:
 ORDER_COLUMNS = ["txn_id", "portfolio_id", "symbol", "side", "quantity", "price", "commission", "total", "trade_date"]
 
 
-def record_transactions(ledger: DataFrame, keep_time: bool = False) -> DataFrame:
+def record_transactions(ledger: DataFrame, keep_time: bool = False, dedupe: bool = True) -> DataFrame:
     """Valid, deduplicated, normalised orders (``keep_time`` adds ts and recorded_at)."""
-    df = normalise_orders(ledger).filter(F.col("reason").isNull())
+    df = normalise_orders(ledger, dedupe).filter(F.col("reason").isNull())
     return df.select(*ORDER_COLUMNS, *(["ts", "recorded_at"] if keep_time else []))
 
 
