@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from equilens.functions.columns import safe_div, series_window
 from equilens.operators import features as fe
 from equilens.operators import models as mdl
+from equilens.operators.oversample import oversample as smote
 from equilens.plans import features as feature_plans
 from equilens.session import scratch_path
 from equilens.sources import sinks
@@ -282,3 +283,14 @@ def walk_forward_search(spark: SparkSession, root: str, parallelism: int = 8, fo
     df = spark.createDataFrame(results, "trees int, depth int, min_split int, mean_accuracy double")
     rank = F.row_number().over(Window.orderBy(F.col("mean_accuracy").desc(), "trees", "depth", "min_split")).cast("int")
     return df.withColumn("rank", rank)
+
+
+def oversample(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows, standard-scaled with parameters fitted on them, plus
+    synthetic minority rows so every class is as large as the largest."""
+    train = model_rows(spark, root).filter(F.col("split") == "train")
+    params = fe.scale_parameters(train).collect()
+    stats = {r["feature"]: (r["mean"], r["std"]) for r in params}
+    scaled = F.array(*[((F.col(c) - stats[c][0]) / F.lit(stats[c][1] or 1.0)) for c in fe.COMPACT_FEATURES])
+    rows = train.select(*KEY, "label", scaled.alias("features"))
+    return smote(rows, "label", KEY)

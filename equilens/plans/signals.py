@@ -77,6 +77,7 @@ def board_rows(
     min_confidence: float = 0.70,
     side: str = "all",
     min_bars: int = 60,
+    with_context: bool = False,
 ) -> DataFrame:
     """The signal board: latest confident call per qualifying symbol.
 
@@ -94,7 +95,7 @@ def board_rows(
         F.count_if(in_window).alias("_bars"),
         F.stddev_samp(F.when(in_window, F.col("ret"))).alias("_std"),
         F.max_by(
-            F.struct("trade_date", "signal", "confidence", "close"),
+            F.struct("trade_date", "signal", "confidence", "close", "rsi14", "macd", "volume_ratio", "price_vs_sma20"),
             "trade_date",
         ).alias("_last"),
     )
@@ -105,6 +106,7 @@ def board_rows(
         F.col("_last.confidence").alias("confidence"),
         F.col("_last.close").alias("close"),
         annualised_pct(F.col("_std")).alias("volatility_pct"),
+        *[F.col(f"_last.{c}").alias(c) for c in BOARD_CONTEXT],
     )
     board = board.filter(F.col("confidence") >= min_confidence)
     if side == "buy":
@@ -121,10 +123,17 @@ def board_rows(
         }
     )
     rank = F.row_number().over(Window.orderBy(tier_order(), F.col("confidence").desc(), F.col("symbol")))
-    return board.withColumn("rank", rank.cast("int")).select(
-        "symbol", "sector", "trade_date", "signal", "confidence", "tier", "close",
-        "volatility_pct", "risk", "entry", "stop", "target", "rank",
-    )
+    board = board.withColumn("rank", rank.cast("int"))
+    published = board.select(*BOARD_COLUMNS)
+    return board.select(*BOARD_COLUMNS, *BOARD_CONTEXT) if with_context else published
+
+
+BOARD_COLUMNS = [
+    "symbol", "sector", "trade_date", "signal", "confidence", "tier", "close",
+    "volatility_pct", "risk", "entry", "stop", "target", "rank",
+]
+# Indicator values of the board's bar, kept for explanations.
+BOARD_CONTEXT = ["rsi14", "macd", "volume_ratio", "price_vs_sma20"]
 
 
 def signal_board(
@@ -145,6 +154,74 @@ def signal_board(
     return board
 
 
+def _json_number(c: F.Column) -> F.Column:
+    """A number as JSON text the way the request key spells it (NULL as null)."""
+    return F.coalesce(F.round(c, 2).cast("string"), F.lit("null"))
+
+
+def request_key_text(symbol: F.Column, signal: F.Column, confidence: F.Column, rsi: F.Column, macd: F.Column, volume_ratio: F.Column) -> F.Column:
+    """JSON text with sorted keys of the signal's identity: confidence and the
+    three indicators at 2 decimals, signal and symbol."""
+    return F.concat(
+        F.lit('{"confidence": '), _json_number(confidence),
+        F.lit(', "indicators": {"macd": '), _json_number(macd),
+        F.lit(', "rsi": '), _json_number(rsi),
+        F.lit(', "volume_ratio": '), _json_number(volume_ratio),
+        F.lit('}, "signal": "'), signal, F.lit('", "symbol": "'), symbol, F.lit('"}'),
+    )
+
+
+def explanation_requests(spark: SparkSession, root: str, replies: DataFrame | None = None, min_reply: int = 50) -> DataFrame:
+    """One explanation request per distinct board signal, keyed by the MD5 of
+    its JSON identity; with a reply table (key, reply) the reply is attached
+    when it is longer than ``min_reply`` characters."""
+    board = board_rows(spark, root, with_context=True)
+    text = request_key_text(F.col("symbol"), F.col("signal"), F.col("confidence"), F.col("rsi14"), F.col("macd"), F.col("volume_ratio"))
+    req = board.select(F.md5(text).alias("key"), "symbol", "signal", "confidence").dropDuplicates(["key"])
+    if replies is None:
+        return req
+    usable = replies.filter(F.length("reply") > min_reply).select("key", "reply")
+    return req.join(usable, "key", "left")
+
+
+def explain_signals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """A plain-language note per symbol's latest call: RSI zone, MACD sign,
+    distance from the 20-day average, volume, risk and price levels."""
+    board = board_rows(spark, root, as_of, min_confidence=0.0, with_context=True)
+    c = F.col
+    strong = c("confidence") > 0.7
+    risk = F.when(c("confidence") > 0.75, "Low").when(c("confidence") > 0.6, "Medium").otherwise("High")
+    rsi = (
+        F.when(c("rsi14").isNull(), F.lit("RSI is not available yet"))
+        .when(c("rsi14") < 30, F.format_string("RSI %.1f is in oversold territory", c("rsi14")))
+        .when(c("rsi14") > 70, F.format_string("RSI %.1f is in overbought territory", c("rsi14")))
+        .otherwise(F.format_string("RSI %.1f is neutral", c("rsi14")))
+    )
+    macd = F.when(c("macd") > 0, "MACD is positive, pointing to upward momentum").otherwise("MACD is negative, pointing to downward momentum")
+    sma = F.when(c("price_vs_sma20").isNull(), F.lit("the 20-day average is not available yet")).otherwise(
+        F.format_string("the price is %+.1f%% from its 20-day average", c("price_vs_sma20"))
+    )
+    volume = F.when(c("volume_ratio") > 1.5, "volume is well above average").when(c("volume_ratio") < 0.7, "volume is light").otherwise("volume is normal")
+    close = c("close")
+    levels = (
+        F.when(c("signal") == "BUY", F.format_string("entry near %.2f, stop %.2f, target %.2f", close * 0.995, close * 0.95, close * 1.08))
+        .when(c("signal") == "SELL", F.format_string("exit near %.2f", close * 1.005))
+        .otherwise(F.format_string("support %.2f, resistance %.2f, trading range %.2f to %.2f", close * 0.97, close * 1.03, close * 0.98, close * 1.02))
+    )
+    lead = (
+        F.when((c("signal") == "BUY") & strong, "A strong buy")
+        .when(c("signal") == "BUY", "A tentative buy")
+        .when((c("signal") == "SELL") & strong, "A strong sell")
+        .when(c("signal") == "SELL", "A tentative sell")
+        .otherwise("Hold")
+    )
+    text = F.concat(
+        lead, F.format_string(" at %.0f%% confidence: ", 100 * c("confidence")), rsi, F.lit("; "), macd, F.lit("; "), sma,
+        F.lit("; "), volume, F.lit(". Risk is "), F.lower(risk), F.lit("; "), levels, F.lit("."),
+    )
+    return board.select("symbol", "trade_date", "signal", "confidence", risk.alias("risk_level"), text.alias("explanation"))
+
+
 def signal_breadth(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_confidence: float = 0.70, side: str = "all") -> DataFrame:
     """Buys, sells, strong calls, mean confidence and overall tone of the board."""
     board = board_rows(spark, root, as_of, min_confidence, side)
