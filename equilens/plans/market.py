@@ -385,3 +385,17 @@ SELECT tick_id,
   ) AS next_open
 FROM m
 """
+
+
+def quarantined_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Latest landings per symbol and session that ingest rejects, with the reason."""
+    return bar_src.quarantined_bars(read_table(spark, root, "daily_bars")).select(
+        "symbol", "trade_date", "open", "high", "low", "close", "volume", "fetched_at", "reason"
+    )
+
+
+def order_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Entered orders that normalisation rejects (bad side, non-positive quantity)."""
+    return feeds.rejected_orders(read_table(spark, root, "ledger_txns")).select(
+        "txn_id", "portfolio_id", "symbol", "side", "quantity", "price", "trade_date", "reason"
+    )
