@@ -27,12 +27,13 @@ def price_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_signals(spark: SparkSession, root: str) -> DataFrame:
-    return last_bar(sig.confidence_signal(indicators(spark, root)), ["signal", "confidence"])
+    """Each symbol's last bar: the three-factor call and the indicators rules read."""
+    return last_bar(sig.confidence_signal(indicators(spark, root)), ["signal", "confidence", "rsi14", "volume_ratio"])
 
 
-def signal_alerts(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
+def signal_alerts(spark: SparkSession, root: str, threshold: float = 0.7, snapshot: DataFrame | None = None) -> DataFrame:
     """Confident BUY (success) and SELL (error) calls on each symbol's last bar."""
-    return al.signal_alerts(last_signals(spark, root), threshold)
+    return al.signal_alerts(snapshot if snapshot is not None else last_signals(spark, root), threshold)
 
 
 def risk_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -42,16 +43,21 @@ def risk_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFram
     return pf.risk_alerts(positions, summary, bars(spark, root))
 
 
-def indicator_alerts(spark: SparkSession, root: str) -> DataFrame:
+def indicator_alerts(spark: SparkSession, root: str, snapshot: DataFrame | None = None) -> DataFrame:
     """RSI-level and volume-spike rules against each symbol's last indicators."""
-    snap = last_bar(indicators(spark, root), ["rsi14", "volume_ratio"])
+    snap = snapshot if snapshot is not None else last_bar(indicators(spark, root), ["rsi14", "volume_ratio"])
     return al.indicator_alerts(read_table(spark, root, "alert_rules"), snap)
 
 
 def all_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every raised alert in one table (id, ts, type, symbol, message, severity, data)."""
+    snapshot = last_signals(spark, root)
     return al.unified(
-        price_alerts(spark, root), signal_alerts(spark, root), risk_alerts(spark, root, as_of), indicator_alerts(spark, root), as_of
+        price_alerts(spark, root),
+        signal_alerts(spark, root, snapshot=snapshot),
+        risk_alerts(spark, root, as_of),
+        indicator_alerts(spark, root, snapshot=snapshot),
+        as_of,
     )
 
 
