@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equilens.functions.columns import NY_TZ
 from equilens.operators.indicators import all_indicators
 from equilens.session import read_table
 from equilens.sources.bars import ingest_daily_bars
@@ -15,13 +16,28 @@ from equilens.sources.bars import ingest_daily_bars
 DEFAULT_AS_OF = dt.date(2023, 12, 29)
 
 
-def bars(spark: SparkSession, root: str) -> DataFrame:
-    """Validated daily bars (one per symbol and session) from the landed table."""
-    return ingest_daily_bars(read_table(spark, root, "daily_bars"))
-
-
-def indicators(spark: SparkSession, root: str, extra_sma=()) -> DataFrame:
-    return all_indicators(bars(spark, root), extra_sma=extra_sma)
+def bars(spark: SparkSession, root: str, until=None, since=None) -> DataFrame:
+    """Validated daily bars (one per symbol and session) from the landed table.
+
+    ``until`` / ``since`` (dates, inclusive) cut the sessions before ingest.
+    They become bounds on the landed ``ts`` column, which the Parquet scan
+    applies to row groups and any date layout of the files.  Dedup is per
+    session, so cutting first changes nothing for the sessions kept.
+    """
+    raw = read_table(spark, root, "daily_bars")
+    if until is not None:
+        end = F.to_utc_timestamp(F.date_add(F.lit(until).cast("date"), 1).cast("timestamp"), NY_TZ)
+        raw = raw.filter(F.col("ts") < end)
+    if since is not None:
+        start = F.to_utc_timestamp(F.lit(since).cast("date").cast("timestamp"), NY_TZ)
+        raw = raw.filter(F.col("ts") >= start)
+    return ingest_daily_bars(raw)
+
+
+def indicators(spark: SparkSession, root: str, extra_sma=(), until=None) -> DataFrame:
+    """The indicator table; with ``until`` only sessions up to that date are
+    read (indicators look back only, so earlier values are unchanged)."""
+    return all_indicators(bars(spark, root, until=until), extra_sma=extra_sma)
 
 
 def as_date(value) -> F.Column:

@@ -61,7 +61,7 @@ def sector_bars(spark: SparkSession, root: str, sector: str = "financial") -> Da
 
 
 def latest_quotes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return mkt.latest_quotes(bars(spark, root), as_of)
+    return mkt.latest_quotes(bars(spark, root, until=as_of), as_of)
 
 
 def price_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -85,11 +85,11 @@ def sector_correlations(spark: SparkSession, root: str, as_of=None) -> DataFrame
 
 
 def market_mood(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return mkt.market_mood(bars(spark, root), as_of)
+    return mkt.market_mood(bars(spark, root, until=as_of), as_of)
 
 
 def trailing_dividends(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return mkt.trailing_dividends(read_table(spark, root, "dividend_events"), bars(spark, root), as_of)
+    return mkt.trailing_dividends(read_table(spark, root, "dividend_events"), bars(spark, root, until=as_of), as_of)
 
 
 def scan_fundamentals(spark: SparkSession, root: str) -> DataFrame:

@@ -45,7 +45,7 @@ def validate_orders(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def position_values(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Value, cost basis, gain and day change of every position at ``as_of``."""
-    return pf.position_values(holdings_from_ledger(spark, root), bars(spark, root), as_of)
+    return pf.position_values(holdings_from_ledger(spark, root), bars(spark, root, until=as_of), as_of)
 
 
 def portfolio_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

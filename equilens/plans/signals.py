@@ -35,7 +35,7 @@ def pivot_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fibonacci_levels(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return ind_ops.fibonacci_levels(bars(spark, root), start, end)
+    return ind_ops.fibonacci_levels(bars(spark, root, until=end, since=start), start, end)
 
 
 def indicator_status(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def board_rows(
     if side not in ("all", "buy", "sell"):
         raise ValueError("side must be all, buy or sell")
     day = as_date(as_of)
-    ind = sig.confidence_signal(indicators(spark, root)).filter(F.col("trade_date") <= day)
+    ind = sig.confidence_signal(indicators(spark, root, until=as_of)).filter(F.col("trade_date") <= day)
     window_start = F.add_months(day, -3)
     in_window = F.col("trade_date") >= window_start
     per_symbol = ind.groupBy("symbol").agg(
