@@ -11,7 +11,9 @@ from equilens.operators import market as mkt
 from equilens.operators import portfolio as pf
 from equilens.operators import signals as sig
 from equilens.plans import portfolio as pplan
-from equilens.plans.common import DEFAULT_AS_OF, bars, indicators
+from equilens.plans.common import DEFAULT_AS_OF, STRIP_SQL, bars, indicators
+from equilens.plans.market import LATEST_QUOTES_SQL
+from equilens.plans.signals import LAST_CONFIDENCE_SQL
 from equilens.session import read_table
 
 
@@ -68,3 +70,32 @@ def alert_summary(spark: SparkSession, root: str) -> DataFrame:
 def alert_feed(spark: SparkSession, root: str, types: list[str] | None = None, severities: list[str] | None = None) -> DataFrame:
     """Alerts of the chosen types and severities, newest first."""
     return al.alert_feed(all_alerts(spark, root), types, severities)
+
+
+# SQL statements stating what the alert jobs return.
+_ACTIVE_RULES = f"""
+SELECT rule_id, user_id, upper({STRIP_SQL.format('symbol')}) AS symbol, kind, threshold
+FROM alert_rules WHERE is_active AND threshold IS NOT NULL AND threshold <> 0
+"""
+
+PRICE_ALERTS_SQL = f"""
+SELECT r.rule_id, r.user_id, r.symbol, r.kind,
+  CASE WHEN r.kind = 'price_above' THEN 'success' WHEN r.kind = 'price_below' THEN 'warning'
+       WHEN q.change_pct > 0 THEN 'success' ELSE 'error' END AS severity,
+  q.price, r.threshold
+FROM ({_ACTIVE_RULES}) r JOIN ({LATEST_QUOTES_SQL}) q ON q.symbol = r.symbol
+WHERE (r.kind = 'price_above' AND q.price > r.threshold) OR (r.kind = 'price_below' AND q.price < r.threshold)
+   OR (r.kind = 'move_pct' AND abs(q.change_pct) > r.threshold)
+"""
+
+SIGNAL_ALERTS_SQL = f"""
+SELECT symbol, signal, confidence, CASE WHEN signal = 'BUY' THEN 'success' ELSE 'error' END AS severity
+FROM ({LAST_CONFIDENCE_SQL}) WHERE signal IN ('BUY', 'SELL') AND confidence >= 0.7
+"""
+
+INDICATOR_ALERTS_SQL = f"""
+SELECT r.rule_id, r.symbol, r.kind, CASE WHEN r.kind = 'volume_spike' THEN i.volume_ratio ELSE i.rsi14 END AS value, r.threshold
+FROM ({_ACTIVE_RULES}) r JOIN ({LAST_CONFIDENCE_SQL}) i ON i.symbol = r.symbol
+WHERE (r.kind = 'rsi_above' AND i.rsi14 > r.threshold) OR (r.kind = 'rsi_below' AND i.rsi14 < r.threshold)
+   OR (r.kind = 'volume_spike' AND i.volume_ratio > r.threshold)
+"""

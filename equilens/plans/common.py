@@ -99,6 +99,9 @@ s3 AS (
   SELECT *,
     CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS sma20,
     CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS sma50,
+    CASE WHEN count(close) OVER w10 = 10 THEN avg(close) OVER w10 END AS sma10,
+    CASE WHEN count(close) OVER w30 = 30 THEN avg(close) OVER w30 END AS sma30,
+    CASE WHEN count(close) OVER w200 = 200 THEN avg(close) OVER w200 END AS sma200,
     CASE WHEN count(close) OVER w20 = 20 THEN stddev_samp(close) OVER w20 END AS std20,
     CASE WHEN count(gain) OVER w14 = 14 THEN avg(gain) OVER w14 END AS g14,
     CASE WHEN count(loss) OVER w14 = 14 THEN avg(loss) OVER w14 END AS l14,
@@ -112,6 +115,9 @@ s3 AS (
   FROM s2
   WINDOW w20 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
          w50 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w10 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+         w30 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
+         w200 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW),
          w14 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
          wc AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
@@ -138,7 +144,7 @@ s5 AS (
   WINDOW w3 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 )
 SELECT s5.symbol, s5.trade_date, s5.open, s5.high, s5.low, s5.close, s5.volume, s5.prev_close, s5.ret,
-  sma20, sma50, ema.ema12, ema.ema26, rsi14,
+  sma20, sma50, sma10, sma30, sma200, ema.ema12, ema.ema26, rsi14,
   ema.ema12 - ema.ema26 AS macd, ema.macd_signal, (ema.ema12 - ema.ema26) - ema.macd_signal AS macd_hist,
   bb_upper, bb_lower, bb_width,
   CASE WHEN bb_position_raw IS NULL THEN NULL ELSE least(greatest(bb_position_raw, 0), 1) END AS bb_position,

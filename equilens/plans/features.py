@@ -9,7 +9,7 @@ from equilens.functions.columns import safe_div, series_window
 from equilens.operators import features as fe
 from equilens.operators import signals as sig
 from equilens.plans import sentiment as sent_plans
-from equilens.plans.common import bars, indicators
+from equilens.plans.common import INDICATORS_SQL, VALID_BARS_SQL, bars, indicators
 from equilens.sources import sinks
 
 KEY = ["symbol", "trade_date"]
@@ -112,3 +112,42 @@ def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def confidence_sweep(spark: SparkSession, root: str) -> DataFrame:
     return fe.confidence_sweep(rule_predictions(spark, root))
+
+
+# SQL statements stating what the feature and label jobs return.
+COMPACT_FEATURES_SQL = f"""
+SELECT symbol, trade_date, return_1d, return_5d,
+  CASE WHEN g14 IS NULL OR l14 IS NULL THEN NULL ELSE 100 - 100 / (1 + g14 / (l14 + 1e-10)) END AS rsi,
+  close / NULLIF(sma20, 0) AS close_to_sma20, close / NULLIF(sma50, 0) AS close_to_sma50,
+  CASE WHEN count(return_1d) OVER w20 = 20 THEN stddev_samp(return_1d) OVER w20 END AS volatility,
+  volume / NULLIF(CASE WHEN count(volume) OVER w20 = 20 THEN avg(volume) OVER w20 END, 0) AS volume_ratio
+FROM (
+  SELECT *,
+    CASE WHEN count(gain) OVER w14 = 14 THEN avg(gain) OVER w14 END AS g14,
+    CASE WHEN count(loss) OVER w14 = 14 THEN avg(loss) OVER w14 END AS l14,
+    CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS sma20,
+    CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS sma50
+  FROM (
+    SELECT *, close / NULLIF(lag(close) OVER w, 0) - 1 AS return_1d, close / NULLIF(lag(close, 5) OVER w, 0) - 1 AS return_5d,
+      greatest(coalesce(close - lag(close) OVER w, 0), 0) AS gain, greatest(-coalesce(close - lag(close) OVER w, 0), 0) AS loss
+    FROM ({VALID_BARS_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+  )
+  WINDOW w14 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+         w20 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+)
+WINDOW w20 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+TRAINING_LABELS_SQL = f"""
+SELECT symbol, trade_date,
+  CAST(CASE WHEN f5 IS NULL OR volatility20 IS NULL THEN NULL WHEN f5 > 1.5 * volatility20 THEN 2
+            WHEN f5 < -1.5 * volatility20 THEN 0 ELSE 1 END AS INTEGER) AS adaptive_label,
+  CAST(CASE WHEN f3 IS NULL THEN NULL WHEN f3 > 0.02 THEN 2 WHEN f3 < -0.02 THEN 0 ELSE 1 END AS INTEGER) AS fixed_label,
+  c5 AS price_target
+FROM (
+  SELECT *, lead(close, 5) OVER w AS c5, lead(close, 5) OVER w / NULLIF(close, 0) - 1 AS f5,
+    lead(close, 3) OVER w / NULLIF(close, 0) - 1 AS f3
+  FROM ({INDICATORS_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+)
+"""

@@ -399,3 +399,39 @@ def order_rejections(spark: SparkSession, root: str) -> DataFrame:
     return feeds.rejected_orders(read_table(spark, root, "ledger_txns")).select(
         "txn_id", "portfolio_id", "symbol", "side", "quantity", "price", "trade_date", "reason"
     )
+
+
+FEEDBACK_JSONL_SQL = """
+SELECT line_id,
+  TRY_CAST(json_extract_string(raw, '$.timestamp') AS TIMESTAMP) AS ts,
+  TRY_CAST(json_extract_string(raw, '$.clarity') AS INTEGER) AS clarity,
+  TRY_CAST(json_extract_string(raw, '$.trust') AS INTEGER) AS trust,
+  TRY_CAST(json_extract_string(raw, '$.learning') AS INTEGER) AS learning,
+  TRY_CAST(json_extract_string(raw, '$.actionable') AS INTEGER) AS actionable,
+  TRY_CAST(json_extract_string(raw, '$.satisfaction') AS INTEGER) AS satisfaction,
+  json_extract_string(raw, '$.comments') AS comments,
+  json_extract_string(raw, '$.session_id') AS session_id
+FROM feedback_lines WHERE json_valid(raw) AND json_type(raw::JSON) = 'OBJECT'
+"""
+
+INGEST_BAR_FILES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT file_name, line_no, raw_line FROM bar_files WHERE line_no > 1
+),
+cells AS (
+  SELECT regexp_extract(file_name, '^(.*)_real\\.csv$', 1) AS symbol,
+    string_split(regexp_replace(raw_line, '^\\s+|[\\s\\r]+$', '', 'g'), ',') AS c
+  FROM lines
+),
+typed AS (
+  SELECT symbol, TRY_CAST(TRY_STRPTIME(trim(c[1]), '%Y-%m-%d') AS DATE) AS trade_date,
+    TRY_CAST(trim(c[2]) AS DOUBLE) AS open, TRY_CAST(trim(c[3]) AS DOUBLE) AS high, TRY_CAST(trim(c[4]) AS DOUBLE) AS low,
+    TRY_CAST(trim(c[5]) AS DOUBLE) AS close, TRY_CAST(trim(c[6]) AS DOUBLE) AS vol
+  FROM cells
+)
+SELECT symbol, trade_date,
+  CASE WHEN isfinite(open) THEN open END AS open, CASE WHEN isfinite(high) THEN high END AS high,
+  CASE WHEN isfinite(low) THEN low END AS low, close,
+  CAST(trunc(CASE WHEN isfinite(vol) THEN vol END) AS BIGINT) AS volume
+FROM typed WHERE close IS NOT NULL AND isfinite(close) AND trade_date IS NOT NULL
+"""

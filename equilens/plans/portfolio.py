@@ -112,3 +112,19 @@ def export_holdings(spark: SparkSession, root: str, out_dir: str | None = None)
     accounts = read_table(spark, root, "accounts").select("portfolio_id")
     held = holdings_from_ledger(spark, root).join(accounts, "portfolio_id", "left_semi")
     return sinks.write_csv(held, out_dir or scratch_path(spark, "holdings-csv"))
+
+
+# SQL statements stating what the lookup jobs return.
+CURRENT_PORTFOLIOS_SQL = """
+SELECT user_id, portfolio_id, cash, initial_capital, risk_tolerance, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, portfolio_id DESC) AS rn
+  FROM accounts WHERE is_active
+) WHERE rn = 1
+"""
+
+RECENT_TRANSACTIONS_SQL = """
+SELECT portfolio_id, CAST(rank AS INTEGER) AS rank, txn_id, symbol, side, quantity, price, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY ts DESC, txn_id DESC) AS rank
+  FROM (SELECT DISTINCT * FROM ledger_txns)
+) WHERE rank <= 50
+"""

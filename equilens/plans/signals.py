@@ -357,3 +357,48 @@ SELECT symbol, sector, trade_date, signal, confidence, tier, close, volatility_p
                                confidence DESC, symbol) AS INTEGER) AS rank
 FROM board
 """
+
+
+STRATEGY_SIGNALS_SQL = f"""
+WITH i AS (
+  SELECT *, lag(sma10) OVER w AS p_sma10, lag(sma30) OVER w AS p_sma30, lag(rsi14) OVER w AS p_rsi,
+    lag(macd) OVER w AS p_macd, lag(macd_signal) OVER w AS p_sig, lag(close) OVER w AS p_close,
+    lag(bb_lower) OVER w AS p_lower, lag(bb_upper) OVER w AS p_upper
+  FROM ({INDICATORS_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+)
+SELECT symbol, trade_date, 'ma_crossover' AS strategy, CAST(CASE
+    WHEN sma10 > sma30 AND p_sma10 <= p_sma30 THEN 1 WHEN sma10 < sma30 AND p_sma10 >= p_sma30 THEN -1 ELSE 0 END AS INTEGER) AS signal FROM i
+UNION ALL
+SELECT symbol, trade_date, 'rsi_reversion', CAST(CASE
+    WHEN rsi14 < 30 AND p_rsi >= 30 THEN 1 WHEN rsi14 > 70 AND p_rsi <= 70 THEN -1 ELSE 0 END AS INTEGER) FROM i
+UNION ALL
+SELECT symbol, trade_date, 'macd_momentum', CAST(CASE
+    WHEN macd > macd_signal AND p_macd <= p_sig THEN 1 WHEN macd < macd_signal AND p_macd >= p_sig THEN -1 ELSE 0 END AS INTEGER) FROM i
+UNION ALL
+SELECT symbol, trade_date, 'bollinger', CAST(CASE
+    WHEN close <= bb_lower AND p_close > p_lower THEN 1 WHEN close >= bb_upper AND p_close < p_upper THEN -1 ELSE 0 END AS INTEGER) FROM i
+"""
+
+CHART_PATTERNS_SQL = f"""
+SELECT symbol, trade_date,
+  coalesce(sma50 > sma200 AND p50 <= p200, false) AS golden_cross,
+  coalesce(sma50 < sma200 AND p50 >= p200, false) AS death_cross,
+  coalesce(rsi14 > f_rsi, false) AND NOT coalesce(close > f_close, false) AS bullish_divergence,
+  coalesce(close > f_close, false) AND NOT coalesce(rsi14 > f_rsi, false) AS bearish_divergence,
+  n20 >= 10 AND coalesce(close > 0.98 * hi20, false) AS breakout,
+  n20 >= 10 AND coalesce(close < 1.02 * lo20, false) AS breakdown
+FROM (
+  SELECT *, lag(sma50) OVER w AS p50, lag(sma200) OVER w AS p200,
+    first_value(close) OVER w20 AS f_close, first_value(rsi14) OVER w20 AS f_rsi,
+    count(close) OVER w20 AS n20, max(high) OVER w20 AS hi20, min(low) OVER w20 AS lo20
+  FROM ({INDICATORS_SQL})
+  WINDOW w AS (PARTITION BY symbol ORDER BY trade_date),
+         w20 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+"""
+
+LAST_CONFIDENCE_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS last_k FROM ({CONFIDENCE_BARS_SQL})
+) WHERE last_k = 1
+"""

@@ -3,7 +3,10 @@
 import pytest
 from compare import assert_same
 
+from equilens.plans import alerts as ap
+from equilens.plans import features as fp
 from equilens.plans import market as mp
+from equilens.plans import portfolio as pp
 from equilens.plans import sentiment
 from equilens.plans import signals as sp
 
@@ -57,3 +60,28 @@ def test_market_job_matches_sql(spark, data_dir, duck, name, job, sql, key):
     got = job(spark, data_dir).toPandas()
     want = duck.sql(sql).df()
     assert_same(got, want[list(got.columns)], key)
+
+
+MORE_CASES = [
+    ("strategy_signals", sp.strategy_signals, sp.STRATEGY_SIGNALS_SQL, ["symbol", "trade_date", "strategy"]),
+    ("chart_patterns", sp.chart_patterns, sp.CHART_PATTERNS_SQL, ["symbol", "trade_date"]),
+    ("price_alerts", ap.price_alerts, ap.PRICE_ALERTS_SQL, ["rule_id"]),
+    ("signal_alerts", ap.signal_alerts, ap.SIGNAL_ALERTS_SQL, ["symbol"]),
+    ("indicator_alerts", ap.indicator_alerts, ap.INDICATOR_ALERTS_SQL, ["rule_id"]),
+    ("current_portfolios", pp.current_portfolios, pp.CURRENT_PORTFOLIOS_SQL, ["user_id"]),
+    ("recent_transactions", pp.recent_transactions, pp.RECENT_TRANSACTIONS_SQL, ["portfolio_id", "rank"]),
+    ("compact_features", fp.compact_features, fp.COMPACT_FEATURES_SQL, ["symbol", "trade_date"]),
+    ("training_labels", fp.training_labels, fp.TRAINING_LABELS_SQL, ["symbol", "trade_date"]),
+    ("score_text", sentiment.score_text, sentiment.SCORE_TEXT_SQL, ["article_id", "symbol"]),
+    ("news_sentiment", sentiment.news_sentiment, sentiment.NEWS_SENTIMENT_SQL, ["symbol"]),
+    ("market_sentiment", sentiment.market_sentiment, sentiment.MARKET_SENTIMENT_SQL, ["symbol"]),
+    ("feedback_jsonl", mp.feedback_jsonl, mp.FEEDBACK_JSONL_SQL, ["line_id"]),
+    ("ingest_bar_files", mp.ingest_bar_files, mp.INGEST_BAR_FILES_SQL, ["symbol", "trade_date"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_more_jobs_match_sql(spark, data_dir, duck, name, job, sql, key):
+    got = job(spark, data_dir).toPandas()
+    want = duck.sql(sql).df()
+    assert_same(got, want[list(got.columns)], key)
