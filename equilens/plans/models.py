@@ -228,10 +228,11 @@ def price_regressor(spark: SparkSession, root: str, out_dir: str | None = None,
     )
     if out_dir:
         err = F.col("predicted_price") - F.col("price_target")
+        mean_target = out.select(F.avg("price_target")).scalar()
         metrics = out.agg(
             F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
             F.sqrt(F.avg(err * err)).alias("rmse"),
-            (1 - F.sum(err * err) / F.sum(F.pow(F.col("price_target") - F.avg("price_target").over(Window.partitionBy()), 2))).alias("r2"),
+            (1 - F.sum(err * err) / F.sum(F.pow(F.col("price_target") - mean_target, 2))).alias("r2"),
         )
         sinks.write_json(metrics.coalesce(1), f"{out_dir}/metrics")
     return out.drop("price_target")

@@ -37,9 +37,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Pin the runtime settings the jobs depend on (time zone, overwrite mode)."""
+    """Pin the runtime settings the jobs depend on (time zone, overwrite mode)
+    and make sure lineage can be cut with ``checkpoint()``."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    checkpoint_dir(spark)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -26,12 +26,13 @@ def load_universe(listings: DataFrame) -> DataFrame:
     window over it is small.
     """
     order = Window.orderBy(sector_rank(F.col("sector")), F.col("sector"), F.col("list_ord"), F.col("symbol"))
+    total = listings.select(F.count(F.lit(1))).scalar()
     return listings.select(
         "symbol",
         "sector",
         F.row_number().over(order).cast("int").alias("position"),
         F.count(F.lit(1)).over(Window.partitionBy("sector")).alias("sector_count"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("total"),
+        total.alias("total"),
     )
 
 
