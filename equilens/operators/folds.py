@@ -202,6 +202,7 @@ def backtest_kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stops = pdf["stop_loss"].to_numpy(dtype="float64")
         takes = pdf["take_profit"].to_numpy(dtype="float64")
         comms = pdf["commission"].to_numpy(dtype="float64")
+        slips = pdf["slippage"].to_numpy(dtype="float64") if "slippage" in pdf else np.zeros(len(pdf))
         for i in range(len(pdf)):
             key = (cols["run_id"][i], cols["strategy"][i], cols["symbol"][i])
             if key != cur:
@@ -224,17 +225,18 @@ def backtest_kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 elif cols["is_last"][i]:
                     exit_reason = "end"
                 if exit_reason is not None:
-                    proceeds = shares * c * (1 - comm)
+                    proceeds = shares * c * (1 - slips[i]) * (1 - comm)
                     pnl = proceeds - shares * entry_price
                     cash += proceeds
                     trade_shares, t_entry_price, t_entry_date = shares, entry_price, entry_date
                     shares = 0.0
             if shares == 0 and exit_reason is None and sig == 1:
-                n = sizes[i] * cash / c
-                cost = n * c * (1 + comm)
+                fill = c * (1 + slips[i])
+                n = sizes[i] * cash / fill
+                cost = n * fill * (1 + comm)
                 if cost <= cash:
                     cash -= cost
-                    shares, entry_price, entry_date, entry_step = n, c, cols["trade_date"][i], step
+                    shares, entry_price, entry_date, entry_step = n, fill, cols["trade_date"][i], step
                     entered = True
             out.append(
                 (
@@ -248,5 +250,5 @@ def backtest_kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def run_backtests(signals: DataFrame) -> DataFrame:
     """``signals``: run_id, strategy, symbol, trade_date, close, signal, is_last and
-    the run parameters (initial_capital, position_size, stop_loss, take_profit, commission)."""
+    the run parameters (initial_capital, position_size, stop_loss, take_profit, commission, slippage)."""
     return sorted_fold(signals, ["run_id", "strategy", "symbol"], ["trade_date"], backtest_kernel, BACKTEST_SCHEMA)

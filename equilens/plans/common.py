@@ -26,10 +26,10 @@ def bars(spark: SparkSession, root: str, until=None, since=None) -> DataFrame:
     """
     raw = read_table(spark, root, "daily_bars")
     if until is not None:
-        end = F.to_utc_timestamp(F.date_add(F.lit(until).cast("date"), 1).cast("timestamp"), NY_TZ)
+        end = F.to_utc_timestamp(F.date_add(as_date(until).cast("date"), 1).cast("timestamp"), NY_TZ)
         raw = raw.filter(F.col("ts") < end)
     if since is not None:
-        start = F.to_utc_timestamp(F.lit(since).cast("date").cast("timestamp"), NY_TZ)
+        start = F.to_utc_timestamp(as_date(since).cast("date").cast("timestamp"), NY_TZ)
         raw = raw.filter(F.col("ts") >= start)
     return ingest_daily_bars(raw)
 

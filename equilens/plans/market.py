@@ -48,6 +48,45 @@ def ingest_trade_ticks(spark: SparkSession, root: str, out_dir: str | None = Non
     return clean
 
 
+# Lookback of the named periods, in calendar days; an unknown name means 90.
+PERIOD_DAYS = {"1mo": 30, "3mo": 90, "6mo": 180, "1y": 365, "2y": 730, "5y": 1825}
+
+
+def scan_bars(
+    spark: SparkSession,
+    root: str,
+    symbols: list[str] | None = None,
+    period: str | None = None,
+    start=None,
+    end=None,
+    as_of=DEFAULT_AS_OF,
+    round_prices: bool = False,
+) -> DataFrame:
+    """Validated bars for some symbols over a named period before ``as_of`` or
+    a [start, end] date range; prices optionally rounded to 2 decimals.
+
+    The symbol list and the date bounds reach the Parquet scan as filters.
+    """
+    if period is not None:
+        end = as_of
+        start = F.date_sub(F.lit(as_of).cast("date"), PERIOD_DAYS.get(period, 90))
+    b = bars(spark, root, until=end, since=start)
+    if symbols is not None:
+        b = b.filter(F.col("symbol").isin(list(symbols)))
+    if round_prices:
+        b = b.withColumns({c: F.round(c, 2) for c in ["open", "high", "low", "close"]})
+    return b
+
+
+def bar_spreads(spark: SparkSession, root: str) -> DataFrame:
+    """High-low and close-open spreads of every bar, and whether it closed down."""
+    b = bars(spark, root)
+    return b.select(
+        "symbol", "trade_date", (F.col("high") - F.col("low")).alias("hl_spread"),
+        (F.col("close") - F.col("open")).alias("oc_spread"), (F.col("close") < F.col("open")).alias("down_bar"),
+    )
+
+
 def load_universe(spark: SparkSession, root: str) -> DataFrame:
     return feeds.load_universe(read_table(spark, root, "listings"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilens.functions.columns import safe_div, series_window
+from equilens.functions.json_columns import indicators_to_json
 from equilens.operators import features as fe
 from equilens.operators import models as mdl
 from equilens.operators.oversample import oversample as smote
@@ -93,11 +94,13 @@ def score_signals(spark: SparkSession, root: str, out_dir: str | None = None, ve
     with ``out_dir`` appended to a prediction history (with the model version)
     and exported as JSON."""
     model, _, _ = fit(spark, root)
-    scored = model.transform(latest_feature_rows(spark, root, model.features)).select(
-        "symbol", "trade_date", "signal", "confidence", "prob_sell", "prob_hold", "prob_buy"
-    )
+    full = model.transform(latest_feature_rows(spark, root, model.features))
+    scored = full.select("symbol", "trade_date", "signal", "confidence", "prob_sell", "prob_hold", "prob_buy")
     if out_dir:
-        stamped = scored.withColumns({"prediction_type": F.lit("classification"), "model_version": F.lit(version)})
+        stamped = full.select(
+            *scored.columns, indicators_to_json(model.features).alias("inputs"),
+            F.lit("classification").alias("prediction_type"), F.lit(version).alias("model_version"),
+        )
         sinks.write_table(stamped, f"{out_dir}/history", ["trade_date"], mode="append")
         sinks.write_json(scored, f"{out_dir}/batch")
     return scored
@@ -228,11 +231,10 @@ def price_regressor(spark: SparkSession, root: str, out_dir: str | None = None,
     )
     if out_dir:
         err = F.col("predicted_price") - F.col("price_target")
-        mean_target = out.select(F.avg("price_target")).scalar()
         metrics = out.agg(
             F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
             F.sqrt(F.avg(err * err)).alias("rmse"),
-            (1 - F.sum(err * err) / F.sum(F.pow(F.col("price_target") - mean_target, 2))).alias("r2"),
+            (1 - F.sum(err * err) / (F.count(F.lit(1)) * F.var_pop("price_target"))).alias("r2"),
         )
         sinks.write_json(metrics.coalesce(1), f"{out_dir}/metrics")
     return out.drop("price_target")
