@@ -148,7 +148,7 @@ def sector_day_returns(bars: DataFrame, listings: DataFrame, as_of=None, months:
     df = resolve_as_of(with_returns(bars), as_of)
     df = df.filter(
         (F.col("trade_date") <= F.col("as_of"))
-        & (F.col("trade_date") > F.add_months(F.col("as_of"), -months))
+        & (F.col("trade_date") >= F.add_months(F.col("as_of"), -months))
         & F.col("ret").isNotNull()
     )
     dim = broadcast_if_small(listings.filter(F.col("sector") != BENCHMARKS).select("symbol", "sector"))

@@ -474,3 +474,38 @@ SELECT symbol, trade_date,
   CAST(trunc(CASE WHEN isfinite(vol) THEN vol END) AS BIGINT) AS volume
 FROM typed WHERE close IS NOT NULL AND isfinite(close) AND trade_date IS NOT NULL
 """
+
+
+SECTOR_SUMMARY_SQL = f"""
+WITH f AS (
+  SELECT l.symbol, l.sector, x.trailing_pe, x.dividend_yield, x.market_cap
+  FROM listings l LEFT JOIN ({_LATEST_FACTS}) x ON x.symbol = l.symbol WHERE l.sector <> 'benchmarks'
+),
+m AS ({SECTOR_MOMENTUM_SQL})
+SELECT f.sector, count(*) AS count, list_sort(list(f.symbol)) AS members, coalesce(any_value(m.momentum), 0.0) AS momentum,
+  coalesce(avg(f.trailing_pe) FILTER (WHERE f.trailing_pe > 0), 0.0) AS avg_pe,
+  coalesce(avg(CASE WHEN f.dividend_yield >= 1 THEN f.dividend_yield ELSE f.dividend_yield * 100 END) FILTER (WHERE f.dividend_yield <> 0), 0.0) AS avg_yield_pct,
+  CAST(coalesce(sum(f.market_cap), 0) AS BIGINT) AS total_market_cap
+FROM f LEFT JOIN m ON m.sector = f.sector GROUP BY f.sector
+"""
+
+SECTOR_CORRELATIONS_SQL = f"""
+WITH b AS (
+  SELECT *, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY trade_date), 0) - 1 AS r FROM ({VALID_BARS_SQL})
+),
+d AS (SELECT max(trade_date) AS as_of FROM b),
+sd AS (
+  SELECT l.sector, b.trade_date, avg(b.r) AS r
+  FROM b JOIN listings l ON l.symbol = b.symbol, d
+  WHERE l.sector <> 'benchmarks' AND b.r IS NOT NULL AND b.trade_date <= d.as_of AND b.trade_date >= d.as_of - INTERVAL 6 MONTH
+  GROUP BY l.sector, b.trade_date
+),
+pairs AS (
+  SELECT a.sector AS sector_a, c.sector AS sector_b, count(*) AS days, var_pop(a.r) AS va, var_pop(c.r) AS vb, corr(a.r, c.r) AS rho
+  FROM sd a JOIN sd c ON a.trade_date = c.trade_date AND a.sector < c.sector GROUP BY a.sector, c.sector
+),
+one AS (SELECT sector_a, sector_b, CASE WHEN days >= 2 AND va > 0 AND vb > 0 THEN rho END AS correlation, days FROM pairs)
+SELECT * FROM one
+UNION ALL SELECT sector_b, sector_a, correlation, days FROM one
+UNION ALL SELECT sector, sector, 1.0, count(*) FROM sd GROUP BY sector
+"""

@@ -128,3 +128,22 @@ SELECT portfolio_id, CAST(rank AS INTEGER) AS rank, txn_id, symbol, side, quanti
   FROM (SELECT DISTINCT * FROM ledger_txns)
 ) WHERE rank <= 50
 """
+
+
+# Position values given a holdings table ``holdings`` (portfolio_id, symbol,
+# quantity, avg_price): the valuation step stated in SQL.
+POSITION_VALUES_FROM_HOLDINGS_SQL = """
+WITH b AS (
+  SELECT symbol, close, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev,
+    row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS k
+  FROM valid_bars WHERE trade_date <= DATE '2023-12-29'
+),
+px AS (SELECT symbol, close, prev FROM b WHERE k = 1)
+SELECT h.portfolio_id, h.symbol, h.quantity, coalesce(px.close, h.avg_price) AS price,
+  h.quantity * coalesce(px.close, h.avg_price) AS value, h.quantity * h.avg_price AS cost_basis,
+  h.quantity * coalesce(px.close, h.avg_price) - h.quantity * h.avg_price AS gain,
+  CASE WHEN h.quantity * h.avg_price > 0
+       THEN 100 * (h.quantity * coalesce(px.close, h.avg_price) - h.quantity * h.avg_price) / (h.quantity * h.avg_price) ELSE 0.0 END AS gain_pct,
+  CASE WHEN px.close IS NOT NULL AND px.prev IS NOT NULL THEN h.quantity * (px.close - px.prev) ELSE 0.0 END AS day_change
+FROM holdings h LEFT JOIN px ON px.symbol = h.symbol
+"""

@@ -402,3 +402,42 @@ SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS last_k FROM ({CONFIDENCE_BARS_SQL})
 ) WHERE last_k = 1
 """
+
+
+FACTOR_SIGNAL_SQL = f"""
+WITH i AS (
+  SELECT *, row_number() OVER w AS n, lag(close, 4) OVER w AS c4, lag(macd) OVER w AS pm, lag(macd_signal) OVER w AS ps
+  FROM ({INDICATORS_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+),
+v AS (
+  SELECT symbol, trade_date, n,
+    (CASE WHEN rsi14 < 30 THEN 2 ELSE 0 END)
+    + (CASE WHEN sma20 IS NOT NULL AND close > sma20 THEN 1 ELSE 0 END)
+    + (CASE WHEN macd > macd_signal THEN 1 ELSE 0 END) + (CASE WHEN macd > macd_signal AND pm <= ps THEN 1 ELSE 0 END)
+    + (CASE WHEN (close - c4) / NULLIF(c4, 0) > 0.03 THEN 1 ELSE 0 END)
+    + (CASE WHEN volume_ratio > 1.5 AND close > prev_close THEN 1 ELSE 0 END)
+    + (CASE WHEN bb_position_raw < 0.2 THEN 1 ELSE 0 END) AS buy_votes,
+    (CASE WHEN rsi14 > 70 THEN 2 ELSE 0 END)
+    + (CASE WHEN sma20 IS NOT NULL AND NOT (close > sma20) THEN 1 ELSE 0 END)
+    + (CASE WHEN NOT (macd > macd_signal) THEN 1 ELSE 0 END) + (CASE WHEN NOT (macd > macd_signal) AND pm >= ps THEN 1 ELSE 0 END)
+    + (CASE WHEN (close - c4) / NULLIF(c4, 0) < -0.03 THEN 1 ELSE 0 END)
+    + (CASE WHEN volume_ratio > 1.5 AND NOT coalesce(close > prev_close, false) THEN 1 ELSE 0 END)
+    + (CASE WHEN bb_position_raw > 0.8 THEN 1 ELSE 0 END) AS sell_votes,
+    50.0 + (CASE WHEN rsi14 < 30 OR rsi14 > 70 THEN 10.0 ELSE 0.0 END) + (CASE WHEN rsi14 >= 40 AND rsi14 <= 60 THEN 5.0 ELSE 0.0 END)
+    + (CASE WHEN sma20 IS NOT NULL AND abs((close - sma20) / NULLIF(sma20, 0)) > 0.02 THEN 5.0 ELSE 0.0 END)
+    + (CASE WHEN (macd > macd_signal AND pm <= ps) OR (NOT (macd > macd_signal) AND pm >= ps) THEN 10.0 ELSE 0.0 END)
+    + (CASE WHEN (close - c4) / NULLIF(c4, 0) > 0.03 OR (close - c4) / NULLIF(c4, 0) < -0.03 THEN 5.0 ELSE 0.0 END)
+    + (CASE WHEN volume_ratio > 1.5 THEN 5.0 ELSE 0.0 END)
+    + (CASE WHEN bb_position_raw < 0.2 OR bb_position_raw > 0.8 THEN 5.0 ELSE 0.0 END) AS score
+  FROM i
+)
+SELECT symbol, trade_date,
+  CASE WHEN buy_votes + sell_votes = 0 THEN 'HOLD' WHEN buy_votes / (buy_votes + sell_votes) > 0.6 THEN 'BUY'
+       WHEN buy_votes / (buy_votes + sell_votes) < 0.4 THEN 'SELL' ELSE 'HOLD' END AS signal,
+  least(greatest(CASE WHEN buy_votes + sell_votes = 0 THEN 50.0
+    WHEN buy_votes / (buy_votes + sell_votes) > 0.6 OR buy_votes / (buy_votes + sell_votes) < 0.4
+      THEN least(90.0, score + 50 * abs(buy_votes / (buy_votes + sell_votes) - 0.5))
+    ELSE least(80.0, score) END, 40.0), 95.0) AS confidence,
+  CAST(buy_votes AS INTEGER) AS buy_votes, CAST(sell_votes AS INTEGER) AS sell_votes
+FROM v WHERE n >= 30
+"""

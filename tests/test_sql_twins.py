@@ -77,6 +77,9 @@ MORE_CASES = [
     ("market_sentiment", sentiment.market_sentiment, sentiment.MARKET_SENTIMENT_SQL, ["symbol"]),
     ("feedback_jsonl", mp.feedback_jsonl, mp.FEEDBACK_JSONL_SQL, ["line_id"]),
     ("ingest_bar_files", mp.ingest_bar_files, mp.INGEST_BAR_FILES_SQL, ["symbol", "trade_date"]),
+    ("factor_signal", sp.factor_signal, sp.FACTOR_SIGNAL_SQL, ["symbol", "trade_date"]),
+    ("sector_summary", mp.sector_summary, mp.SECTOR_SUMMARY_SQL, ["sector"]),
+    ("sector_correlations", mp.sector_correlations, mp.SECTOR_CORRELATIONS_SQL, ["sector_a", "sector_b"]),
 ]
 
 
@@ -85,3 +88,14 @@ def test_more_jobs_match_sql(spark, data_dir, duck, name, job, sql, key):
     got = job(spark, data_dir).toPandas()
     want = duck.sql(sql).df()
     assert_same(got, want[list(got.columns)], key)
+
+
+def test_position_values_match_sql_given_holdings(spark, data_dir, duck):
+    from equilens.plans.common import VALID_BARS_SQL
+
+    held = pp.holdings_from_ledger(spark, data_dir).toPandas()
+    duck.register("holdings", held)
+    duck.execute(f"CREATE OR REPLACE VIEW valid_bars AS {VALID_BARS_SQL}")
+    want = duck.sql(pp.POSITION_VALUES_FROM_HOLDINGS_SQL).df()
+    got = pp.position_values(spark, data_dir).toPandas()
+    assert_same(got, want[list(got.columns)], ["portfolio_id", "symbol"])
