@@ -214,6 +214,33 @@ def select_k_best(rows: DataFrame, k: int = 50, label: str = "fixed_label", cols
     return scores.withColumn("rank", rank).withColumn("kept", F.col("rank") <= k)
 
 
+def mutual_information(rows: DataFrame, label: str = "fixed_label", cols: Sequence[str] = COMPACT_FEATURES, bins: int = 10) -> DataFrame:
+    """Binned mutual information (nats) between each feature and the label.
+
+    Features are cut into ``bins`` equal-frequency bins (approximate
+    quantiles), then MI = sum p(b, c) log(p(b, c) / (p(b) p(c))) from one
+    grouped count per (feature, bin, class).
+    """
+    qs = [(i + 1) / bins for i in range(bins - 1)]
+    cuts = rows.agg(*[F.percentile_approx(c, qs, 10000).alias(c) for c in cols])
+    long = long_features(rows, cols, keep=[label])
+    edges = cuts.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("_cuts")) for c in cols])).alias("_e")).select("_e.*")
+    binned = long.join(F.broadcast(edges), "feature").withColumn(
+        "_bin", F.aggregate("_cuts", F.lit(0), lambda acc, c: acc + F.when(F.col("x") > c, 1).otherwise(0))
+    )
+    joint = binned.groupBy("feature", "_bin", label).agg(F.count(F.lit(1)).alias("_n"))
+    w_f = Window.partitionBy("feature")
+    p = joint.withColumns(
+        {
+            "_total": F.sum("_n").over(w_f),
+            "_nb": F.sum("_n").over(Window.partitionBy("feature", "_bin")),
+            "_nc": F.sum("_n").over(Window.partitionBy("feature", label)),
+        }
+    )
+    term = (F.col("_n") / F.col("_total")) * F.log(F.col("_n") * F.col("_total") / (F.col("_nb") * F.col("_nc")))
+    return p.groupBy("feature").agg(F.sum(term).alias("mutual_information"))
+
+
 def time_split(rows: DataFrame, train_share: float = 0.8, min_rows: int = 100) -> DataFrame:
     """Tag each row train (first floor(0.8 n) of its symbol by date) or test;
     symbols with fewer than ``min_rows`` rows are dropped."""

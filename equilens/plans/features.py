@@ -92,6 +92,12 @@ def select_k_best(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     return fe.select_k_best(pooled(spark, root), k).select("feature", "f_score", "rank", "kept")
 
 
+def feature_mutual_information(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
+    """Binned mutual information of each compact feature with the fixed label,
+    the alternative ranking to the ANOVA F score."""
+    return fe.mutual_information(pooled(spark, root), bins=bins)
+
+
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
     """Scaling parameters fitted on the training rows only."""
     train = fe.time_split(pooled(spark, root)).filter(F.col("split") == "train")
