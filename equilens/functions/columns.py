@@ -75,6 +75,13 @@ def full_max(c: str | Column, w: WindowSpec, n: int) -> Column:
     return F.when(F.count(c).over(frame) == n, F.max(c).over(frame))
 
 
+def stable(c: str | Column, digits: int = 9) -> Column:
+    """A value rounded for comparison with another: averages that are equal in
+    exact arithmetic can differ in their last bits depending on summation
+    order, so crossings and band touches compare values at 9 decimals."""
+    return F.round(col(c), digits)
+
+
 def round_half_away(c: str | Column, digits: int) -> Column:
     """Round half away from zero at ``digits`` decimals (Spark's ``round``)."""
     return F.round(col(c), digits)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equilens.functions.columns import full_mean, safe_div, series_window, trailing
+from equilens.functions.columns import full_mean, safe_div, series_window, stable, trailing
 
 
 def _vote(up: Column, down: Column) -> Column:
@@ -20,11 +20,13 @@ def _vote(up: Column, down: Column) -> Column:
 def vote_signal(ind: DataFrame) -> DataFrame:
     """Five-indicator vote: score, direction and strength per bar."""
     c = F.col
+    s20, s50 = stable("sma20"), stable("sma50")
+    close, lower, upper = stable("close"), stable("bb_lower"), stable("bb_upper")
     votes = [
         _vote(c("rsi14") < 30, c("rsi14") > 70),
         _vote(c("macd") > c("macd_signal"), c("macd") < c("macd_signal")),
-        _vote(c("sma20") > c("sma50"), c("sma20") < c("sma50")),
-        _vote(c("close") < c("bb_lower"), c("close") > c("bb_upper")),
+        _vote(s20 > s50, s20 < s50),
+        _vote(close < lower, close > upper),
         _vote(c("stoch_k") < 20, c("stoch_k") > 80),
     ]
     score = votes[0] + votes[1] + votes[2] + votes[3] + votes[4]
@@ -186,18 +188,17 @@ def strategy_signals_wide(ind: DataFrame) -> DataFrame:
         return c(f"_{name}_p")
 
     thirty, seventy = F.lit(30.0), F.lit(70.0)
-    ma = F.when(_crosses_above(c("sma10"), c("sma30"), p("sma10"), p("sma30")), 1).when(
-        _crosses_below(c("sma10"), c("sma30"), p("sma10"), p("sma30")), -1
-    )
+    s10, s30, p10, p30 = stable("sma10"), stable("sma30"), stable(p("sma10")), stable(p("sma30"))
+    ma = F.when(_crosses_above(s10, s30, p10, p30), 1).when(_crosses_below(s10, s30, p10, p30), -1)
     rsi = F.when(_crosses_below(c("rsi14"), thirty, p("rsi14"), thirty), 1).when(
         _crosses_above(c("rsi14"), seventy, p("rsi14"), seventy), -1
     )
     macd = F.when(_crosses_above(c("macd"), c("macd_signal"), c("macd_prev"), c("macd_signal_prev")), 1).when(
         _crosses_below(c("macd"), c("macd_signal"), c("macd_prev"), c("macd_signal_prev")), -1
     )
-    boll = F.when((c("close") <= c("bb_lower")) & (p("close") > p("bb_lower")), 1).when(
-        (c("close") >= c("bb_upper")) & (p("close") < p("bb_upper")), -1
-    )
+    cl, lo, up = stable("close"), stable("bb_lower"), stable("bb_upper")
+    pcl, plo, pup = stable(p("close")), stable(p("bb_lower")), stable(p("bb_upper"))
+    boll = F.when((cl <= lo) & (pcl > plo), 1).when((cl >= up) & (pcl < pup), -1)
     df = df.withColumns(
         {
             "sig_ma_crossover": F.coalesce(ma, F.lit(0)),
@@ -244,8 +245,8 @@ def chart_patterns(ind: DataFrame) -> DataFrame:
     enough = c("_n20") >= 10
     return df.withColumns(
         {
-            "golden_cross": _crosses_above(c("sma50"), c("sma200"), c("_s50p"), c("_s200p")),
-            "death_cross": _crosses_below(c("sma50"), c("sma200"), c("_s50p"), c("_s200p")),
+            "golden_cross": _crosses_above(stable("sma50"), stable("sma200"), stable("_s50p"), stable("_s200p")),
+            "death_cross": _crosses_below(stable("sma50"), stable("sma200"), stable("_s50p"), stable("_s200p")),
             "bullish_divergence": rsi_up & ~price_up,
             "bearish_divergence": price_up & ~rsi_up,
             "breakout": enough & F.coalesce(c("close") > 0.98 * c("_hi20"), F.lit(False)),

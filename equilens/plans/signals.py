@@ -283,8 +283,8 @@ FROM (
   SELECT symbol, trade_date, CAST(
     (CASE WHEN rsi14 < 30 THEN 1 WHEN rsi14 > 70 THEN -1 ELSE 0 END)
     + (CASE WHEN macd > macd_signal THEN 1 WHEN macd < macd_signal THEN -1 ELSE 0 END)
-    + (CASE WHEN sma20 > sma50 THEN 1 WHEN sma20 < sma50 THEN -1 ELSE 0 END)
-    + (CASE WHEN close < bb_lower THEN 1 WHEN close > bb_upper THEN -1 ELSE 0 END)
+    + (CASE WHEN round(sma20, 9) > round(sma50, 9) THEN 1 WHEN round(sma20, 9) < round(sma50, 9) THEN -1 ELSE 0 END)
+    + (CASE WHEN round(close, 9) < round(bb_lower, 9) THEN 1 WHEN round(close, 9) > round(bb_upper, 9) THEN -1 ELSE 0 END)
     + (CASE WHEN stoch_k < 20 THEN 1 WHEN stoch_k > 80 THEN -1 ELSE 0 END) AS INTEGER) AS score
   FROM ({INDICATORS_SQL})
 )
@@ -367,7 +367,8 @@ WITH i AS (
   FROM ({INDICATORS_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
 )
 SELECT symbol, trade_date, 'ma_crossover' AS strategy, CAST(CASE
-    WHEN sma10 > sma30 AND p_sma10 <= p_sma30 THEN 1 WHEN sma10 < sma30 AND p_sma10 >= p_sma30 THEN -1 ELSE 0 END AS INTEGER) AS signal FROM i
+    WHEN round(sma10, 9) > round(sma30, 9) AND round(p_sma10, 9) <= round(p_sma30, 9) THEN 1
+    WHEN round(sma10, 9) < round(sma30, 9) AND round(p_sma10, 9) >= round(p_sma30, 9) THEN -1 ELSE 0 END AS INTEGER) AS signal FROM i
 UNION ALL
 SELECT symbol, trade_date, 'rsi_reversion', CAST(CASE
     WHEN rsi14 < 30 AND p_rsi >= 30 THEN 1 WHEN rsi14 > 70 AND p_rsi <= 70 THEN -1 ELSE 0 END AS INTEGER) FROM i
@@ -376,13 +377,14 @@ SELECT symbol, trade_date, 'macd_momentum', CAST(CASE
     WHEN macd > macd_signal AND p_macd <= p_sig THEN 1 WHEN macd < macd_signal AND p_macd >= p_sig THEN -1 ELSE 0 END AS INTEGER) FROM i
 UNION ALL
 SELECT symbol, trade_date, 'bollinger', CAST(CASE
-    WHEN close <= bb_lower AND p_close > p_lower THEN 1 WHEN close >= bb_upper AND p_close < p_upper THEN -1 ELSE 0 END AS INTEGER) FROM i
+    WHEN round(close, 9) <= round(bb_lower, 9) AND round(p_close, 9) > round(p_lower, 9) THEN 1
+    WHEN round(close, 9) >= round(bb_upper, 9) AND round(p_close, 9) < round(p_upper, 9) THEN -1 ELSE 0 END AS INTEGER) FROM i
 """
 
 CHART_PATTERNS_SQL = f"""
 SELECT symbol, trade_date,
-  coalesce(sma50 > sma200 AND p50 <= p200, false) AS golden_cross,
-  coalesce(sma50 < sma200 AND p50 >= p200, false) AS death_cross,
+  coalesce(round(sma50, 9) > round(sma200, 9) AND round(p50, 9) <= round(p200, 9), false) AS golden_cross,
+  coalesce(round(sma50, 9) < round(sma200, 9) AND round(p50, 9) >= round(p200, 9), false) AS death_cross,
   coalesce(rsi14 > f_rsi, false) AND NOT coalesce(close > f_close, false) AS bullish_divergence,
   coalesce(close > f_close, false) AND NOT coalesce(rsi14 > f_rsi, false) AS bearish_divergence,
   n20 >= 10 AND coalesce(close > 0.98 * hi20, false) AS breakout,
