@@ -509,3 +509,24 @@ SELECT * FROM one
 UNION ALL SELECT sector_b, sector_a, correlation, days FROM one
 UNION ALL SELECT sector, sector, 1.0, count(*) FROM sd GROUP BY sector
 """
+
+
+FEEDBACK_REPORT_SQL = f"""
+WITH f AS ({FEEDBACK_JSONL_SQL}),
+a AS (
+  SELECT count(*) AS responses, avg(clarity) AS mc, avg(trust) AS mt, avg(learning) AS ml, avg(actionable) AS ma,
+    avg(satisfaction) AS ms,
+    100.0 * count(*) FILTER (WHERE clarity >= 4) / NULLIF(count(clarity), 0) AS cs,
+    100.0 * count(*) FILTER (WHERE trust >= 4) / NULLIF(count(trust), 0) AS ts_,
+    100.0 * count(*) FILTER (WHERE learning >= 4) / NULLIF(count(learning), 0) AS ls
+  FROM f
+)
+SELECT responses, coalesce(mc, 0.0) AS mean_clarity, coalesce(mt, 0.0) AS mean_trust, coalesce(ml, 0.0) AS mean_learning,
+  coalesce(ma, 0.0) AS mean_actionable, coalesce(ms, 0.0) AS mean_satisfaction,
+  coalesce(cs, 0.0) AS clarity_success, coalesce(ts_, 0.0) AS trust_success, coalesce(ls, 0.0) AS learning_success,
+  coalesce(cs, 0.0) >= 80 AS clarity_target_met, coalesce(ts_, 0.0) >= 80 AS trust_target_met,
+  CASE WHEN (ms IS NOT NULL)::INT + (mt IS NOT NULL)::INT + (ma IS NOT NULL)::INT = 0 THEN 0.0
+       ELSE 25 * (coalesce(ms - 1, 0) + coalesce(mt - 1, 0) + coalesce(ma - 1, 0))
+            / ((ms IS NOT NULL)::INT + (mt IS NOT NULL)::INT + (ma IS NOT NULL)::INT) END AS usability
+FROM a
+"""

@@ -229,3 +229,29 @@ def test_results_ignore_partition_count(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same(a, b, ["symbol", "trade_date"], tol=1e-12)
+
+
+def test_money_and_percent_text(spark):
+    from equilens.operators.reports import money_text, signed_pct_text
+
+    df = spark.createDataFrame([(1.5e9, 2.345), (2_500_000.0, -1.0), (1_234.0, 0.0), (12.345, 0.125)], "v double, p double")
+    out = df.select(money_text(F.col("v")).alias("m"), signed_pct_text(F.col("p")).alias("t")).collect()
+    assert [r["m"] for r in out] == ["$1.50B", "$2.50M", "$1.2K", "$12.35"]
+    assert [r["t"] for r in out] == ["+2.35%", "-1.00%", "+0.00%", "+0.13%"]
+
+
+def test_market_clock(spark):
+    from equilens.functions.clock import market_session
+
+    # New York times: Friday 10:00 (open), Friday 17:00 (closed, next open Monday),
+    # Saturday noon, Monday 08:00 (opens the same day), Wednesday 16:00 (last open minute)
+    local = ["2024-01-05 10:00:00", "2024-01-05 17:00:00", "2024-01-06 12:00:00", "2024-01-08 08:00:00", "2024-01-10 16:00:00"]
+    df = spark.createDataFrame([(t,) for t in local], "t string").select(
+        F.to_utc_timestamp(F.col("t").cast("timestamp"), "America/New_York").alias("ts")
+    )
+    rows = df.select(*market_session(F.col("ts"))).collect()
+    assert [r["is_open"] for r in rows] == [True, False, False, False, True]
+    assert rows[0]["minutes_to_close"] == 360.0 and rows[4]["minutes_to_close"] == 0.0
+    opens = [r["next_open"] for r in rows]
+    assert opens[1] == opens[2] == dt.datetime(2024, 1, 8, 14, 30)
+    assert opens[3] == dt.datetime(2024, 1, 8, 14, 30) and opens[0] == dt.datetime(2024, 1, 8, 14, 30)
