@@ -87,6 +87,11 @@ def bar_spreads(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def minute_bars(spark: SparkSession, root: str, interval: str = "1 minute") -> DataFrame:
+    """Intraday bars from the clean print table, the batch twin of the live bars."""
+    return bar_src.interval_bars(feeds.ingest_trade_ticks(read_table(spark, root, "trade_ticks")), interval)
+
+
 def load_universe(spark: SparkSession, root: str) -> DataFrame:
     return feeds.load_universe(read_table(spark, root, "listings"))
 
@@ -530,3 +535,21 @@ SELECT responses, coalesce(mc, 0.0) AS mean_clarity, coalesce(mt, 0.0) AS mean_t
             / ((ms IS NOT NULL)::INT + (mt IS NOT NULL)::INT + (ma IS NOT NULL)::INT) END AS usability
 FROM a
 """
+
+
+# Intraday one-minute bars: clean regular-session prints that arrived within
+# ten minutes of their event time, per symbol and minute.
+MINUTE_BARS_SQL = """
+WITH t AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY tick_id ORDER BY received_at) AS rn FROM trade_ticks
+  ) WHERE rn = 1 AND price > 0 AND size > 0
+    AND (timezone('America/New_York', ts) - date_trunc('day', timezone('America/New_York', ts)))
+        BETWEEN INTERVAL '9 hours 30 minutes' AND INTERVAL '16 hours'
+    AND received_at - ts <= INTERVAL 10 MINUTE
+)
+SELECT symbol, date_trunc('minute', ts) AS minute,
+  first(price ORDER BY ts, tick_id) AS open, max(price) AS high, min(price) AS low,
+  last(price ORDER BY ts, tick_id) AS close, CAST(sum(size) AS BIGINT) AS volume, count(*) AS ticks
+FROM t GROUP BY symbol, date_trunc('minute', ts)
+"""

@@ -106,6 +106,15 @@ def score_signals(spark: SparkSession, root: str, out_dir: str | None = None, ve
     return scored
 
 
+def recent_predictions(spark: SparkSession, history_dir: str, symbol: str | None = None, limit: int = 10) -> DataFrame:
+    """The newest ``limit`` predictions from a history written by ``score_signals``,
+    for one symbol or overall (newest first)."""
+    df = spark.read.parquet(f"{history_dir}/history")
+    if symbol is not None:
+        df = df.filter(F.col("symbol") == symbol)
+    return df.orderBy(F.col("trade_date").desc(), F.col("symbol")).limit(limit)
+
+
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     model, _, _ = fit(spark, root)
     imp = model.importances()

@@ -141,3 +141,27 @@ def sector_bars(bars: DataFrame, listings: DataFrame, sector: str) -> DataFrame:
     """Bars of one sector's members (semi join against a small dimension)."""
     members = listings.filter(F.col("sector") == sector).select("symbol")
     return bars.join(broadcast_if_small(members), "symbol", "left_semi")
+
+
+def interval_bars(ticks: DataFrame, interval: str = "1 minute", max_delay_seconds: int | None = 600) -> DataFrame:
+    """Bars of any interval (``"1 minute"`` to ``"1 day"``) from clean prints.
+
+    Regular-session prints only; with ``max_delay_seconds`` a print counts only
+    if it arrived within that delay of its event time (the rule the live bars
+    use).  Open and close are the prices of the first and last print by
+    (ts, tick_id); one grouped aggregate with partial aggregation, keyed by
+    (symbol, interval), so a busy symbol spreads over its intervals.
+    """
+    t = ticks.filter(F.col("regular"))
+    if max_delay_seconds is not None:
+        t = t.filter(F.unix_micros("received_at") - F.unix_micros("ts") <= max_delay_seconds * 1_000_000)
+    order = F.struct("ts", "tick_id")
+    agg = t.groupBy("symbol", F.window("ts", interval)).agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum("size").alias("volume"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+    return agg.select("symbol", F.col("window.start").alias("minute"), "open", "high", "low", "close", "volume", "ticks")

@@ -255,3 +255,15 @@ def test_market_clock(spark):
     opens = [r["next_open"] for r in rows]
     assert opens[1] == opens[2] == dt.datetime(2024, 1, 8, 14, 30)
     assert opens[3] == dt.datetime(2024, 1, 8, 14, 30) and opens[0] == dt.datetime(2024, 1, 8, 14, 30)
+
+
+def test_recent_predictions_reads_history(spark, data_dir):
+    from equilens.plans import models as mplans
+    from equilens.session import scratch_path
+
+    out = scratch_path(spark, "predictions")
+    n = mplans.score_signals(spark, data_dir, out_dir=out).count()
+    recent = mplans.recent_predictions(spark, out, limit=3).collect()
+    assert len(recent) == min(3, n)
+    one = mplans.recent_predictions(spark, out, symbol=recent[0]["symbol"]).collect()
+    assert all(r["symbol"] == recent[0]["symbol"] for r in one)

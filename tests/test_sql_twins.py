@@ -79,6 +79,7 @@ MORE_CASES = [
     ("ingest_bar_files", mp.ingest_bar_files, mp.INGEST_BAR_FILES_SQL, ["symbol", "trade_date"]),
     ("factor_signal", sp.factor_signal, sp.FACTOR_SIGNAL_SQL, ["symbol", "trade_date"]),
     ("feedback_report", mp.feedback_report, mp.FEEDBACK_REPORT_SQL, []),
+    ("minute_bars", mp.minute_bars, mp.MINUTE_BARS_SQL, ["symbol", "minute"]),
     ("sector_summary", mp.sector_summary, mp.SECTOR_SUMMARY_SQL, ["sector"]),
     ("sector_correlations", mp.sector_correlations, mp.SECTOR_CORRELATIONS_SQL, ["sector_a", "sector_b"]),
 ]
