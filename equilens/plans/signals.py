@@ -173,15 +173,19 @@ def request_key_text(symbol: F.Column, signal: F.Column, confidence: F.Column, r
 
 def explanation_requests(spark: SparkSession, root: str, replies: DataFrame | None = None, min_reply: int = 50) -> DataFrame:
     """One explanation request per distinct board signal, keyed by the MD5 of
-    its JSON identity; with a reply table (key, reply) the reply is attached
-    when it is longer than ``min_reply`` characters."""
+    its JSON identity.  With a reply table (key, reply) each request gets an
+    ``explanation``: the reply when it is longer than ``min_reply``
+    characters, else the template explanation of ``explain_signals``."""
     board = board_rows(spark, root, with_context=True)
     text = request_key_text(F.col("symbol"), F.col("signal"), F.col("confidence"), F.col("rsi14"), F.col("macd"), F.col("volume_ratio"))
     req = board.select(F.md5(text).alias("key"), "symbol", "signal", "confidence").dropDuplicates(["key"])
     if replies is None:
         return req
     usable = replies.filter(F.length("reply") > min_reply).select("key", "reply")
-    return req.join(usable, "key", "left")
+    template = explain_signals(spark, root).select("symbol", F.col("explanation").alias("_template"))
+    return req.join(usable, "key", "left").join(template, "symbol", "left").select(
+        "key", "symbol", "signal", "confidence", F.coalesce("reply", "_template").alias("explanation")
+    )
 
 
 def explain_signals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -267,3 +267,19 @@ def test_recent_predictions_reads_history(spark, data_dir):
     assert len(recent) == min(3, n)
     one = mplans.recent_predictions(spark, out, symbol=recent[0]["symbol"]).collect()
     assert all(r["symbol"] == recent[0]["symbol"] for r in one)
+
+
+def test_short_replies_fall_back_to_the_template(spark, data_dir):
+    from equilens.plans import signals
+
+    req = signals.explanation_requests(spark, data_dir).collect()
+    assert len(req) >= 1
+    key = req[0]["key"]
+    # made-up model replies: one too short to use, one long enough
+    short = spark.createDataFrame([(key, "Too short.")], "key string, reply string")
+    long_text = "A reply long enough to be used as it is, well over fifty characters."
+    long = spark.createDataFrame([(key, long_text)], "key string, reply string")
+    a = signals.explanation_requests(spark, data_dir, replies=short).filter(F.col("key") == key).first()
+    b = signals.explanation_requests(spark, data_dir, replies=long).filter(F.col("key") == key).first()
+    assert a["explanation"] != "Too short." and "confidence" in a["explanation"]
+    assert b["explanation"] == long_text
