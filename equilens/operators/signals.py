@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equilens.functions.columns import full_mean, safe_div, series_window, stable, trailing
+from equilens.functions.columns import safe_div, series_window, stable, trailing
 
 
 def _vote(up: Column, down: Column) -> Column:
@@ -269,5 +269,5 @@ def volatility_risk(vol_pct: Column) -> Column:
 
 __all__ = [
     "vote_signal", "indicator_status", "confidence_signal", "factor_signal", "strategy_signals_wide",
-    "strategy_signals_long", "chart_patterns", "trade_levels", "volatility_risk", "full_mean", "STRATEGIES",
+    "strategy_signals_long", "chart_patterns", "trade_levels", "volatility_risk", "STRATEGIES",
 ]

@@ -13,7 +13,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equilens.functions.columns import safe_div, series_window
+from equilens.functions.columns import series_window
 from equilens.functions.json_columns import indicators_to_json
 from equilens.operators import features as fe
 from equilens.operators import models as mdl

@@ -8,7 +8,6 @@ health, limits and reports are joins and aggregates keyed by portfolio.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from equilens.operators import folds
 from equilens.operators import portfolio as pf
