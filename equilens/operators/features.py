@@ -264,8 +264,16 @@ def scale_parameters(train_rows: DataFrame, cols: Sequence[str] = COMPACT_FEATUR
 
 
 def rule_predictions(signals: DataFrame, labels: DataFrame) -> DataFrame:
-    """Bars with a rule signal and a fixed label; prediction BUY 2, HOLD 1, SELL 0."""
+    """Bars with a rule signal and a fixed label; prediction BUY 2, HOLD 1, SELL 0.
+
+    When both are the same frame (signal and label columns on one row) no
+    join is needed.
+    """
     pred = F.when(F.col("signal") == "BUY", 2).when(F.col("signal") == "SELL", 0).otherwise(1)
+    if signals is labels:
+        return signals.filter(F.col("fixed_label").isNotNull()).select(
+            "symbol", "trade_date", "signal", "confidence", pred.alias("prediction"), F.col("fixed_label").alias("label")
+        )
     s = signals.select("symbol", "trade_date", "signal", "confidence", pred.alias("prediction"))
     lab = labels.filter(F.col("fixed_label").isNotNull()).select("symbol", "trade_date", F.col("fixed_label").alias("label"))
     return s.join(lab, ["symbol", "trade_date"])

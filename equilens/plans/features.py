@@ -31,10 +31,9 @@ def training_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def labelled_compact(spark: SparkSession, root: str) -> DataFrame:
     """Compact features with the fixed label, one row per bar."""
-    b = bars(spark, root)
-    feats = fe.compact_features(b).select(*KEY, "close", *fe.COMPACT_FEATURES)
-    labels = fe.training_labels(feats.withColumn("volatility20", F.col("volatility"))).select(*KEY, "fixed_label", "price_target")
-    return feats.join(labels, KEY)
+    feats = fe.compact_features(bars(spark, root)).select(*KEY, "close", *fe.COMPACT_FEATURES)
+    labelled = fe.training_labels(feats.withColumn("volatility20", F.col("volatility")))
+    return labelled.select(*KEY, "close", *fe.COMPACT_FEATURES, "fixed_label", "price_target")
 
 
 def pooled(spark: SparkSession, root: str) -> DataFrame:
@@ -105,10 +104,10 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_predictions(spark: SparkSession, root: str) -> DataFrame:
-    ind = indicators(spark, root)
-    signals = sig.confidence_signal(ind)
-    labels = fe.training_labels(ind)
-    return fe.rule_predictions(signals, labels)
+    """Rule signal and realised label of every labelled bar, from one pass over
+    the indicator table (signal and labels are columns of the same rows)."""
+    rows = fe.training_labels(sig.confidence_signal(indicators(spark, root)))
+    return fe.rule_predictions(rows, rows)
 
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
