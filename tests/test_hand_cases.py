@@ -42,7 +42,7 @@ def test_backtest_entry_on_last_bar_stays_open(spark):
     sig = spark.createDataFrame(rows, "symbol string, trade_date date, close double, strategy string, signal int")
     states = bt.simulate(sig, [bt.BacktestParams()])
     assert bt.trades(states).count() == 0
-    m = bt.metrics(states, bt.equity_curve(states)).first()
+    m = bt.metrics(states).first()
     assert m["entries"] == 1 and m["wins"] == 0 and m["losses"] == 0
 
 
@@ -283,3 +283,18 @@ def test_short_replies_fall_back_to_the_template(spark, data_dir):
     b = signals.explanation_requests(spark, data_dir, replies=long).filter(F.col("key") == key).first()
     assert a["explanation"] != "Too short." and "confidence" in a["explanation"]
     assert b["explanation"] == long_text
+
+
+def test_backtest_metrics_agree_with_the_curve(spark, data_dir):
+    from equilens.plans import backtest as bplans
+
+    st = bplans.states(spark, data_dir).checkpoint()
+    curve = bt.equity_curve(st).toPandas()
+    m = bt.metrics(st).toPandas().set_index(["strategy", "symbol"])
+    for (strategy, symbol), grp in curve.groupby(["strategy", "symbol"]):
+        grp = grp.sort_values("step")
+        r = grp["ret"].dropna()
+        row = m.loc[(strategy, symbol)]
+        assert row["max_drawdown_pct"] == pytest.approx(-grp["drawdown_pct"].min(), abs=1e-9)
+        assert row["volatility_pct"] == pytest.approx(r.std(ddof=0) * 252 ** 0.5 * 100, abs=1e-9)
+        assert row["final_capital"] == pytest.approx(grp["equity"].iloc[-1])
