@@ -62,14 +62,24 @@ def quarantined_bars(raw: DataFrame) -> DataFrame:
 def upsert_daily_bars(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Merge a landing batch into the bar table and the quarantine.
 
-    Both tables keep ``fetched_at`` so a later landing of a key replaces its
-    earlier row, in the bar table or in the quarantine; a rerun changes nothing.
+    The newest landing of every key is kept in a landings table (with
+    ``fetched_at`` and the rejection reason), so a later landing replaces an
+    earlier one, valid or not, and a rerun changes nothing.  The bar table is
+    rewritten for the sessions the batch touched; if a touched session is left
+    with no valid bar at all, the bar table is rewritten whole from the
+    landings table so the replaced bar cannot linger.
     """
     tagged = rejection_reason(latest_landings(raw))
-    merged = sinks.upsert_latest(spark, tagged, table_path + "/_landings", ["symbol", "trade_date"], ["fetched_at"], "trade_date")
-    good = merged.filter(F.col("reason").isNull()).select(*BAR_COLUMNS, "fetched_at")
+    landings = table_path + "/_landings"
+    merged = sinks.upsert_latest(spark, tagged, landings, ["symbol", "trade_date"], ["fetched_at"], "trade_date")
+    touched = tagged.select("trade_date").distinct()
+    good_all = merged.filter(F.col("reason").isNull()).select(*BAR_COLUMNS, "fetched_at")
     bad = merged.filter(F.col("reason").isNotNull())
-    sinks.write_table(good, table_path + "/bars", ["trade_date"])
+    emptied = touched.join(good_all.select("trade_date").distinct(), "trade_date", "left_anti")
+    if emptied.isEmpty():
+        sinks.write_table(good_all.join(touched, "trade_date", "left_semi"), table_path + "/bars", ["trade_date"])
+    else:
+        sinks.write_table(good_all, table_path + "/bars", ["trade_date"], static=True)
     sinks.write_table(bad, quarantine_path)
     return spark.read.parquet(table_path + "/bars").select(*BAR_COLUMNS)
 

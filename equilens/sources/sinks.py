@@ -30,10 +30,14 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite", static: bool = False) -> None:
+    """Write a Parquet table.  Partitioned overwrites replace only the
+    partitions present in ``df`` unless ``static`` asks for the whole table."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+        if static:
+            writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path)
 
 

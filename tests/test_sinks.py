@@ -112,3 +112,28 @@ def test_feedback_append_once(spark, data_dir):
 def test_news_dedup(spark, data_dir):
     df = sentiment.prepare_news(spark, data_dir)
     assert df.count() == df.select("article_id", "symbol").distinct().count()
+
+
+def test_later_landing_replaces_the_bar(spark):
+    from equilens.sources.bars import upsert_daily_bars
+
+    schema = "symbol string, ts timestamp, open double, high double, low double, close double, volume long, fetched_at timestamp"
+    day1, day2 = dt.datetime(2023, 3, 1, 5, 0), dt.datetime(2023, 3, 2, 5, 0)
+    first = spark.createDataFrame(
+        [("AAA", day1, 10.0, 11.0, 9.0, 10.5, 100, dt.datetime(2023, 3, 1, 22, 0)),
+         ("AAA", day2, 10.5, 12.0, 10.0, 11.5, 200, dt.datetime(2023, 3, 2, 22, 0))],
+        schema,
+    )
+    out = scratch_path(spark, "upsert")
+    upsert_daily_bars(spark, first, out, out + "/quarantine")
+    # a revised landing of day 2 and a bad landing of day 1, both later
+    later = spark.createDataFrame(
+        [("AAA", day2, 10.5, 12.5, 10.0, 12.0, 250, dt.datetime(2023, 3, 5, 22, 0)),
+         ("AAA", day1, 10.0, 9.0, 11.0, 10.5, 100, dt.datetime(2023, 3, 5, 22, 0))],
+        schema,
+    )
+    table = {r["trade_date"]: r for r in upsert_daily_bars(spark, later, out, out + "/quarantine").collect()}
+    assert table[dt.date(2023, 3, 2)]["close"] == 12.0 and table[dt.date(2023, 3, 2)]["volume"] == 250
+    assert dt.date(2023, 3, 1) not in table  # its newest landing is invalid (high below low)
+    again = {r["trade_date"]: r["close"] for r in upsert_daily_bars(spark, later, out, out + "/quarantine").collect()}
+    assert again == {dt.date(2023, 3, 2): 12.0}
