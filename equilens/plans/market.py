@@ -43,7 +43,7 @@ def ingest_trade_ticks(spark: SparkSession, root: str, out_dir: str | None = Non
     clean = feeds.ingest_trade_ticks(raw)
     if out_dir:
         sinks.write_table(feeds.quarantined_ticks(raw), out_dir + "/quarantine")
-        sinks.write_table(clean.withColumn("trade_date", F.to_date(F.from_utc_timestamp("ts", NY_TZ))), out_dir + "/ticks", ["trade_date"])
+        sinks.write_table(clean.withColumn("trade_date", F.to_date(F.from_utc_timestamp("ts", NY_TZ))), out_dir + "/ticks", ["trade_date"], static=True)
         return spark.read.parquet(out_dir + "/ticks").drop("trade_date")
     return clean
 

@@ -37,7 +37,7 @@ def validate_orders(spark: SparkSession, root: str, out_dir: str | None = None)
     with ``out_dir`` accepted and rejected orders are written apart."""
     checked = folds.validate_orders(orders(spark, root), read_table(spark, root, "accounts"))
     if out_dir:
-        sinks.write_table(checked, out_dir, ["accepted"])
+        sinks.write_table(checked, out_dir, ["accepted"], static=True)
         return spark.read.parquet(out_dir).select(*[f.name for f in folds.VALIDATION_SCHEMA.fields])
     return checked
 

@@ -148,9 +148,15 @@ def signal_board(
     ``as_of`` so a rerun for the same day replaces that day only."""
     board = board_rows(spark, root, as_of, min_confidence, side)
     if out_dir:
-        stamped = board.withColumn("as_of", as_date(as_of))
+        stamped = board.withColumn("as_of", as_date(as_of)).checkpoint()
+        if stamped.isEmpty():
+            # A day without calls still replaces that day's earlier board: one
+            # marker row with no symbol, which readers drop.
+            stamped = spark.createDataFrame([], board.schema).unionByName(
+                spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in board.schema.fields])
+            ).withColumn("as_of", as_date(as_of))
         sinks.write_table(stamped, out_dir, ["as_of"])
-        return spark.read.parquet(out_dir).filter(F.col("as_of") == as_date(as_of)).drop("as_of")
+        return spark.read.parquet(out_dir).filter((F.col("as_of") == as_date(as_of)) & F.col("symbol").isNotNull()).drop("as_of")
     return board
 
 

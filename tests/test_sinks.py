@@ -61,6 +61,9 @@ def test_board_rerun_replaces_its_day(spark, data_dir):
     signals.signal_board(spark, data_dir, as_of=dt.date(2023, 6, 30), min_confidence=0.0, out_dir=out)
     assert a == b and spark.read.parquet(out).filter(F.col("as_of") == dt.date(2023, 12, 29)).count() == a
     assert spark.read.parquet(out).select("as_of").distinct().count() == 2
+    # a rerun that makes no calls replaces the day's board with an empty one
+    assert signals.signal_board(spark, data_dir, min_confidence=2.0, out_dir=out).count() == 0
+    assert signals.signal_board(spark, data_dir, as_of=dt.date(2023, 6, 30), min_confidence=0.0, out_dir=out).count() > 0
 
 
 def test_backtest_tables_by_run(spark, data_dir):
