@@ -42,11 +42,13 @@ def pooled(spark: SparkSession, root: str) -> DataFrame:
 
 def ml_features(spark: SparkSession, root: str, drop_empty: bool = True) -> DataFrame:
     """The full engineered feature table per bar, forward filled; feature
-    columns with no value anywhere are dropped (one aggregate of per-column
-    counts decides, only those counts reach the driver)."""
+    columns with no value anywhere are dropped.  The table is checkpointed
+    once, then one aggregate of per-column counts decides (only those counts
+    reach the driver)."""
     df = fe.ml_features(bars(spark, root))
     if not drop_empty:
         return df
+    df = df.checkpoint()
     feats = [c for c in df.columns if c.startswith("f_")]
     counts = df.agg(*[F.count(c).alias(c) for c in feats]).first()
     return df.drop(*[c for c in feats if counts[c] == 0])
