@@ -101,3 +101,10 @@ def test_position_values_match_sql_given_holdings(spark, data_dir, duck):
     want = duck.sql(pp.POSITION_VALUES_FROM_HOLDINGS_SQL).df()
     got = pp.position_values(spark, data_dir).toPandas()
     assert_same(got, want[list(got.columns)], ["portfolio_id", "symbol"])
+
+
+def test_monthly_resample_matches_sql(spark, data_dir, duck):
+    got = mp.resample_bars(spark, data_dir, unit="month").toPandas()
+    sql = mp.RESAMPLE_BARS_SQL.replace("'week' AS unit", "'month' AS unit").replace("date_trunc('week'", "date_trunc('month'")
+    want = duck.sql(sql).df()
+    assert_same(got, want[list(got.columns)], ["symbol", "period_start"])
