@@ -140,3 +140,17 @@ def test_later_landing_replaces_the_bar(spark):
     assert dt.date(2023, 3, 1) not in table  # its newest landing is invalid (high below low)
     again = {r["trade_date"]: r["close"] for r in upsert_daily_bars(spark, later, out, out + "/quarantine").collect()}
     assert again == {dt.date(2023, 3, 2): 12.0}
+
+
+def test_backtest_rerun_without_trades_replaces_the_run(spark, data_dir):
+    out = scratch_path(spark, "bt-rerun")
+    assert backtest.backtest_trades(spark, data_dir, out_dir=out).count() > 0
+    # made-up flat prices for one symbol: no indicator ever crosses, so no trades
+    flat = scratch_path(spark, "flat-tables")
+    days = [dt.datetime(2023, 1, 2, 5, 0) + dt.timedelta(days=i) for i in range(120)]
+    rows = [("FLATX", d, 10.0, 10.0, 10.0, 10.0, 1000, d + dt.timedelta(hours=18)) for d in days]
+    spark.createDataFrame(
+        rows, "symbol string, ts timestamp, open double, high double, low double, close double, volume long, fetched_at timestamp"
+    ).write.parquet(flat + "/daily_bars.parquet")
+    assert backtest.backtest_trades(spark, flat, out_dir=out).count() == 0
+    assert spark.read.parquet(out + "/trades").filter(F.col("strategy").isNotNull()).count() == 0
