@@ -53,20 +53,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (local runs and tests), a fresh folder is made
-    and registered so that ``checkpoint()`` and the jobs' own outputs work.
+    A session on one machine (local runs and tests) that names none gets a
+    fresh folder, registered so that ``checkpoint()`` and the jobs' own outputs
+    work.  On a cluster the executors could not see such a folder, so there the
+    setting is required.
     """
     sc = spark.sparkContext
+    local = sc.master.split("[")[0] == "local"
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not local:
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="equilens-ckpt-"))
     current = sc.getCheckpointDir()
-    if current:
-        return current.removeprefix("file:")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="equilens-ckpt-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().removeprefix("file:")
+    return current.removeprefix("file:") if local else current
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
