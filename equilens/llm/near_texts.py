@@ -7,9 +7,8 @@ by length and position, then by how their n-grams spread over hash bins (what is
 left outside the prefixes cannot agree better than the bins do), and at last
 exactly, once per pair.
 
-A large group of near copies would make all pairs of itself.  Therefore texts
-are first compared only with their neighbours in each n-gram's list.  What that
-links is one component already, and the second pass leaves out pairs within a
+A large group of near copies would make all pairs of itself.  Therefore texts are
+first compared with a few of them in each n-gram's list.  What that links is one component already, and the second pass leaves out pairs within a
 component.  No link between components is lost.
 
 Edge cases: texts shorter than an n-gram are one n-gram; null and empty texts
@@ -40,6 +39,8 @@ CHUNK = 2_000_000
 CELLS = 1 << 22
 CELL_SLICES = 64
 BINS = 128
+# Sets of each list that all others are compared with in the first pass.
+CENTRES = 4
 # Bits of the filter that says which sets a comparison needs.
 FILTER_BITS = 1 << 26
 POSTING = "key long, id long, size int, place int"
@@ -166,11 +167,11 @@ def _possible(size_a: np.ndarray, place_a: np.ndarray, size_b: np.ndarray, place
     return np.minimum(size_a - place_a, size_b - place_b) >= shared
 
 
-def _candidates(postings: DataFrame, neighbours: bool) -> DataFrame:
+def _candidates(postings: DataFrame, centres: bool) -> DataFrame:
     """Pairs of sets that meet in a list and pass the length and position filters.
 
-    ``postings`` holds POSTING and ``component``.  With ``neighbours``, a set is
-    compared with the next one by size and with the list's first one only.
+    ``postings`` holds POSTING and ``component``.  With ``centres``, each set is
+    compared with a few sets of the list only.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,16 +197,15 @@ def _candidates(postings: DataFrame, neighbours: bool) -> DataFrame:
             end = np.repeat([*starts[1:], len(key)], np.diff([*starts, len(key)]))
             at = np.arange(len(key))
             step, found_a, found_b, held = 1, [], [], 0
-            if neighbours:
-                ways = [(at[1:] - 1, at[1:], start[1:] < at[1:]), (start, at, start < at)]
-            else:
-                ways = None
             while True:
-                if ways is not None:
-                    if not ways:
+                if centres:
+                    if step > CENTRES:
                         break
-                    i, j, ok = ways.pop()
-                    i, j = i[ok], j[ok]
+                    # Smallest by a hash of the set id: mostly the same one in all lists of a group of copies.
+                    least = np.lexsort((mix(owner.view(np.uint64) + np.uint64(step)), start))[starts]
+                    centre = np.repeat(least, np.diff([*starts, len(key)]))
+                    i, j = np.minimum(at, centre), np.maximum(at, centre)
+                    step += 1
                 else:
                     # Lists ascend by size: once a partner is too long, so are all later ones.
                     at = at[(at + step < end[at])]
@@ -293,7 +293,7 @@ def _verify(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             chosen = np.flatnonzero(ok)
             yield pa.RecordBatch.from_arrays([pa.array(ids[chosen]), pa.array([found[i].tobytes() for i in chosen], pa.binary())], names=["id", "grams"])
 
-    sets = stored(docs.select("text").mapInArrow(collect_sets, "id long, grams binary").dropDuplicates(["id"]), "text-sets")
+    sets = docs.select("text").mapInArrow(collect_sets, "id long, grams binary").dropDuplicates(["id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -317,10 +317,10 @@ def link_texts(docs: DataFrame) -> DataFrame:
     profiles, levels = text_profiles(docs)
     postings = _prefixes(docs, levels)
     alone = postings.withColumn("component", F.col("id"))
-    links = _verify(docs, _bins_allow(_candidates(alone, neighbours=True), profiles))
+    links = _verify(docs, _bins_allow(_candidates(alone, centres=True), profiles))
     found = connected_components(links)
     placed = postings.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = _verify(docs, _bins_allow(_candidates(placed, neighbours=False), profiles))
+    more = _verify(docs, _bins_allow(_candidates(placed, centres=False), profiles))
     roots = connected_components(links.union(more))
     texts = profiles.select("doc_id", "id", F.col("size").cast("long").alias("n_shingles"))
     rooted = texts.filter("n_shingles > 0").join(roots, F.col("id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("root"))
