@@ -39,8 +39,8 @@ CHUNK = 2_000_000
 CELLS = 1 << 22
 CELL_SLICES = 64
 BINS = 128
-# Sets of each list that all others are compared with in the first pass.
-CENTRES = 4
+# In the first passes, the sets of a list are only compared with these (numbered) centres of it.
+CENTRES = (range(1, 5), range(5, 21))
 # Bits of the filter that says which sets a comparison needs.
 FILTER_BITS = 1 << 26
 POSTING = "key long, id long, size int, place int"
@@ -167,7 +167,7 @@ def _possible(size_a: np.ndarray, place_a: np.ndarray, size_b: np.ndarray, place
     return np.minimum(size_a - place_a, size_b - place_b) >= shared
 
 
-def _candidates(postings: DataFrame, centres: bool) -> DataFrame:
+def _candidates(postings: DataFrame, centres: range | None) -> DataFrame:
     """Pairs of sets that meet in a list and pass the length and position filters.
 
     ``postings`` holds POSTING and ``component``.  With ``centres``, each set is
@@ -199,10 +199,10 @@ def _candidates(postings: DataFrame, centres: bool) -> DataFrame:
             step, found_a, found_b, held = 1, [], [], 0
             while True:
                 if centres:
-                    if step > CENTRES:
+                    if step > len(centres):
                         break
                     # Smallest by a hash of the set id: mostly the same one in all lists of a group of copies.
-                    least = np.lexsort((mix(owner.view(np.uint64) + np.uint64(step)), start))[starts]
+                    least = np.lexsort((mix(owner.view(np.uint64) + np.uint64(centres[step - 1])), start))[starts]
                     centre = np.repeat(least, np.diff([*starts, len(key)]))
                     i, j = np.minimum(at, centre), np.maximum(at, centre)
                     step += 1
@@ -316,12 +316,14 @@ def link_texts(docs: DataFrame) -> DataFrame:
     """
     profiles, levels = text_profiles(docs)
     postings = _prefixes(docs, levels)
-    alone = postings.withColumn("component", F.col("id"))
-    links = _verify(docs, _bins_allow(_candidates(alone, centres=True), profiles))
-    found = connected_components(links)
-    placed = postings.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = _verify(docs, _bins_allow(_candidates(placed, centres=False), profiles))
-    roots = connected_components(links.union(more))
+    links, roots = None, None
+    for centres in (*CENTRES, None):
+        placed = postings.withColumn("component", F.col("id"))
+        if roots is not None:
+            placed = postings.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        more = _verify(docs, _bins_allow(_candidates(placed, centres), profiles))
+        links = more if links is None else links.union(more)
+        roots = connected_components(links)
     texts = profiles.select("doc_id", "id", F.col("size").cast("long").alias("n_shingles"))
     rooted = texts.filter("n_shingles > 0").join(roots, F.col("id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("root"))
     first = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
