@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Words remembered by one Python worker before it starts afresh (about 150 MB).
-WORDS_KEPT = 1 << 20
+# Words remembered by one Python worker before it starts afresh (about 80 MB).
+WORDS_KEPT = 1 << 19
 
 
 def read_tokenizer(path: str) -> str:
@@ -107,7 +107,7 @@ def encoder(definition: str) -> WordEncoder:
     return kept.encoder
 
 
-def slices(batch: pa.RecordBatch, column: str, chars: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, chars: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``chars`` bytes of text (one row at least)."""
     import pyarrow.compute as pc
 

@@ -8,8 +8,9 @@ left outside the prefixes cannot agree better than the bins do), and at last
 exactly, once per pair.
 
 A large group of near copies would make all pairs of itself.  Therefore texts are
-first compared with a few of them in each n-gram's list.  What that links is one component already, and the second pass leaves out pairs within a
-component.  No link between components is lost.
+first compared with a few others in each n-gram's list only.  What that links is
+one component already, and the last pass, over all pairs, leaves out those within
+a component.  No link between components is lost.
 
 Edge cases: texts shorter than an n-gram are one n-gram; null and empty texts
 have no n-grams and no links; repeated rows are copies of each other; an empty
