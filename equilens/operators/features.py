@@ -103,7 +103,7 @@ def ml_features(bars: DataFrame) -> DataFrame:
         cols[f"f_momentum_{n}"] = safe_div(c("close"), F.lag("close", n).over(w)) - 1
     prev_v = F.lag("volume").over(w)
     cols["f_volume_change"] = safe_div(c("volume") - prev_v, prev_v)
-    cols["f_obv_change"] = safe_div(c("obv") - F.lag("obv").over(w), F.abs(F.lag("obv").over(w)))
+    cols["f_obv_change"] = safe_div(c("obv") - F.lag("obv").over(w), F.lag("obv").over(w))
     cols["f_volume_ratio"] = c("volume_ratio")
     cols["f_price_volume"] = c("close") * c("volume")
     cols["f_rsi"] = c("rsi14")
@@ -111,8 +111,9 @@ def ml_features(bars: DataFrame) -> DataFrame:
     cols["f_rsi_sma_10"] = full_mean("rsi14", w, 10)
     cols["f_rsi_oversold"] = (c("rsi14") < 30).cast("int")
     cols["f_rsi_overbought"] = (c("rsi14") > 70).cast("int")
-    cols["f_support_dist"] = safe_div(c("close") - F.min("low").over(trailing(w, 20)), c("close"))
-    cols["f_resistance_dist"] = safe_div(F.max("high").over(trailing(w, 20)) - c("close"), c("close"))
+    full = F.count("close").over(trailing(w, 20)) == 20
+    cols["f_support"] = F.when(full, F.min("low").over(trailing(w, 20)))
+    cols["f_resistance"] = F.when(full, F.max("high").over(trailing(w, 20)))
     for lag in (1, 2, 3, 5):
         cols[f"f_close_lag_{lag}"] = F.lag("close", lag).over(w)
         cols[f"f_volume_lag_{lag}"] = F.lag("volume", lag).over(w).cast("double")
@@ -126,6 +127,8 @@ def ml_features(bars: DataFrame) -> DataFrame:
             **{f"f_close_sma_{n}": safe_div(c("close"), c(f"f_sma_{n}")) for n in (5, 10, 20, 50)},
             **{f"f_volatility_ratio_{n}": safe_div(c(f"f_volatility_{n}"), full_mean(f"f_volatility_{n}", w, 50)) for n in (5, 10, 20)},
             **{f"f_roc_{n}": c(f"f_momentum_{n}") for n in (5, 10, 15, 20)},
+            "f_support_dist": safe_div(c("close") - c("f_support"), c("close")),
+            "f_resistance_dist": safe_div(c("f_resistance") - c("close"), c("close")),
             "f_trend_20": F.when(c("close") > c("sma20"), 1).otherwise(-1),
             "f_trend_50": F.when(c("close") > c("sma50"), 1).otherwise(-1),
         }
@@ -136,8 +139,8 @@ def ml_features(bars: DataFrame) -> DataFrame:
         {
             **{f"f_ema_adj_{n}": c(f"ema_adj_{n}") for n in (5, 10, 20, 50)},
             "f_macd_gap": c("macd") - c("macd_signal"),
-            "f_macd_gap_change": (c("macd") - c("macd_signal")) - (c("macd_prev") - c("macd_signal_prev")),
-            "f_macd_cross_up": ((c("macd") > c("macd_signal")) & (c("macd_prev") <= c("macd_signal_prev"))).cast("int"),
+            "f_macd_change": c("macd") - c("macd_prev"),
+            "f_macd_cross_up": ((c("macd") > 0) & (c("macd_prev") <= 0)).cast("int"),
             "f_rsi_x_macd": c("rsi14") * c("macd"),
         }
     )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equilens.functions.columns import annualised_pct, ny_date, running, safe_div, series_window, trailing
-from equilens.functions.plan_checks import broadcast_if_small
 from equilens.operators.indicators import with_returns
 
 BENCHMARKS = "benchmarks"
@@ -151,7 +150,7 @@ def sector_day_returns(bars: DataFrame, listings: DataFrame, as_of=None, months:
         & (F.col("trade_date") >= F.add_months(F.col("as_of"), -months))
         & F.col("ret").isNotNull()
     )
-    dim = broadcast_if_small(listings.filter(F.col("sector") != BENCHMARKS).select("symbol", "sector"))
+    dim = listings.filter(F.col("sector") != BENCHMARKS).select("symbol", "sector")
     return df.join(dim, "symbol").groupBy("sector", "trade_date").agg(F.avg("ret").alias("r"))
 
 
@@ -171,6 +170,10 @@ def sector_correlations(bars: DataFrame, listings: DataFrame, as_of=None, months
         F.var_pop("rb").alias("_vb"),
         F.corr("ra", "rb").alias("_r"),
     )
+    names = sd.select("sector").distinct()
+    both = names.withColumnRenamed("sector", "sector_a").join(names.withColumnRenamed("sector", "sector_b"), F.col("sector_a") < F.col("sector_b"))
+    # Sectors without a shared date are a pair too.
+    stats = both.join(stats, ["sector_a", "sector_b"], "left").withColumn("days", F.coalesce("days", F.lit(0)))
     good = (F.col("days") >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0)
     one_way = stats.select("sector_a", "sector_b", F.when(good, F.col("_r")).alias("correlation"), "days")
     other_way = one_way.select(

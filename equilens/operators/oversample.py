@@ -39,7 +39,7 @@ def class_index(rows: DataFrame, label: str, order: list[str], buckets: int = 64
     return b.join(F.broadcast(offsets), [label, "_b"]).withColumn("_idx", F.col("_off") + F.col("_local")).drop("_b", "_local", "_off")
 
 
-def nearest_neighbours(seeds: DataFrame, pool: DataFrame, label: str, k: int = 5, radius: float = 0.5, max_rounds: int = 12) -> DataFrame:
+def nearest_neighbours(seeds: DataFrame, pool: DataFrame, label: str, k: int = 5, radius: float = 0.5) -> DataFrame:
     """Exact k nearest same-class neighbours of each seed.
 
     ``seeds`` and ``pool`` carry ``_id``, ``label`` and ``_f`` (array of
@@ -56,7 +56,7 @@ def nearest_neighbours(seeds: DataFrame, pool: DataFrame, label: str, k: int = 5
     class_sizes = pool.groupBy(label).agg(F.count(F.lit(1)).alias("_cn"))
     remaining = remaining.join(F.broadcast(class_sizes.filter(F.col("_cn") > 1)), label, "left_semi")
     r = radius
-    for _ in range(max_rounds):
+    while True:
         offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=dims)]
         cell_pool = pool.select(label, F.col("_id").alias("_nid"), F.col("_f").alias("_nf"), F.array(*axes(r)).alias("_cell"))
         around = remaining.select(

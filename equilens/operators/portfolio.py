@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilens.functions.columns import TRADING_DAYS, annualised_pct, running, safe_div, series_window, trailing, trimmed_upper
-from equilens.functions.plan_checks import broadcast_if_small
 from equilens.operators.market import with_as_of
 
 
@@ -72,7 +71,7 @@ def portfolio_summary(accounts: DataFrame, positions: DataFrame) -> DataFrame:
 def allocation(accounts: DataFrame, positions: DataFrame, listings: DataFrame) -> DataFrame:
     cash = accounts.select("portfolio_id", F.lit("Cash").alias("name"), F.coalesce("cash", F.lit(0.0)).alias("value"))
     by_symbol = positions.select("portfolio_id", F.col("symbol").alias("name"), "value").unionByName(cash)
-    dim = broadcast_if_small(listings.select("symbol", "sector"))
+    dim = listings.select("symbol", "sector")
     by_sector = (
         positions.join(dim, "symbol", "left")
         .groupBy("portfolio_id", F.coalesce("sector", F.lit("Other")).alias("name"))
@@ -181,20 +180,32 @@ def risk_limit_breaches(current: DataFrame, positions: DataFrame, summary: DataF
     return too_many.unionByName(too_big)
 
 
-def holdings_history(holdings: DataFrame, bars: DataFrame, as_of, sessions: int = TRADING_DAYS) -> DataFrame:
-    """Daily value of each portfolio's current positions over the last ``sessions``
-    bars of each symbol up to ``as_of`` (quantities held constant)."""
-    w = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
-    recent = with_as_of(bars, as_of).withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= sessions)
-    joined = holdings.select("portfolio_id", "symbol", "quantity").join(recent.select("symbol", "trade_date", "close"), "symbol")
-    return joined.groupBy("portfolio_id", "trade_date").agg(F.sum(F.col("quantity") * F.col("close")).alias("value"))
+def holdings_history(holdings: DataFrame, bars: DataFrame, as_of, since=None) -> DataFrame:
+    """Value of each portfolio's current positions on every session up to ``as_of``
+    (from ``since`` on, when given), quantities held constant.
 
-
-def benchmark_comparison(holdings: DataFrame, bars: DataFrame, as_of, benchmark: str = "BMXA", sessions: int = TRADING_DAYS) -> DataFrame:
+    A position is valued at its last close on or before the session.  The series
+    of a portfolio starts when all its positions have one.
+    """
+    bars = with_as_of(bars, as_of).filter(F.col("close").isNotNull()).select("symbol", "trade_date", "close")
+    # One row per session, so the unpartitioned window stays small.
+    sessions = bars.select("trade_date").distinct().withColumn("_n", F.row_number().over(Window.orderBy("trade_date")))
+    last = F.lead("_n").over(Window.partitionBy("symbol").orderBy("_n"))
+    dated = bars.join(sessions, "trade_date").withColumn("_to", F.coalesce(last, sessions.select(F.max("_n")).scalar() + 1) - 1)
+    closes = dated.select("symbol", "close", F.explode(F.sequence("_n", "_to")).alias("_n")).join(sessions, "_n")
+    if since is not None:
+        closes = closes.filter(F.col("trade_date") >= F.lit(since).cast("date"))
+    held = holdings.select("portfolio_id", "symbol", "quantity").withColumn("_held", F.count("*").over(Window.partitionBy("portfolio_id")))
+    daily = held.join(closes, "symbol").groupBy("portfolio_id", "trade_date")
+    value = daily.agg(F.sum(F.col("quantity") * F.col("close")).alias("value"), F.count("*").alias("_priced"), F.first("_held").alias("_held"))
+    return value.filter("_priced = _held").select("portfolio_id", "trade_date", "value")
+
+
+def benchmark_comparison(holdings: DataFrame, bars: DataFrame, as_of, benchmark: str = "BMXA", since=None) -> DataFrame:
     """Compounded portfolio and benchmark returns on shared dates, first date 0, and alpha."""
-    hist = holdings_history(holdings, bars, as_of, sessions)
+    hist = holdings_history(holdings, bars, as_of, since)
     bench = with_as_of(bars, as_of).filter(F.col("symbol") == benchmark).select("trade_date", F.col("close").alias("_b"))
-    df = hist.join(broadcast_if_small(bench), "trade_date")
+    df = hist.join(bench, "trade_date")
     w = Window.partitionBy("portfolio_id").orderBy("trade_date")
     first = running(w)
     df = df.withColumns(
@@ -209,16 +220,16 @@ def benchmark_comparison(holdings: DataFrame, bars: DataFrame, as_of, benchmark:
     )
 
 
-def portfolio_risk(holdings: DataFrame, bars: DataFrame, as_of, benchmark: str = "BMXA", sessions: int = TRADING_DAYS) -> DataFrame:
+def portfolio_risk(holdings: DataFrame, bars: DataFrame, as_of, benchmark: str = "BMXA", since=None) -> DataFrame:
     """Sharpe, annual volatility, maximum drawdown and beta of each portfolio's
     current book against a benchmark fund, over its daily value series."""
-    hist = holdings_history(holdings, bars, as_of, sessions)
+    hist = holdings_history(holdings, bars, as_of, since)
     bench = with_as_of(bars, as_of).filter(F.col("symbol") == benchmark).select("symbol", "trade_date", F.col("close").alias("_b"))
     bench = bench.withColumn("_br", F.col("_b") / F.lag("_b").over(series_window()) - 1)
     w = Window.partitionBy("portfolio_id").orderBy("trade_date")
     df = hist.withColumns(
         {"_r": F.col("value") / F.lag("value").over(w) - 1, "_peak": F.max("value").over(running(w))}
-    ).join(broadcast_if_small(bench.select("trade_date", "_br")), "trade_date", "left")
+    ).join(bench.select("trade_date", "_br"), "trade_date", "left")
     root = TRADING_DAYS ** 0.5
     agg = df.groupBy("portfolio_id").agg(
         F.avg("_r").alias("_m"),

@@ -40,11 +40,11 @@ def pooled(spark: SparkSession, root: str) -> DataFrame:
     return fe.pooled_rows(labelled_compact(spark, root))
 
 
-def ml_features(spark: SparkSession, root: str, drop_empty: bool = True) -> DataFrame:
-    """The full engineered feature table per bar, forward filled; feature
-    columns with no value anywhere are dropped.  The table is checkpointed
-    once, then one aggregate of per-column counts decides (only those counts
-    reach the driver)."""
+def ml_features(spark: SparkSession, root: str, drop_empty: bool = False) -> DataFrame:
+    """The full engineered feature table per bar, forward filled.
+
+    With ``drop_empty``, feature columns without any value are left out; the
+    table is then checkpointed once to count the values."""
     df = fe.ml_features(bars(spark, root))
     if not drop_empty:
         return df

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilens.functions.columns import NY_TZ
-from equilens.functions.plan_checks import broadcast_if_small
 from equilens.operators import market as mkt
 from equilens.plans.common import DEFAULT_AS_OF, STRIP_SQL, VALID_BARS_SQL, bars
 from equilens.session import read_table, scratch_path
@@ -177,7 +176,7 @@ def sector_summary(spark: SparkSession, root: str) -> DataFrame:
 def enrich_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bars with sector ('unknown' when unlisted) and sector-specific fundamentals."""
     dim = fund.sector_fundamentals(read_table(spark, root, "listings"), read_table(spark, root, "company_facts"))
-    joined = bars(spark, root).join(broadcast_if_small(dim), "symbol", "left")
+    joined = bars(spark, root).join(dim, "symbol", "left")
     return joined.select(
         "symbol", "trade_date", "close", F.coalesce("sector", F.lit("unknown")).alias("sector"),
         "trailing_yield_pct", "price_to_book",

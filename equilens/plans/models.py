@@ -4,10 +4,9 @@ walk-forward forest search and minority oversampling."""
 
 from __future__ import annotations
 
-import itertools
 import math
-from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,13 +16,13 @@ from equilens.functions.columns import series_window
 from equilens.functions.json_columns import indicators_to_json
 from equilens.operators import features as fe
 from equilens.operators import models as mdl
+from equilens.operators.forest_grid import grid_hits, node_arrays
 from equilens.operators.oversample import oversample as smote
 from equilens.plans import features as feature_plans
 from equilens.session import scratch_path
 from equilens.sources import sinks
 
 KEY = ["symbol", "trade_date"]
-_FITTED: dict[tuple, tuple] = {}
 
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -45,17 +44,16 @@ def selected_features(train: DataFrame, cols=fe.COMPACT_FEATURES) -> list[str]:
     var = {r["feature"]: r["kept"] for r in fe.variance_filter(train, cols).collect()}
     cor = {r["feature"]: r["kept"] for r in fe.correlation_filter(train, cols).collect()}
     kept = [c for c in cols if var.get(c) and cor.get(c)]
-    return kept or list(cols)
+    if not kept:
+        raise ValueError("no feature passes the variance and correlation rules")
+    return kept
 
 
 def fit(spark: SparkSession, root: str, settings: mdl.EnsembleSettings = mdl.COMPACT, path: str | None = None):
-    """Fit (once per session, tables and settings) and save the signal model.
+    """Fit and save the signal model on the tables as they are now.
 
     Returns (model, saved path, split-tagged rows).
     """
-    key = (spark.sparkContext.applicationId, root, settings, path)
-    if key in _FITTED:
-        return _FITTED[key]
     rows = model_rows(spark, root).checkpoint()
     train = validation_split(rows.filter(F.col("split") == "train"), settings.validation_share)
     features = selected_features(train.filter(F.col("part") == "fit"))
@@ -64,8 +62,7 @@ def fit(spark: SparkSession, root: str, settings: mdl.EnsembleSettings = mdl.COM
     )
     path = path or scratch_path(spark, "signal-model")
     model.save(spark, path)
-    _FITTED[key] = (model, path, rows)
-    return _FITTED[key]
+    return model, path, rows
 
 
 def train_signal_model(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -262,39 +259,30 @@ def time_folds(rows: DataFrame, folds: int = 3) -> DataFrame:
     return rows.join(F.broadcast(ranked.select("trade_date", block.alias("block"))), "trade_date")
 
 
-def walk_forward_search(spark: SparkSession, root: str, parallelism: int = 8, folds: int = 3) -> DataFrame:
+def walk_forward_search(spark: SparkSession, root: str, folds: int = 3) -> DataFrame:
     """Mean accuracy of each forest setting over expanding time folds.
 
-    MLlib bounds leaves, not splits: a node splits only if both children keep
-    at least ``ceil(min_split / 2)`` rows, the nearest equivalent of a minimum
-    split size.  Fits run as concurrent Spark jobs; node ids are cached on
-    the executors, which keeps deep trees from re-walking every tree per level.
+    Each fold fits the largest forest of the grid once; the other settings are
+    that forest with fewer trees or with nodes that stop earlier.
     """
-    from pyspark.ml.classification import RandomForestClassifier
-
     rows = model_rows(spark, root).filter(F.col("split") == "train")
     assembler = VectorAssembler(inputCols=fe.COMPACT_FEATURES, outputCol="features")
     tagged = assembler.transform(time_folds(rows, folds)).select("features", "label", "block").checkpoint()
-    settings = list(itertools.product(FOREST_GRID["trees"], FOREST_GRID["depth"], FOREST_GRID["min_split"]))
-
-    def run(setting):
-        trees, depth, split = setting
-        accs = []
-        for i in range(folds):
-            train = tagged.filter(F.col("block") <= i)
-            test = tagged.filter(F.col("block") == i + 1)
-            m = RandomForestClassifier(
-                numTrees=trees, maxDepth=depth, minInstancesPerNode=max(1, math.ceil(split / 2)),
-                featureSubsetStrategy="sqrt", seed=42, cacheNodeIds=True, maxMemoryInMB=1024,
-            ).fit(train)
-            accs.append(m.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0)
-        return (trees, depth, split, sum(accs) / len(accs))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, settings))
-    df = spark.createDataFrame(results, "trees int, depth int, min_split int, mean_accuracy double")
+    counts, depths, splits = FOREST_GRID["trees"], FOREST_GRID["depth"], FOREST_GRID["min_split"]
+    forest = RandomForestClassifier(
+        numTrees=max(counts), maxDepth=max(depths), featureSubsetStrategy="sqrt", seed=42, cacheNodeIds=True, maxMemoryInMB=1024
+    )
+    found = None
+    for i in range(folds):
+        path = scratch_path(spark, "forest")
+        forest.fit(tagged.filter(F.col("block") <= i)).save(path)
+        trees = node_arrays(spark.read.parquet(f"{path}/data"))
+        hits = grid_hits(tagged.filter(F.col("block") == i + 1), trees, counts, depths, splits).checkpoint()
+        found = hits if found is None else found.union(hits)
+    accuracy = F.avg(F.coalesce(F.try_divide(F.col("hits").cast("double"), F.col("n")), F.lit(0.0)))
+    means = found.groupBy(*[F.col(c).cast("int").alias(c) for c in ("trees", "depth", "min_split")]).agg(accuracy.alias("mean_accuracy"))
     rank = F.row_number().over(Window.orderBy(F.col("mean_accuracy").desc(), "trees", "depth", "min_split")).cast("int")
-    return df.withColumn("rank", rank)
+    return means.withColumn("rank", rank)
 
 
 def oversample(spark: SparkSession, root: str) -> DataFrame:

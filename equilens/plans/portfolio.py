@@ -79,15 +79,15 @@ def risk_limit_breaches(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return pf.risk_limit_breaches(current_portfolios(spark, root), positions, summary)
 
 
-def benchmark_comparison(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, benchmark: str = "BMXA") -> DataFrame:
+def benchmark_comparison(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, benchmark: str = "BMXA", since=None) -> DataFrame:
     """Compounded return of each portfolio's current book and of a benchmark fund
-    over the last year of sessions, with alpha as their difference."""
-    return pf.benchmark_comparison(holdings_from_ledger(spark, root), bars(spark, root), as_of, benchmark)
+    since the first session, or ``since``, with alpha as their difference."""
+    return pf.benchmark_comparison(holdings_from_ledger(spark, root), bars(spark, root), as_of, benchmark, since)
 
 
-def portfolio_risk(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, benchmark: str = "BMXA") -> DataFrame:
+def portfolio_risk(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, benchmark: str = "BMXA", since=None) -> DataFrame:
     """Sharpe, volatility, maximum drawdown and beta of each portfolio's book."""
-    return pf.portfolio_risk(holdings_from_ledger(spark, root), bars(spark, root), as_of, benchmark)
+    return pf.portfolio_risk(holdings_from_ledger(spark, root), bars(spark, root), as_of, benchmark, since)
 
 
 def rebalance_suggestions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, targets: DataFrame | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilens.functions.columns import annualised_pct
-from equilens.functions.plan_checks import broadcast_if_small
 from equilens.operators import indicators as ind_ops
 from equilens.operators import signals as sig
 from equilens.plans.common import DEFAULT_AS_OF, INDICATORS_SQL, VALID_BARS_SQL, as_date, bars, indicators
@@ -114,7 +113,7 @@ def board_rows(
     elif side == "sell":
         board = board.filter(F.col("signal") == "SELL")
     listings = read_table(spark, root, "listings").select("symbol", "sector")
-    board = board.join(broadcast_if_small(listings), "symbol", "left")
+    board = board.join(listings, "symbol", "left")
     board = board.withColumns(
         {
             "tier": F.when(F.col("confidence") >= 0.85, "Strong").when(F.col("confidence") >= 0.75, "Moderate").otherwise("Weak"),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilens.functions.columns import ny_date
-from equilens.functions.plan_checks import broadcast_if_small
 from equilens.sources import sinks
 
 BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume"]
@@ -84,6 +83,10 @@ def upsert_daily_bars(spark: SparkSession, raw: DataFrame, table_path: str, quar
     return spark.read.parquet(table_path + "/bars").select(*BAR_COLUMNS)
 
 
+# A cast alone would also read "12d" or "12f" as numbers.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def parse_bar_files(lines: DataFrame) -> DataFrame:
     """Typed bars from uploaded ``<SYMBOL>_real.csv`` text lines.
 
@@ -100,7 +103,7 @@ def parse_bar_files(lines: DataFrame) -> DataFrame:
             "line_no",
             F.try_to_timestamp(F.trim(F.get(F.col("cell"), 0)), F.lit("yyyy-MM-dd")).alias("_d"),
             *[
-                F.trim(F.get(F.col("cell"), i)).try_cast("double").alias(name)
+                F.when(F.trim(F.get(F.col("cell"), i)).rlike(NUMBER), F.trim(F.get(F.col("cell"), i)).try_cast("double")).alias(name)
                 for i, name in enumerate(["open", "high", "low", "close", "_vol"], start=1)
             ],
         )
@@ -150,7 +153,7 @@ def resample_bars(bars: DataFrame, unit: str = "week") -> DataFrame:
 def sector_bars(bars: DataFrame, listings: DataFrame, sector: str) -> DataFrame:
     """Bars of one sector's members (semi join against a small dimension)."""
     members = listings.filter(F.col("sector") == sector).select("symbol")
-    return bars.join(broadcast_if_small(members), "symbol", "left_semi")
+    return bars.join(members, "symbol", "left_semi")
 
 
 def interval_bars(ticks: DataFrame, interval: str = "1 minute", max_delay_seconds: int | None = 600) -> DataFrame:

@@ -118,11 +118,13 @@ RATINGS = ["clarity", "trust", "learning", "actionable", "satisfaction"]
 def feedback_jsonl(lines: DataFrame, text_col: str = "raw") -> DataFrame:
     """Survey answers from JSON text lines; lines that are not one JSON object drop.
 
-    ``json_object_keys`` is NULL for anything but a valid object, which is
-    exactly the keep rule; fields are then read by path.
+    ``json_object_keys`` reads the first object of a line; as the only element of
+    a list, the line must hold nothing else, and strict parsing refuses single
+    quotes.
     """
     raw = F.col(text_col)
-    valid = F.json_object_keys(raw).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
+    valid = F.json_object_keys(raw).isNotNull() & F.coalesce(alone, F.lit(False)) & F.try_parse_json(raw).isNotNull()
 
     def field(name: str) -> F.Column:
         return F.get_json_object(raw, f"$.{name}")
