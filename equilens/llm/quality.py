@@ -13,6 +13,7 @@ share of good rows; repeated rows are scored each; an empty table gives no rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -31,11 +32,9 @@ TREES, DEPTH, PENALTY, ITERATIONS = 20, 3, 0.001, 40
 GOOD = 0.7
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text; shares are per character or per word."""
-    text = F.coalesce(text, F.lit(""))
+def text_statistics(text: Column, tokens: Column, lines: Column) -> dict[str, Column]:
+    """Statistics of a whole text that is given with its words and its lines."""
     chars = F.greatest(F.length(text), F.lit(1))
-    tokens, lines = F.split(text, SPACE), F.split(text, "\n")
 
     def share(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern)) / chars
@@ -53,6 +52,22 @@ def text_statistics(text: Column) -> dict[str, Column]:
     }
 
 
+def with_statistics(text: Column) -> Column:
+    """All statistics of a text, as the one element of an array.
+
+    Texts and statistics are bound to lambda variables: as plain columns, a
+    filter on a score would compute them again for each use.
+    """
+    text = F.coalesce(text, F.lit(""))
+    parts = F.struct(text.alias("text"), F.split(text, SPACE).alias("tokens"), F.split(text, "\n").alias("lines"))
+
+    def measure(p: Column) -> Column:
+        found = text_statistics(p.getField("text"), p.getField("tokens"), p.getField("lines"))
+        return F.struct(*[c.cast("double").alias(n) for n, c in found.items()])
+
+    return F.transform(F.array(parts), measure)
+
+
 @dataclass
 class Rule:
     """A conjunction of bounds on statistics: (name, above, value) each."""
@@ -60,10 +75,10 @@ class Rule:
     bounds: tuple[tuple[str, bool, float], ...]
     weight: float = 0.0
 
-    def column(self) -> Column:
+    def column(self, statistic: Callable[[str], Column] = F.col) -> Column:
         holds = F.lit(True)
         for name, above, value in self.bounds:
-            holds = holds & ((F.col(name) > value) if above else (F.col(name) <= value))
+            holds = holds & ((statistic(name) > value) if above else (statistic(name) <= value))
         return holds
 
 
@@ -72,12 +87,16 @@ class RuleEnsemble:
     intercept: float
     rules: list[Rule] = field(default_factory=list)
 
-    def score(self) -> Column:
-        """Probability of good quality, over the columns of ``text_statistics``."""
-        total = F.lit(self.intercept)
-        for rule in self.rules:
-            total = total + F.when(rule.column(), rule.weight).otherwise(0.0)
-        return 1 / (1 + F.exp(-total))
+    def score(self, text: Column) -> Column:
+        """Probability of good quality."""
+
+        def probability(found: Column) -> Column:
+            total = F.lit(self.intercept)
+            for rule in self.rules:
+                total = total + F.when(rule.column(found.getField), rule.weight).otherwise(0.0)
+            return 1 / (1 + F.exp(-total))
+
+        return F.get(F.transform(with_statistics(text), probability), 0)
 
 
 def tree_rules(forest, names: list[str]) -> list[Rule]:
@@ -117,11 +136,6 @@ def fit_rules(labelled: DataFrame, names: list[str], seed: int = 17) -> RuleEnse
     return RuleEnsemble(float(model.intercept), kept)
 
 
-def with_statistics(docs: DataFrame) -> tuple[DataFrame, list[str]]:
-    found = text_statistics(F.col("text"))
-    return docs.select("*", *[c.cast("double").alias(f"stat_{n}") for n, c in found.items()]), [f"stat_{n}" for n in found]
-
-
 def held_out(doc_id: Column) -> Column:
     """A fixed quarter of the documents, whose labels are never learned."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -131,14 +145,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -
     """Learn from labelled documents outside the held-out quarter."""
     known = labels.filter(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows, names = with_statistics(docs.select("doc_id", "text").join(chosen, "doc_id"))
-    return fit_rules(stored(rows.drop("text"), "quality-rows"), names)
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("quality", F.inline(with_statistics(F.col("text"))))
+    return fit_rules(stored(rows, "quality-rows"), rows.columns[1:])
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Add ``score`` and ``predicted`` to the columns of ``docs``."""
-    rows, names = with_statistics(docs.drop("score", "predicted"))
-    scored = rows.withColumn("score", model.score()).drop(*names)
+    scored = docs.withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
