@@ -8,8 +8,11 @@ encoding every text, and gives the same ids.
 
 from __future__ import annotations
 
+import os
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count, islice
 from types import ModuleType
 
 import numpy as np
@@ -34,18 +37,20 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[str, int] = {}
+        # Looking up a new word gives it the next number.
+        self.index: defaultdict[str, int] = defaultdict(count().__next__)
         self.length = np.zeros(1 << 16, np.int64)
         self.start = np.zeros(1 << 16, np.int64)
         self.pool = np.zeros(1 << 18, np.uint32)
         self.used = 0
 
-    def _learn(self, words: list[str]) -> None:
-        first = len(self.index)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _learn(self, first: int) -> None:
+        """Encode the words that were numbered from ``first`` on."""
+        words = list(islice(reversed(self.index), len(self.index) - first))[::-1]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
         # Spaces that touch other white space are cut differently in context:
         # length -1 marks such a word, and its text is then encoded as a whole.
-        plain = [len(w) > 1 and not w[-1].isspace() and not w[1].isspace() for w in words]
+        plain = [w != "" and not w[-1].isspace() and not w[0].isspace() for w in words]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         total = int(lengths.sum())
         while first + len(words) > len(self.length):
@@ -55,9 +60,8 @@ class WordEncoder:
         new = slice(first, first + len(words))
         self.start[new] = self.used + np.cumsum(lengths) - lengths
         self.length[new] = np.where(plain, lengths, -1)
-        self.pool[self.used : self.used + total] = np.fromiter((i for ids in found for i in ids), np.uint32, total)
+        self.pool[self.used : self.used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
         self.used += total
-        self.index.update(zip(words, range(first, first + len(words)), strict=True))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and how many each text has."""
@@ -72,10 +76,10 @@ class WordEncoder:
                 heads.append(i)
                 counts[i] = len(parts) - 1
                 words += parts[1:]
-        words = [" " + w for w in words]
-        if missing := list({w for w in words if w not in self.index}):
-            self._learn(missing)
+        known = len(self.index)
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        if len(self.index) > known:
+            self._learn(known)
         lengths = self.length[at]
         ends = np.cumsum(counts)
         odd = np.concatenate([[0], np.cumsum(lengths < 0)])
@@ -99,8 +103,10 @@ def encoder(definition: str) -> WordEncoder:
     """The worker process's encoder for a tokenizer, kept between tasks.
 
     This package's functions travel to the workers by value, so their globals
-    last for one task only; a module of that process holds the encoder.
+    last for one task only; a module of that process holds the encoder.  Spark
+    fills the cores with tasks, so the tokenizer starts no threads of its own.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     kept = sys.modules.setdefault("_equilens_worker", ModuleType("_equilens_worker"))
     if getattr(kept, "definition", None) != definition:
         kept.encoder, kept.definition = WordEncoder(definition), definition
