@@ -44,6 +44,8 @@ BINS = 128
 CENTRES = (range(1, 5), range(5, 21))
 # Bits of the filter that says which sets a comparison needs.
 FILTER_BITS = 1 << 26
+# Pairs that a task gathers before it drops repeats; only what is still too much then is handed on early.
+PAIRS_HELD = 1_000_000
 POSTING = "key long, id long, size int, place int"
 
 
@@ -168,6 +170,15 @@ def _possible(size_a: np.ndarray, place_a: np.ndarray, size_b: np.ndarray, place
     return np.minimum(size_a - place_a, size_b - place_b) >= shared
 
 
+def distinct_pairs(found: list[np.ndarray]) -> np.ndarray:
+    """Each unordered pair of columns (two rows of ids) once, the smaller id first."""
+    pairs = np.sort(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=0)
+    pairs = pairs[:, np.lexsort(pairs[::-1])]
+    fresh = np.ones(pairs.shape[1], bool)
+    fresh[1:] = (pairs[:, 1:] != pairs[:, :-1]).any(0)
+    return pairs[:, fresh]
+
+
 def _candidates(postings: DataFrame, centres: range | None) -> DataFrame:
     """Pairs of sets that meet in a list and pass the length and position filters.
 
@@ -176,16 +187,7 @@ def _candidates(postings: DataFrame, centres: range | None) -> DataFrame:
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[np.ndarray] | None = None
-
-        def rows(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-            low, high = np.minimum(a, b), np.maximum(a, b)
-            order = np.lexsort((high, low))
-            low, high = low[order], high[order]
-            fresh = np.concatenate([[True], (low[1:] != low[:-1]) | (high[1:] != high[:-1])]) if len(low) else np.zeros(0, bool)
-            return pa.RecordBatch.from_arrays([pa.array(low[fresh]), pa.array(high[fresh])], names=["a", "b"])
-
-        def lists(key, owner, size, place, component) -> Iterator[pa.RecordBatch]:
+        def lists(key, owner, size, place, component) -> Iterator[np.ndarray]:
             starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
             # Lists within one component have nothing to add.
             mixed = np.minimum.reduceat(component, starts) != np.maximum.reduceat(component, starts)
@@ -197,7 +199,7 @@ def _candidates(postings: DataFrame, centres: range | None) -> DataFrame:
             start = np.repeat(starts, np.diff([*starts, len(key)]))
             end = np.repeat([*starts[1:], len(key)], np.diff([*starts, len(key)]))
             at = np.arange(len(key))
-            step, found_a, found_b, held = 1, [], [], 0
+            step = 1
             while True:
                 if centres:
                     if step > len(centres):
@@ -216,27 +218,35 @@ def _candidates(postings: DataFrame, centres: range | None) -> DataFrame:
                     i, j = at, at + step
                     step += 1
                 ok = (component[i] != component[j]) & _possible(size[i], place[i], size[j], place[j])
-                found_a.append(owner[i[ok]])
-                found_b.append(owner[j[ok]])
-                held += int(ok.sum())
-                if held > 1_000_000:
-                    yield rows(np.concatenate(found_a), np.concatenate(found_b))
-                    found_a, found_b, held = [], [], 0
-            if held:
-                yield rows(np.concatenate(found_a), np.concatenate(found_b))
-
-        for batch in batches:
-            now = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            if rest is not None:
-                now = [np.concatenate(x) for x in zip(rest, now, strict=True)]
-            if not len(now[0]):
-                continue
-            last = int(np.searchsorted(now[0], now[0][-1]))  # the last list may go on
-            rest = [c[last:] for c in now]
-            if last:
-                yield from lists(*(c[:last] for c in now))
-        if rest is not None and len(rest[0]):
-            yield from lists(*rest)
+                yield np.stack([owner[i[ok]], owner[j[ok]]])
+
+        def runs() -> Iterator[np.ndarray]:
+            rest: list[np.ndarray] | None = None
+            for batch in batches:
+                now = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+                if rest is not None:
+                    now = [np.concatenate(x) for x in zip(rest, now, strict=True)]
+                if not len(now[0]):
+                    continue
+                last = int(np.searchsorted(now[0], now[0][-1]))  # the last list may go on
+                rest = [c[last:] for c in now]
+                if last:
+                    yield from lists(*(c[:last] for c in now))
+            if rest is not None and len(rest[0]):
+                yield from lists(*rest)
+
+        # Similar texts meet in many lists, so repeats are dropped over the whole task.
+        found, held = [], 0
+        for pairs in runs():
+            found.append(pairs)
+            held += pairs.shape[1]
+            if held > PAIRS_HELD:
+                found = [distinct_pairs(found)]
+                held = found[0].shape[1]
+                if held > PAIRS_HELD // 2:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, found[0])), names=["a", "b"])
+                    found, held = [], 0
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, distinct_pairs(found))), names=["a", "b"])
 
     ordered = postings.select("key", "id", "size", "place", "component").repartition("key").sortWithinPartitions("key", "size", "id")
     return ordered.mapInArrow(pair, "a long, b long").distinct()
