@@ -49,6 +49,12 @@ def selected_features(train: DataFrame, cols=fe.COMPACT_FEATURES) -> list[str]:
     return kept
 
 
+def data_version(rows: DataFrame) -> str:
+    """A name for the model that these rows give: it changes when any of them does."""
+    mark = F.bit_xor(F.xxhash64(*KEY, "label", "split", *fe.COMPACT_FEATURES))
+    return rows.agg(F.concat_ws("-", F.count(F.lit(1)), F.lower(F.hex(mark)))).first()[0]
+
+
 def fit(spark: SparkSession, root: str, settings: mdl.EnsembleSettings = mdl.COMPACT, path: str | None = None):
     """Fit and save the signal model on the tables as they are now.
 
@@ -60,6 +66,7 @@ def fit(spark: SparkSession, root: str, settings: mdl.EnsembleSettings = mdl.COM
     model = mdl.fit_signal_model(
         train.filter(F.col("part") == "fit"), features, settings, validation=train.filter(F.col("part") == "validate")
     )
+    model.version = data_version(rows)
     path = path or scratch_path(spark, "signal-model")
     model.save(spark, path)
     return model, path, rows
@@ -86,20 +93,24 @@ def latest_feature_rows(spark: SparkSession, root: str, features: list[str]) ->
     return fe.pooled_rows(last.withColumn("_any", F.lit(1)), "_any", features).drop("_any")
 
 
-def score_signals(spark: SparkSession, root: str, out_dir: str | None = None, version: str = "1.0") -> DataFrame:
-    """Class, confidence and class probabilities of every symbol's latest bar;
-    with ``out_dir`` appended to a prediction history (with the model version)
-    and exported as JSON."""
+def score_signals(spark: SparkSession, root: str, out_dir: str | None = None, version: str | None = None) -> DataFrame:
+    """Class, confidence and class probabilities of every symbol's latest bar.
+
+    They are appended to a prediction history and exported as JSON, in
+    ``out_dir`` or a new folder.  The history has one row per symbol, date and
+    model version (by default that of the training data), so a rerun on the same
+    tables adds nothing.
+    """
+    out_dir = out_dir or scratch_path(spark, "predictions")
     model, _, _ = fit(spark, root)
     full = model.transform(latest_feature_rows(spark, root, model.features))
     scored = full.select("symbol", "trade_date", "signal", "confidence", "prob_sell", "prob_hold", "prob_buy")
-    if out_dir:
-        stamped = full.select(
-            *scored.columns, indicators_to_json(model.features).alias("inputs"),
-            F.lit("classification").alias("prediction_type"), F.lit(version).alias("model_version"),
-        )
-        sinks.write_table(stamped, f"{out_dir}/history", ["trade_date"], mode="append")
-        sinks.write_json(scored, f"{out_dir}/batch")
+    stamped = full.select(
+        *scored.columns, indicators_to_json(model.features).alias("inputs"),
+        F.lit("classification").alias("prediction_type"), F.lit(version or model.version).alias("model_version"),
+    )
+    sinks.append_new(spark, stamped, f"{out_dir}/history", [*KEY, "model_version"], ["trade_date"])
+    sinks.write_json(scored, f"{out_dir}/batch")
     return scored
 
 

@@ -81,7 +81,7 @@ def quarantined_ticks(ticks: DataFrame) -> DataFrame:
 def normalise_orders(ledger: DataFrame, dedupe: bool = True) -> DataFrame:
     """Entered orders with symbol and side cleaned, totals, New York trade date
     and a rejection reason (NULL for valid orders).  ``dedupe=False`` leaves
-    repeated txn_ids to the caller (streams drop them within a watermark)."""
+    repeated txn_ids to the caller (streams drop them from their order history)."""
     df = (ledger.dropDuplicates(["txn_id"]) if dedupe else ledger).withColumns(
         {"symbol": trimmed_upper("symbol"), "side": trimmed_upper("side")}
     )

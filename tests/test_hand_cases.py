@@ -263,6 +263,10 @@ def test_recent_predictions_reads_history(spark, data_dir):
 
     out = scratch_path(spark, "predictions")
     n = mplans.score_signals(spark, data_dir, out_dir=out).count()
+    mplans.score_signals(spark, data_dir, out_dir=out)
+    history = spark.read.parquet(f"{out}/history")
+    assert history.count() == n  # the rerun on the same tables added nothing
+    assert len(history.select("model_version").distinct().first()[0]) > 2
     recent = mplans.recent_predictions(spark, out, limit=3).collect()
     assert len(recent) == min(3, n)
     one = mplans.recent_predictions(spark, out, symbol=recent[0]["symbol"]).collect()

@@ -80,7 +80,7 @@ def test_model_outputs(spark, data_dir):
     models.train_signal_model(spark, data_dir, out_dir=out)
     assert spark.read.json(out + "/metrics").count() == 2
     scored = scratch_path(spark, "scores")
-    n = models.score_signals(spark, data_dir, out_dir=scored).count()
+    n = models.score_signals(spark, data_dir, out_dir=scored, version="1.0").count()
     hist = spark.read.parquet(scored + "/history")
     assert hist.count() == n and hist.filter(F.col("model_version") == "1.0").count() == n
     assert spark.read.json(scored + "/batch").count() == n
