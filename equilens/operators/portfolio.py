@@ -139,20 +139,21 @@ def symbol_risk(bars: DataFrame) -> DataFrame:
 
 
 def risk_alerts(positions: DataFrame, summary: DataFrame, bars: DataFrame) -> DataFrame:
-    tot = summary.select("portfolio_id", "total_value")
-    share = positions.join(tot, "portfolio_id").withColumn("_share", safe_div(F.col("value"), F.col("total_value")))
-    conc = share.filter(F.col("_share") > 0.20).select(
-        "portfolio_id", "symbol", F.lit("concentration").alias("kind"), F.lit("warning").alias("severity"), (100 * F.col("_share")).alias("measure")
-    )
-    risk = symbol_risk(bars)
-    held = positions.select("portfolio_id", "symbol").join(risk, "symbol")
-    dd = held.filter(F.col("drawdown_pct") < -15).select(
-        "portfolio_id", "symbol", F.lit("drawdown").alias("kind"), F.lit("error").alias("severity"), F.col("drawdown_pct").alias("measure")
-    )
-    vol = held.filter(F.col("volatility_pct") > 30).select(
-        "portfolio_id", "symbol", F.lit("volatility").alias("kind"), F.lit("warning").alias("severity"), F.col("volatility_pct").alias("measure")
-    )
-    return conc.unionByName(dd).unionByName(vol)
+    """Positions above a fifth of their portfolio, and held symbols in deep
+    drawdown or volatile: up to three alerts from each position's one row."""
+    held = positions.select("portfolio_id", "symbol", "value").join(summary.select("portfolio_id", "total_value"), "portfolio_id", "left")
+    held = held.join(symbol_risk(bars), "symbol", "left")
+    share = safe_div(F.col("value"), F.col("total_value"))
+
+    def alert(fires: F.Column, kind: str, severity: str, measure: F.Column) -> F.Column:
+        return F.when(fires, F.struct(F.lit(kind).alias("kind"), F.lit(severity).alias("severity"), measure.alias("measure")))
+
+    raised = F.array_compact(F.array(
+        alert(share > 0.20, "concentration", "warning", 100 * share),
+        alert(F.col("drawdown_pct") < -15, "drawdown", "error", F.col("drawdown_pct")),
+        alert(F.col("volatility_pct") > 30, "volatility", "warning", F.col("volatility_pct")),
+    ))
+    return held.select("portfolio_id", "symbol", F.inline(raised))
 
 
 # Risk profiles: most positions allowed per profile; one position's share cap.

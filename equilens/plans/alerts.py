@@ -69,7 +69,7 @@ def alert_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_feed(spark: SparkSession, root: str, types: list[str] | None = None, severities: list[str] | None = None) -> DataFrame:
     """Alerts of the chosen types and severities, newest first."""
-    return al.alert_feed(all_alerts(spark, root), types, severities)
+    return al.alert_feed(all_alerts(spark, root), types, severities, now=DEFAULT_AS_OF)
 
 
 # SQL statements stating what the alert jobs return.

@@ -10,18 +10,17 @@ from equilens.operators import features as fe
 from equilens.operators import signals as sig
 from equilens.plans import sentiment as sent_plans
 from equilens.plans.common import INDICATORS_SQL, VALID_BARS_SQL, bars, indicators
+from equilens.session import scratch_path
 from equilens.sources import sinks
 
 KEY = ["symbol", "trade_date"]
 
 
 def compact_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The seven compact features per bar; with ``out_dir`` written as a table."""
+    """The seven compact features per bar, written as a table to ``out_dir``
+    (default: a new folder)."""
     df = fe.compact_features(bars(spark, root)).select(*KEY, *fe.COMPACT_FEATURES)
-    if out_dir:
-        sinks.write_table(df, out_dir)
-        return spark.read.parquet(out_dir)
-    return df
+    return sinks.written(df, out_dir or scratch_path(spark, "compact-features"))
 
 
 def training_labels(spark: SparkSession, root: str) -> DataFrame:

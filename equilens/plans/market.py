@@ -15,36 +15,32 @@ from equilens.sources import fundamentals as fund
 
 
 def ingest_daily_bars(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Validated daily bars; with ``out_dir`` also upserted into a bar table and
-    a quarantine of rejected landings (``<out_dir>/bars``, ``<out_dir>/quarantine``)."""
+    """Validated daily bars, upserted into the bar table under ``out_dir`` (default:
+    a new folder), beside a quarantine of rejected landings."""
     raw = read_table(spark, root, "daily_bars")
-    if out_dir:
-        return bar_src.upsert_daily_bars(spark, raw, out_dir, out_dir + "/quarantine")
-    return bar_src.ingest_daily_bars(raw)
+    out_dir = out_dir or scratch_path(spark, "daily-bars")
+    return bar_src.upsert_daily_bars(spark, raw, out_dir, out_dir + "/quarantine")
 
 
 def ingest_bar_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Typed bars from uploaded CSV lines; with ``out_dir`` writes the bars and a
-    per-file count of dropped lines."""
+    """Typed bars from uploaded CSV lines, written under ``out_dir`` (default: a new
+    folder) beside a count of dropped lines for each file."""
     lines = read_table(spark, root, "bar_files").dropDuplicates(["file_name", "line_no"])
     typed = bar_src.ingest_bar_files(lines)
-    if out_dir:
-        sinks.write_table(bar_src.dropped_lines_per_file(lines), out_dir + "/dropped")
-        sinks.write_table(typed, out_dir + "/bars")
-        return spark.read.parquet(out_dir + "/bars")
-    return typed
+    out_dir = out_dir or scratch_path(spark, "bar-files")
+    sinks.write_table(bar_src.dropped_lines_per_file(lines), out_dir + "/dropped")
+    return sinks.written(typed, out_dir + "/bars")
 
 
 def ingest_trade_ticks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Clean prints keyed by sequence number; with ``out_dir`` writes the clean
-    table (overwritten, so a rerun is idempotent) and the quarantine."""
+    """Clean prints keyed by sequence number, written under ``out_dir`` (default: a
+    new folder) beside the quarantine; a rerun replaces both."""
     raw = read_table(spark, root, "trade_ticks")
     clean = feeds.ingest_trade_ticks(raw)
-    if out_dir:
-        sinks.write_table(feeds.quarantined_ticks(raw), out_dir + "/quarantine")
-        sinks.write_table(clean.withColumn("trade_date", F.to_date(F.from_utc_timestamp("ts", NY_TZ))), out_dir + "/ticks", ["trade_date"], static=True)
-        return spark.read.parquet(out_dir + "/ticks").drop("trade_date")
-    return clean
+    out_dir = out_dir or scratch_path(spark, "ticks")
+    sinks.write_table(feeds.quarantined_ticks(raw), out_dir + "/quarantine")
+    dated = clean.withColumn("trade_date", F.to_date(F.from_utc_timestamp("ts", NY_TZ)))
+    return sinks.written(dated, out_dir + "/ticks", ["trade_date"]).drop("trade_date")
 
 
 # Lookback of the named periods, in calendar days; an unknown name means 90.
@@ -184,34 +180,30 @@ def enrich_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_transactions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Normalised orders with totals; with ``out_dir`` rejected orders go to a
-    quarantine and valid ones are appended to the history by trade date, a
-    rerun adding nothing."""
+    """Normalised orders with totals.  Under ``out_dir`` (default: a new folder)
+    rejected orders go to a quarantine and valid ones are appended to the history
+    by trade date, a rerun adding nothing."""
     ledger = read_table(spark, root, "ledger_txns")
     orders = feeds.record_transactions(ledger)
-    if out_dir:
-        sinks.write_table(feeds.rejected_orders(ledger), out_dir + "/rejected")
-        return sinks.append_new(spark, orders, out_dir + "/history", ["txn_id"], ["trade_date"]).select(*feeds.ORDER_COLUMNS)
-    return orders
+    out_dir = out_dir or scratch_path(spark, "orders")
+    sinks.write_table(feeds.rejected_orders(ledger), out_dir + "/rejected")
+    return sinks.append_new(spark, orders, out_dir + "/history", ["txn_id"], ["trade_date"]).select(*feeds.ORDER_COLUMNS)
 
 
 def feedback_jsonl(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Parsed survey answers; with ``out_dir`` appended to the feedback table."""
+    """Parsed survey answers, appended to the feedback table at ``out_dir``
+    (default: a new folder)."""
     parsed = feeds.feedback_jsonl(read_table(spark, root, "feedback_lines"))
-    if out_dir:
-        return sinks.append_new(spark, parsed, out_dir, ["line_id"])
-    return parsed
+    return sinks.append_new(spark, parsed, out_dir or scratch_path(spark, "feedback"), ["line_id"]).select(*parsed.columns)
 
 
 def feedback_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Counts, mean ratings, success rates, targets and a usability score; with
-    ``out_dir`` also exported as CSV with a header."""
+    """Counts, mean ratings, success rates, targets and a usability score, exported
+    to ``out_dir`` (default: a new folder) as CSV with a header."""
     from equilens.operators.reports import feedback_report as report
 
     df = report(feeds.feedback_jsonl(read_table(spark, root, "feedback_lines")))
-    if out_dir:
-        sinks.write_csv(df.coalesce(1), out_dir)
-    return df
+    return sinks.write_csv(df.coalesce(1), out_dir or scratch_path(spark, "feedback-report"))
 
 
 def market_session(spark: SparkSession, root: str) -> DataFrame:

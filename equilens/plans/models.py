@@ -229,7 +229,8 @@ def price_regressor(spark: SparkSession, root: str, out_dir: str | None = None,
 
     The forest learns the ratio of that close to today's close (prices differ
     by orders of magnitude between symbols); the prediction is scaled back to
-    a price.  Metrics over test rows (MSE, MAE, RMSE, R2) go to ``out_dir``.
+    a price.  Metrics over test rows (MSE, MAE, RMSE, R2) go to ``out_dir``
+    (default: a new folder).
     """
     rows = feature_plans.labelled_compact(spark, root)
     rows = fe.pooled_rows(rows, "price_target").withColumn("_y", F.col("price_target") / F.col("close"))
@@ -246,14 +247,13 @@ def price_regressor(spark: SparkSession, root: str, out_dir: str | None = None,
         F.lit(0.5).alias("confidence"),
         "price_target",
     )
-    if out_dir:
-        err = F.col("predicted_price") - F.col("price_target")
-        metrics = out.agg(
-            F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
-            F.sqrt(F.avg(err * err)).alias("rmse"),
-            (1 - F.sum(err * err) / (F.count(F.lit(1)) * F.var_pop("price_target"))).alias("r2"),
-        )
-        sinks.write_json(metrics.coalesce(1), f"{out_dir}/metrics")
+    err = F.col("predicted_price") - F.col("price_target")
+    metrics = out.agg(
+        F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        (1 - F.sum(err * err) / (F.count(F.lit(1)) * F.var_pop("price_target"))).alias("r2"),
+    )
+    sinks.write_json(metrics.coalesce(1), f"{out_dir or scratch_path(spark, 'price-regressor')}/metrics")
     return out.drop("price_target")
 
 

@@ -13,7 +13,7 @@ from equilens.operators import folds
 from equilens.operators import portfolio as pf
 from equilens.operators.reports import format_report_columns as format_columns
 from equilens.plans.common import DEFAULT_AS_OF, bars
-from equilens.session import read_table
+from equilens.session import read_table, scratch_path
 from equilens.sources import feeds, sinks
 
 
@@ -22,29 +22,27 @@ def orders(spark: SparkSession, root: str) -> DataFrame:
     return feeds.record_transactions(read_table(spark, root, "ledger_txns"), keep_time=True)
 
 
-def holdings_from_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def holdings(spark: SparkSession, root: str) -> DataFrame:
     """Current quantity and average cost per (portfolio, symbol), replayed in
-    trade-time order; with ``out_dir`` written as the holdings table."""
-    held = folds.replay_holdings(orders(spark, root))
-    if out_dir:
-        sinks.write_table(held, out_dir)
-        return spark.read.parquet(out_dir)
-    return held
+    trade-time order."""
+    return folds.replay_holdings(orders(spark, root))
+
+
+def holdings_from_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The current holdings, written as a table to ``out_dir`` (default: a new folder)."""
+    return sinks.written(holdings(spark, root), out_dir or scratch_path(spark, "holdings"))
 
 
 def validate_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Accept or reject every order against the portfolio's cash and holdings;
-    with ``out_dir`` accepted and rejected orders are written apart."""
+    both kinds are written apart to ``out_dir`` (default: a new folder)."""
     checked = folds.validate_orders(orders(spark, root), read_table(spark, root, "accounts"))
-    if out_dir:
-        sinks.write_table(checked, out_dir, ["accepted"], static=True)
-        return spark.read.parquet(out_dir).select(*[f.name for f in folds.VALIDATION_SCHEMA.fields])
-    return checked
+    return sinks.written(checked, out_dir or scratch_path(spark, "checked-orders"), ["accepted"])
 
 
 def position_values(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Value, cost basis, gain and day change of every position at ``as_of``."""
-    return pf.position_values(holdings_from_ledger(spark, root), bars(spark, root, until=as_of), as_of)
+    return pf.position_values(holdings(spark, root), bars(spark, root, until=as_of), as_of)
 
 
 def portfolio_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -82,12 +80,12 @@ def risk_limit_breaches(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 def benchmark_comparison(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, benchmark: str = "BMXA", since=None) -> DataFrame:
     """Compounded return of each portfolio's current book and of a benchmark fund
     since the first session, or ``since``, with alpha as their difference."""
-    return pf.benchmark_comparison(holdings_from_ledger(spark, root), bars(spark, root), as_of, benchmark, since)
+    return pf.benchmark_comparison(holdings(spark, root), bars(spark, root), as_of, benchmark, since)
 
 
 def portfolio_risk(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, benchmark: str = "BMXA", since=None) -> DataFrame:
     """Sharpe, volatility, maximum drawdown and beta of each portfolio's book."""
-    return pf.portfolio_risk(holdings_from_ledger(spark, root), bars(spark, root), as_of, benchmark, since)
+    return pf.portfolio_risk(holdings(spark, root), bars(spark, root), as_of, benchmark, since)
 
 
 def rebalance_suggestions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, targets: DataFrame | None = None) -> DataFrame:
@@ -106,10 +104,8 @@ def export_holdings(spark: SparkSession, root: str, out_dir: str | None = None)
     Returns the rows read back from the written files (without ``out_dir`` a
     fresh folder under the session's shared checkpoint folder is used).
     """
-    from equilens.session import scratch_path
-
     accounts = read_table(spark, root, "accounts").select("portfolio_id")
-    held = holdings_from_ledger(spark, root).join(accounts, "portfolio_id", "left_semi")
+    held = holdings(spark, root).join(accounts, "portfolio_id", "left_semi")
     return sinks.write_csv(held, out_dir or scratch_path(spark, "holdings-csv"))
 
 

@@ -9,7 +9,7 @@ from equilens.functions.columns import annualised_pct
 from equilens.operators import indicators as ind_ops
 from equilens.operators import signals as sig
 from equilens.plans.common import DEFAULT_AS_OF, INDICATORS_SQL, VALID_BARS_SQL, as_date, bars, indicators
-from equilens.session import read_table
+from equilens.session import read_table, scratch_path
 from equilens.sources import sinks
 
 KEY = ["symbol", "trade_date"]
@@ -21,12 +21,10 @@ def returns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_indicators(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The standard indicator set for every bar; optionally written as a table."""
+    """The standard indicator set for every bar, written as a table to ``out_dir``
+    (default: a new folder)."""
     df = indicators(spark, root).select(*KEY, *ind_ops.INDICATOR_COLUMNS)
-    if out_dir:
-        sinks.write_table(df, out_dir)
-        return spark.read.parquet(out_dir)
-    return df
+    return sinks.written(df, out_dir or scratch_path(spark, "indicators"))
 
 
 def pivot_points(spark: SparkSession, root: str) -> DataFrame:
@@ -143,20 +141,19 @@ def signal_board(
     side: str = "all",
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Today's buy and sell board; with ``out_dir`` it is written partitioned by
-    ``as_of`` so a rerun for the same day replaces that day only."""
+    """Today's buy and sell board, written to ``out_dir`` (default: a new folder)
+    partitioned by ``as_of``, so a rerun for the same day replaces that day only."""
     board = board_rows(spark, root, as_of, min_confidence, side)
-    if out_dir:
-        stamped = board.withColumn("as_of", as_date(as_of)).checkpoint()
-        if stamped.isEmpty():
-            # A day without calls still replaces that day's earlier board: one
-            # marker row with no symbol, which readers drop.
-            stamped = spark.createDataFrame([], board.schema).unionByName(
-                spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in board.schema.fields])
-            ).withColumn("as_of", as_date(as_of))
-        sinks.write_table(stamped, out_dir, ["as_of"])
-        return spark.read.parquet(out_dir).filter((F.col("as_of") == as_date(as_of)) & F.col("symbol").isNotNull()).drop("as_of")
-    return board
+    out_dir = out_dir or scratch_path(spark, "board")
+    stamped = board.withColumn("as_of", as_date(as_of)).checkpoint()
+    if stamped.isEmpty():
+        # A day without calls still replaces that day's earlier board: one
+        # marker row with no symbol, which readers drop.
+        stamped = spark.createDataFrame([], board.schema).unionByName(
+            spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in board.schema.fields])
+        ).withColumn("as_of", as_date(as_of))
+    sinks.write_table(stamped, out_dir, ["as_of"])
+    return spark.read.parquet(out_dir).filter((F.col("as_of") == as_date(as_of)) & F.col("symbol").isNotNull()).drop("as_of")
 
 
 def _json_number(c: F.Column) -> F.Column:

@@ -41,6 +41,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def written(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` by ``df`` and read back what was written."""
+    write_table(df, path, partition_by, static=True)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def upsert_latest(
     spark: SparkSession,
     incoming: DataFrame,
@@ -73,7 +79,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], pa
     existing = read_if_exists(spark, path)
     fresh = df if existing is None else df.join(existing.select(*key), key, "left_anti")
     write_table(fresh, path, partition_by, mode="append")
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:

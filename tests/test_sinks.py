@@ -1,11 +1,13 @@
 """The jobs' write paths: idempotent upserts and appends, exports and saved outputs."""
 
 import datetime as dt
+import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from equilens.plans import backtest, features, market, models, portfolio, sentiment, signals
-from equilens.session import scratch_path
+from equilens.session import checkpoint_dir, scratch_path
 
 
 def test_bar_upsert_is_idempotent_and_keeps_latest(spark, data_dir):
@@ -154,3 +156,26 @@ def test_backtest_rerun_without_trades_replaces_the_run(spark, data_dir):
     ).write.parquet(flat + "/daily_bars.parquet")
     assert backtest.backtest_trades(spark, flat, out_dir=out).count() == 0
     assert spark.read.parquet(out + "/trades").filter(F.col("strategy").isNotNull()).count() == 0
+
+
+PLAIN_CALLS = [
+    (market.ingest_daily_bars, "daily-bars", "/bars"),
+    (market.ingest_bar_files, "bar-files", "/bars"),
+    (market.ingest_trade_ticks, "ticks", "/ticks"),
+    (market.record_transactions, "orders", "/history"),
+    (market.feedback_jsonl, "feedback", ""),
+    (signals.all_indicators, "indicators", ""),
+    (features.compact_features, "compact-features", ""),
+    (portfolio.holdings_from_ledger, "holdings", ""),
+    (portfolio.validate_orders, "checked-orders", ""),
+    (backtest.backtest_trades, "backtest", "/trades"),
+]
+
+
+@pytest.mark.parametrize("job,label,table", PLAIN_CALLS, ids=[c[1] for c in PLAIN_CALLS])
+def test_plain_call_leaves_its_table(spark, data_dir, job, label, table):
+    pattern = f"{checkpoint_dir(spark)}/outputs/{label}-{'[0-9a-f]' * 12}"
+    before = set(glob.glob(pattern))
+    returned = job(spark, data_dir)
+    (new,) = set(glob.glob(pattern)) - before
+    assert spark.read.parquet(new + table).count() == returned.count() > 0
