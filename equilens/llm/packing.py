@@ -3,7 +3,8 @@
 Each task keeps a fixed number of open windows.  A document goes to the window
 that it fills best.  When none has room, the fullest one is completed with the
 document's first tokens and emitted.  What stays open at the end of a task is
-merged into at most one unfinished window, and those are packed once more.
+merged into at most one unfinished window, and the unfinished windows of many
+tasks are packed once more.
 
 Edge cases: a null or empty text still has its end token; documents longer than
 a window are cut; repeated rows are packed each; an empty table gives no rows.
@@ -29,6 +30,9 @@ OPEN_WINDOWS = 64
 PIECES = "sequence_id long, offset long, doc_id long, start long, doc_tokens long, unfinished boolean, tokens array<int>"
 # Sequence ids of a task start at its partition number times this.
 TASK_IDS = 1 << 33
+# The unfinished windows of so many tasks are packed together, which bounds that
+# work at any size and leaves one padded window for all of these tasks.
+MERGED_TASKS = 1024
 
 
 class Piece:
@@ -125,7 +129,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int
     """Pack ``doc_id``, ``text`` into sequences; one row per piece with its tokens.
 
     ``tokenizer`` is a definition as returned by ``read_tokenizer``; ``end_id``
-    closes every document.  All sequences but the last are full.
+    closes every document.  All sequences are full, except one for every
+    ``MERGED_TASKS`` tasks.
     """
 
     def pack(pieces: Iterator[Piece], first_id: int) -> Iterator[pa.RecordBatch]:
@@ -155,9 +160,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int
 
     first = docs.select("doc_id", "text").mapInArrow(lambda it: pack(encoded(it), TaskContext.get().partitionId() * TASK_IDS), PIECES)
     first = stored(first, "packed")
-    # One unfinished window per task at most, so a single task can merge them.
-    rest = first.filter("unfinished").repartition(1).sortWithinPartitions("sequence_id", "offset")
-    merged = rest.mapInArrow(lambda it: pack(unfinished(it), TASK_IDS << 29), PIECES)
+    team = F.floor(F.col("sequence_id") / (TASK_IDS * MERGED_TASKS))
+    rest = first.filter("unfinished").repartition(team).sortWithinPartitions("sequence_id", "offset")
+    merged = rest.mapInArrow(lambda it: pack(unfinished(it), (TASK_IDS << 29) + TaskContext.get().partitionId() * TASK_IDS), PIECES)
     return first.filter("NOT unfinished").unionByName(merged).drop("unfinished")
 
 
