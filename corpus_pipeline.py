@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from equilens.llm.mixing import mix_sources
 from equilens.llm.near_texts import link_texts
@@ -27,9 +28,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    copies = link_texts(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of every group of near duplicates.
+
+    Repeated rows stay once.  An id that several texts share goes only if all of
+    them are copies; rows without an id stay.
+    """
+    is_copy = F.every(F.col("doc_id") != F.col("component_id")).alias("is_copy")
+    copies = link_texts(docs).groupBy("doc_id").agg(is_copy).filter("is_copy").select("doc_id")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("doc"))
+    before = F.lag("text_hash").over(Window.partitionBy("doc_id").orderBy("text_hash"))
+    once = rows.withColumn("before", before).filter("NOT text_hash <=> before")
+    return once.join(copies, "doc_id", "left_anti").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -62,6 +62,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     )
 
 
+def row_hash() -> Column:
+    """Tells rows apart that share an id."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 17) -> DataFrame:
     """Per document: size, source_size, target and ``copies``.
 
@@ -70,7 +75,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     """
     shuffled = F.xxhash64("doc_id", F.lit(seed))
     queue = stored(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), shuffled.alias("place")).withColumn(
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_hash().alias("row"), shuffled.alias("place")).withColumn(
             "run", F.shiftrightunsigned("place", 52).cast("int")
         ),
         "mix-sizes",
@@ -83,9 +88,9 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     starts = r.join(t, F.expr("r.source <=> t.source")).select("r.source", "run", "run_start", "source_size", "target").alias("s")
     q = queue.alias("q")
     placed = q.join(starts, F.expr("q.source <=> s.source AND q.run = s.run")).select(
-        "doc_id", "q.source", "size", "place", "q.run", "run_start", "source_size", "target"
+        "doc_id", "q.source", "size", "row", "place", "q.run", "run_start", "source_size", "target"
     )
-    within = Window.partitionBy("source", "run").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("source", "run").orderBy("place", "doc_id", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = placed.withColumn("finish", F.col("run_start") + F.sum("size").over(within))
 
     def copy(repeat: Column) -> Column:
@@ -94,7 +99,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
         return F.struct(F.try_divide(finish.cast("double"), F.col("target")).alias("virtual_finish"), F.greatest(words, F.lit(0)).cast("long").alias("words"))
 
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(most - 1)), copy), lambda c: c.words > 0)
-    return placed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return placed.select("doc_id", "source", "row", "size", "source_size", "target", copies.alias("copies"))
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -112,10 +117,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     cut after the words that still fit its target.
     """
     plan = mixing_plan(docs, weights, most, seed)
-    reads = plan.select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
-    text = F.when(F.col("_copy.words") < F.col("_size"), first_words(F.col("text"), F.col("_copy.words"))).otherwise(F.col("text"))
-    joined = docs.join(reads, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.withColumn("text", text).orderBy("_copy.virtual_finish", "_id").select(*docs.columns)
+    key = F.coalesce("doc_id", F.lit(0)).alias("id")
+    reads = plan.select(key, "row", "size", F.explode("copies").alias("copy"))
+    # Of equal rows, one stands for all: the plan reads it as often as all of them together.
+    equal = Window.partitionBy("id", "row").orderBy("id")
+    rows = docs.select(key, row_hash().alias("row"), F.struct("*").alias("doc")).withColumn("before", F.lag("row").over(equal))
+    joined = rows.filter("before IS NULL").join(reads, ["id", "row"])
+    text = F.when(F.col("copy.words") < F.col("size"), first_words(F.col("doc.text"), F.col("copy.words"))).otherwise(F.col("doc.text"))
+    ordered = joined.select(F.col("doc").withField("text", text).alias("doc"), "copy.virtual_finish", "id", "row").orderBy("virtual_finish", "id", "row")
+    return ordered.select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
