@@ -116,11 +116,11 @@ def sector_momentum(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def sector_performance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return mkt.sector_performance(bars(spark, root), read_table(spark, root, "listings"), as_of)
+    return mkt.sector_performance(bars(spark, root, until=as_of), read_table(spark, root, "listings"), as_of)
 
 
 def sector_correlations(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return mkt.sector_correlations(bars(spark, root), read_table(spark, root, "listings"), as_of)
+    return mkt.sector_correlations(bars(spark, root, until=as_of), read_table(spark, root, "listings"), as_of)
 
 
 def market_mood(spark: SparkSession, root: str, as_of=None) -> DataFrame:
