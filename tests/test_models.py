@@ -37,6 +37,12 @@ def test_scores_are_probabilities_and_reload_identically(spark, data_dir, fitted
     assert np.array_equal(a["prob_buy"].to_numpy(), b["prob_buy"].to_numpy())
 
 
+def test_boosted_members_have_all_their_rounds(fitted):
+    model, _, _ = fitted
+    assert [(m.getNumTrees, m.getMaxDepth()) for m in model.boost] == [(200, 8)] * 3
+    assert len(model.stumps) == 100
+
+
 def test_importances_sum_to_one(spark, data_dir):
     imp = mplans.feature_importance(spark, data_dir).toPandas()
     assert imp["importance"].sum() == pytest.approx(1.0, abs=1e-9)
