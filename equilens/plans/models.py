@@ -16,7 +16,7 @@ from equilens.functions.columns import series_window
 from equilens.functions.json_columns import indicators_to_json
 from equilens.operators import features as fe
 from equilens.operators import models as mdl
-from equilens.operators.forest_grid import grid_hits, node_arrays
+from equilens.operators.forest_grid import forest_nodes, grid_hits
 from equilens.operators.oversample import oversample as smote
 from equilens.plans import features as feature_plans
 from equilens.session import scratch_path
@@ -258,6 +258,24 @@ def price_regressor(spark: SparkSession, root: str, out_dir: str | None = None,
 
 
 FOREST_GRID = {"trees": [200, 300, 400], "depth": [10, 12, 15], "min_split": [5, 10, 15]}
+# A fit holds its trees in the driver, so a forest is fitted and saved in parts of at most so many nodes.
+NODES_A_FIT = 2_000_000
+
+
+def grow_forest(spark: SparkSession, train: DataFrame, trees: int, depth: int, seed: int = 42) -> DataFrame:
+    """Fit a forest on ``train`` (features, label); returns its nodes, which stay in files."""
+    most = min(2 ** (depth + 1), 2 * train.count())  # nodes of one tree
+    together = max(1, NODES_A_FIT // max(1, most))
+    nodes = None
+    for first in range(0, trees, together):
+        path = scratch_path(spark, "forest")
+        RandomForestClassifier(
+            numTrees=min(together, trees - first), maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed + 100_003 * first,
+            cacheNodeIds=True, maxMemoryInMB=1024,
+        ).fit(train).save(path)
+        part = forest_nodes(spark.read.parquet(f"{path}/data"), first)
+        nodes = part if nodes is None else nodes.unionByName(part)
+    return nodes
 
 
 def time_folds(rows: DataFrame, folds: int = 3) -> DataFrame:
@@ -273,22 +291,17 @@ def time_folds(rows: DataFrame, folds: int = 3) -> DataFrame:
 def walk_forward_search(spark: SparkSession, root: str, folds: int = 3) -> DataFrame:
     """Mean accuracy of each forest setting over expanding time folds.
 
-    Each fold fits the largest forest of the grid once; the other settings are
+    Each fold grows the largest forest of the grid once; the other settings are
     that forest with fewer trees or with nodes that stop earlier.
     """
     rows = model_rows(spark, root).filter(F.col("split") == "train")
     assembler = VectorAssembler(inputCols=fe.COMPACT_FEATURES, outputCol="features")
     tagged = assembler.transform(time_folds(rows, folds)).select("features", "label", "block").checkpoint()
     counts, depths, splits = FOREST_GRID["trees"], FOREST_GRID["depth"], FOREST_GRID["min_split"]
-    forest = RandomForestClassifier(
-        numTrees=max(counts), maxDepth=max(depths), featureSubsetStrategy="sqrt", seed=42, cacheNodeIds=True, maxMemoryInMB=1024
-    )
     found = None
     for i in range(folds):
-        path = scratch_path(spark, "forest")
-        forest.fit(tagged.filter(F.col("block") <= i)).save(path)
-        trees = node_arrays(spark.read.parquet(f"{path}/data"))
-        hits = grid_hits(tagged.filter(F.col("block") == i + 1), trees, counts, depths, splits).checkpoint()
+        nodes = grow_forest(spark, tagged.filter(F.col("block") <= i), max(counts), max(depths))
+        hits = grid_hits(tagged.filter(F.col("block") == i + 1), nodes, counts, depths, splits).checkpoint()
         found = hits if found is None else found.union(hits)
     accuracy = F.avg(F.coalesce(F.try_divide(F.col("hits").cast("double"), F.col("n")), F.lit(0.0)))
     means = found.groupBy(*[F.col(c).cast("int").alias(c) for c in ("trees", "depth", "min_split")]).agg(accuracy.alias("mean_accuracy"))

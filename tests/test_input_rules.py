@@ -7,8 +7,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from equilens.operators import market, portfolio
-from equilens.operators.forest_grid import grid_hits, node_arrays
+from equilens.operators import forest_grid, market, portfolio
+from equilens.operators.forest_grid import forest_nodes, grid_hits
+from equilens.plans import models
 from equilens.session import scratch_path
 from equilens.sources import bars, feeds
 
@@ -51,6 +52,23 @@ def test_unstopped_forest_scores_like_the_model(spark):
     model = RandomForestClassifier(numTrees=10, maxDepth=6, seed=1).fit(rows)
     path = scratch_path(spark, "forest")
     model.save(path)
-    got = {(r["trees"], r["depth"], r["min_split"]): r["hits"] for r in grid_hits(rows, node_arrays(spark.read.parquet(f"{path}/data")), [5, 10], [2, 6], [1, 50]).collect()}
+    got = {(r["trees"], r["depth"], r["min_split"]): r["hits"] for r in grid_hits(rows, forest_nodes(spark.read.parquet(f"{path}/data")), [5, 10], [2, 6], [1, 50]).collect()}
     assert len(got) == 8
     assert got[10, 6, 1] == pytest.approx(model.transform(rows).filter("prediction = label").count(), abs=1)
+
+
+def test_forest_grown_in_parts_scores_the_same_in_any_blocks(spark, monkeypatch):
+    rows = spark.range(300).select(F.rand(1).alias("a"), F.rand(2).alias("b"))
+    rows = rows.withColumn("label", (F.col("a") * F.col("b") > 0.2).cast("double")).checkpoint()
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    monkeypatch.setattr(models, "NODES_A_FIT", 2 * 2**5)
+    nodes = models.grow_forest(spark, rows, 5, 4)
+    assert sorted(r["tree"] for r in nodes.select("tree").distinct().collect()) == [0, 1, 2, 3, 4]
+
+    def hits():
+        return {tuple(r) for r in grid_hits(rows, nodes, [3, 5], [2, 4], [1, 20]).collect()}
+
+    whole = hits()
+    assert len(whole) == 8 and {n for *_, n in whole} == {300}
+    monkeypatch.setattr(forest_grid, "BLOCK_ROWS", 70)
+    assert hits() == whole
