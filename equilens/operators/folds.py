@@ -100,6 +100,15 @@ VALIDATION_SCHEMA = T.StructType(
         T.StructField("held_after", T.DoubleType()),
     ]
 )
+# What the replay tells beside the verdict: the order's symbol and time, and the average cost held after it.
+VALIDATED_SCHEMA = T.StructType(
+    [
+        *VALIDATION_SCHEMA.fields,
+        T.StructField("symbol", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("avg_after", T.DoubleType()),
+    ]
+)
 
 
 def validation_kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,6 +121,7 @@ def validation_kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         pids = pdf["portfolio_id"].to_numpy()
         tids = pdf["txn_id"].to_numpy()
         syms = pdf["symbol"].to_numpy()
+        times = pdf["ts"]
         sides = pdf["side"].to_numpy()
         qtys = pdf["quantity"].to_numpy(dtype="float64")
         prices = pdf["price"].to_numpy(dtype="float64", na_value=np.nan)
@@ -145,17 +155,75 @@ def validation_kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                         held[sym] = pos
                 else:
                     reason = "oversell"
-            out.append((tids[i], cur, reason is None, reason, cash, held.get(sym, [0.0, 0.0])[0]))
+            quantity, avg = held.get(sym, [0.0, 0.0])
+            out.append((tids[i], cur, reason is None, reason, cash, quantity, sym, times.iat[i], avg))
         if out:
-            yield pd.DataFrame(out, columns=[f.name for f in VALIDATION_SCHEMA.fields])
+            yield pd.DataFrame(out, columns=[f.name for f in VALIDATED_SCHEMA.fields])
 
 
-def validate_orders(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+def replay_accounts(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every order with its verdict and the portfolio's cash and position after it."""
     capital = accounts.select("portfolio_id", "initial_capital")
     cols = orders.join(capital, "portfolio_id", "left").select(
         "portfolio_id", "txn_id", "symbol", "side", "quantity", "price", "commission", "initial_capital", "ts"
     )
-    return sorted_fold(cols, ["portfolio_id"], ["ts", "txn_id"], validation_kernel, VALIDATION_SCHEMA)
+    return sorted_fold(cols, ["portfolio_id"], ["ts", "txn_id"], validation_kernel, VALIDATED_SCHEMA)
+
+
+def validate_orders(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    return replay_accounts(orders, accounts).select(VALIDATION_SCHEMA.fieldNames())
+
+
+TRADE_SCHEMA = T.StructType(
+    [
+        T.StructField("portfolio_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("txn_id", T.LongType()),
+        T.StructField("held_after", T.DoubleType()),
+        T.StructField("bought", T.DoubleType()),
+        T.StructField("sold", T.DoubleType()),
+        T.StructField("realised_gain", T.DoubleType()),
+        T.StructField("commission", T.DoubleType()),
+    ]
+)
+
+
+def trade_kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The orders that change a position, by the rules of ``holdings_kernel``,
+    with the money that each moved.  A sale counts for what was held; one without
+    a price lowers the position but moves no money."""
+    cur = None
+    q = avg = 0.0
+    for pdf in batches:
+        out = []
+        rows = zip(*(pdf[c] for c in ("portfolio_id", "symbol", "ts", "txn_id", "side", "quantity", "price", "commission")), strict=True)
+        for pid, sym, ts, txn, side, qty, price, commission in rows:
+            if (pid, sym) != cur:
+                cur, q, avg = (pid, sym), 0.0, 0.0
+            bought = sold = gain = 0.0
+            if side == "BUY":
+                if pd.isna(price):
+                    continue
+                bought = qty * price
+                avg = (q * avg + bought) / (q + qty)
+                q += qty
+            elif q > 0:
+                if pd.notna(price):
+                    sold = min(qty, q) * price
+                    gain = min(qty, q) * (price - avg)
+                q = max(q - qty, 0.0)
+            else:
+                continue
+            out.append((pid, sym, ts, txn, q, bought, sold, gain, 0.0 if pd.isna(commission) else commission))
+        if out:
+            yield pd.DataFrame(out, columns=TRADE_SCHEMA.fieldNames())
+
+
+def replay_trades(orders: DataFrame) -> DataFrame:
+    """Every order that changes a position, in (ts, txn_id) order per position."""
+    cols = orders.select("portfolio_id", "symbol", "ts", "txn_id", "side", "quantity", "price", "commission")
+    return sorted_fold(cols, ["portfolio_id", "symbol"], ["ts", "txn_id"], trade_kernel, TRADE_SCHEMA)
 
 
 BACKTEST_SCHEMA = T.StructType(

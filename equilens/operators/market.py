@@ -8,7 +8,7 @@ Sector roll-ups join a small dimension (size-checked broadcast).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilens.functions.columns import annualised_pct, ny_date, running, safe_div, series_window, trailing
@@ -220,3 +220,32 @@ def trailing_dividends(dividends: DataFrame, bars: DataFrame, as_of) -> DataFram
 
 def volatility_pct(std: F.Column) -> F.Column:
     return annualised_pct(std)
+
+
+def dividends_by_date(dividends: DataFrame) -> DataFrame:
+    """Dividend per share by symbol and New York ex-date; repeated rows count once."""
+    each = dividends.filter("amount IS NOT NULL").select("symbol", ny_date("ex_date").alias("ex_date"), "amount").distinct()
+    return each.groupBy("symbol", "ex_date").agg(F.sum("amount").alias("amount"))
+
+
+def adjusted_bars(bars: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Bars scaled down before each dividend, so that returns include the payouts.
+
+    ``dividends`` holds symbol, ex_date (a date) and amount, one row for each date.
+    A dividend lowers all earlier prices by its share of the last close before the
+    ex-date; without such a close, or if it is not smaller, it is skipped.  Bars
+    and dividends are ordered together, so each needs one look at its neighbours
+    and no join by date range.
+    """
+    payouts = dividends.select("symbol", F.col("ex_date").alias("trade_date"), "amount")
+    rows = bars.withColumn("amount", F.lit(None).cast("double")).unionByName(payouts, allowMissingColumns=True)
+    is_bar = F.col("amount").isNull()
+    # A dividend stands before the bar of its own day, which it doesn't change.
+    forward = running(Window.partitionBy("symbol").orderBy("trade_date", is_bar))
+    last_close = F.last("close", ignorenulls=True).over(forward)
+    backward = running(Window.partitionBy("symbol").orderBy(F.col("trade_date").desc(), is_bar.desc()))
+    rows = rows.withColumns({"_share": F.col("amount") / last_close, "_bars_after": F.count("close").over(backward)})
+    counts = (F.col("_share") < 1) & (F.col("_bars_after") > 0)
+    rows = rows.withColumn("factor", F.product(F.when(counts, 1 - F.col("_share")).otherwise(1.0)).over(backward))
+    prices = [(F.col(c) * F.col("factor")).alias(c) for c in ("open", "high", "low", "close")]
+    return rows.filter(is_bar).select("symbol", "trade_date", *prices, "volume", "factor")

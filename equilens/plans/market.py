@@ -131,6 +131,12 @@ def trailing_dividends(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     return mkt.trailing_dividends(read_table(spark, root, "dividend_events"), bars(spark, root, until=as_of), as_of)
 
 
+def adjusted_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars adjusted backwards for dividends, for returns that include them."""
+    dividends = mkt.dividends_by_date(read_table(spark, root, "dividend_events").filter("amount > 0"))
+    return mkt.adjusted_bars(bars(spark, root), dividends)
+
+
 def scan_fundamentals(spark: SparkSession, root: str) -> DataFrame:
     return fund.scan_fundamentals(read_table(spark, root, "listings"), read_table(spark, root, "company_facts"))
 

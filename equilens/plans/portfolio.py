@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equilens.operators import folds
+from equilens.operators import folds, history
 from equilens.operators import portfolio as pf
 from equilens.operators.reports import format_report_columns as format_columns
 from equilens.plans.common import DEFAULT_AS_OF, bars
@@ -109,6 +109,18 @@ def export_holdings(spark: SparkSession, root: str, out_dir: str | None = None)
     return sinks.write_csv(held, out_dir or scratch_path(spark, "holdings-csv"))
 
 
+def portfolio_history(spark: SparkSession, root: str) -> DataFrame:
+    """Value of every portfolio on every session, as it was held that day."""
+    accounts = read_table(spark, root, "accounts")
+    return history.portfolio_history(folds.replay_accounts(orders(spark, root), accounts), accounts, bars(spark, root))
+
+
+def annual_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Each portfolio's purchases, sales, realised gains, dividends and commissions by year."""
+    trades = folds.replay_trades(orders(spark, root))
+    return history.annual_statements(trades, read_table(spark, root, "dividend_events"), read_table(spark, root, "accounts"))
+
+
 # SQL statements stating what the lookup jobs return.
 CURRENT_PORTFOLIOS_SQL = """
 SELECT user_id, portfolio_id, cash, initial_capital, risk_tolerance, created_at FROM (
