@@ -318,5 +318,6 @@ def backtest_kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def run_backtests(signals: DataFrame) -> DataFrame:
     """``signals``: run_id, strategy, symbol, trade_date, close, signal, is_last and
-    the run parameters (initial_capital, position_size, stop_loss, take_profit, commission, slippage)."""
-    return sorted_fold(signals, ["run_id", "strategy", "symbol"], ["trade_date"], backtest_kernel, BACKTEST_SCHEMA)
+    the run parameters (initial_capital, position_size, stop_loss, take_profit, commission, slippage),
+    with all rows of a (strategy, symbol) in one partition."""
+    return signals.sortWithinPartitions("run_id", "strategy", "symbol", "trade_date").mapInPandas(backtest_kernel, BACKTEST_SCHEMA)

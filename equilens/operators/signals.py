@@ -174,6 +174,33 @@ def _crosses_below(a: Column, b: Column, ap: Column, bp: Column) -> Column:
 STRATEGIES = ["ma_crossover", "rsi_reversion", "macd_momentum", "bollinger"]
 
 
+def either(buy: Column, sell: Column) -> Column:
+    """A strategy's signal: +1, -1 or 0."""
+    return F.when(buy, 1).when(sell, -1).otherwise(0)
+
+
+def average_cross(fast: Column, slow: Column, fast_before: Column, slow_before: Column) -> Column:
+    now, before = (stable(fast), stable(slow)), (stable(fast_before), stable(slow_before))
+    return either(_crosses_above(*now, *before), _crosses_below(*now, *before))
+
+
+def rsi_return(rsi: Column, rsi_before: Column) -> Column:
+    low, high = F.lit(30.0), F.lit(70.0)
+    return either(_crosses_below(rsi, low, rsi_before, low), _crosses_above(rsi, high, rsi_before, high))
+
+
+def macd_cross(macd: Column, signal: Column, macd_before: Column, signal_before: Column) -> Column:
+    return either(_crosses_above(macd, signal, macd_before, signal_before), _crosses_below(macd, signal, macd_before, signal_before))
+
+
+def band_touch(close: Column, lower: Column, upper: Column, close_before: Column, lower_before: Column, upper_before: Column) -> Column:
+    now, before = stable(close), stable(close_before)
+    return either(
+        (now <= stable(lower)) & (before > stable(lower_before)),
+        (now >= stable(upper)) & (before < stable(upper_before)),
+    )
+
+
 def strategy_signals_wide(ind: DataFrame) -> DataFrame:
     """The four backtest strategies' +1 / -1 / 0 signals as columns.
 
@@ -187,24 +214,12 @@ def strategy_signals_wide(ind: DataFrame) -> DataFrame:
     def p(name: str) -> Column:
         return c(f"_{name}_p")
 
-    thirty, seventy = F.lit(30.0), F.lit(70.0)
-    s10, s30, p10, p30 = stable("sma10"), stable("sma30"), stable(p("sma10")), stable(p("sma30"))
-    ma = F.when(_crosses_above(s10, s30, p10, p30), 1).when(_crosses_below(s10, s30, p10, p30), -1)
-    rsi = F.when(_crosses_below(c("rsi14"), thirty, p("rsi14"), thirty), 1).when(
-        _crosses_above(c("rsi14"), seventy, p("rsi14"), seventy), -1
-    )
-    macd = F.when(_crosses_above(c("macd"), c("macd_signal"), c("macd_prev"), c("macd_signal_prev")), 1).when(
-        _crosses_below(c("macd"), c("macd_signal"), c("macd_prev"), c("macd_signal_prev")), -1
-    )
-    cl, lo, up = stable("close"), stable("bb_lower"), stable("bb_upper")
-    pcl, plo, pup = stable(p("close")), stable(p("bb_lower")), stable(p("bb_upper"))
-    boll = F.when((cl <= lo) & (pcl > plo), 1).when((cl >= up) & (pcl < pup), -1)
     df = df.withColumns(
         {
-            "sig_ma_crossover": F.coalesce(ma, F.lit(0)),
-            "sig_rsi_reversion": F.coalesce(rsi, F.lit(0)),
-            "sig_macd_momentum": F.coalesce(macd, F.lit(0)),
-            "sig_bollinger": F.coalesce(boll, F.lit(0)),
+            "sig_ma_crossover": average_cross(c("sma10"), c("sma30"), p("sma10"), p("sma30")),
+            "sig_rsi_reversion": rsi_return(c("rsi14"), p("rsi14")),
+            "sig_macd_momentum": macd_cross(c("macd"), c("macd_signal"), c("macd_prev"), c("macd_signal_prev")),
+            "sig_bollinger": band_touch(c("close"), c("bb_lower"), c("bb_upper"), p("close"), p("bb_lower"), p("bb_upper")),
         }
     )
     return df.drop(*[f"_{k}_p" for k in lag])
