@@ -32,6 +32,8 @@ BLOCK = 1024
 # A cell's vectors are dealt to so many tasks.
 SLICES = 4
 FIRST_RADIUS = 1.0
+# Vectors that point the same way are never told apart by a smaller radius.
+LEAST_RADIUS = 1e-6
 
 
 class CoverTree:
@@ -45,7 +47,7 @@ class CoverTree:
         # Each level: centres, the covering radius of each, and each point's centre.
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         radius, nodes = FIRST_RADIUS, np.zeros(len(ids), np.int64)
-        while len(centres := self._net(apart, nodes, radius)[0]) <= len(ids) // 2:
+        while radius > LEAST_RADIUS and len(centres := self._net(apart, nodes, radius)[0]) <= len(ids) // 2:
             centres, nodes = self._net(apart, nodes, radius)
             reach = np.zeros(len(centres))
             np.maximum.at(reach, nodes, apart[centres[nodes], np.arange(len(ids))])

@@ -86,3 +86,9 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, data_dir):
     assert good.columns == distinct.columns == docs.columns
     assert 0 < distinct.count() < good.count() < docs.count()
     assert run(spark, data_dir).count() > 0
+
+
+def test_vectors_that_point_the_same_way_are_linked(spark):
+    rows = [(i, [x * (1 + i) for x in (3.0, 1.0, 2.0)], 1) for i in range(12)] + [(20 + i, [-(1.0 + i), 0.3, 0.7], 1) for i in range(2)]
+    got = {r["id"]: (r["n_links"], r["component_id"]) for r in near_vectors.link_vectors(spark.createDataFrame(rows, "id long, vector array<double>, `group` int"), 0.999).collect()}
+    assert [got[i] for i in range(12)] == [(11, 0)] * 12
