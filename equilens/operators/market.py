@@ -170,17 +170,17 @@ def sector_correlations(bars: DataFrame, listings: DataFrame, as_of=None, months
         F.var_pop("rb").alias("_vb"),
         F.corr("ra", "rb").alias("_r"),
     )
-    names = sd.select("sector").distinct()
+    names = listings.filter(F.col("sector") != BENCHMARKS).select("sector").distinct()
     both = names.withColumnRenamed("sector", "sector_a").join(names.withColumnRenamed("sector", "sector_b"), F.col("sector_a") < F.col("sector_b"))
-    # Sectors without a shared date are a pair too.
+    # Sectors without a shared date, or without any return, are a pair too.
     stats = both.join(stats, ["sector_a", "sector_b"], "left").withColumn("days", F.coalesce("days", F.lit(0)))
     good = (F.col("days") >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0)
     one_way = stats.select("sector_a", "sector_b", F.when(good, F.col("_r")).alias("correlation"), "days")
     other_way = one_way.select(
         F.col("sector_b").alias("sector_a"), F.col("sector_a").alias("sector_b"), "correlation", "days"
     )
-    selves = sd.groupBy("sector").agg(F.count(F.lit(1)).alias("days")).select(
-        F.col("sector").alias("sector_a"), F.col("sector").alias("sector_b"), F.lit(1.0).alias("correlation"), "days"
+    selves = names.join(sd.groupBy("sector").agg(F.count(F.lit(1)).alias("days")), "sector", "left").select(
+        F.col("sector").alias("sector_a"), F.col("sector").alias("sector_b"), F.lit(1.0).alias("correlation"), F.coalesce("days", F.lit(0)).alias("days")
     )
     return one_way.unionByName(other_way).unionByName(selves)
 

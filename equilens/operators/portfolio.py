@@ -185,8 +185,9 @@ def holdings_history(holdings: DataFrame, bars: DataFrame, as_of, since=None) ->
     """Value of each portfolio's current positions on every session up to ``as_of``
     (from ``since`` on, when given), quantities held constant.
 
-    A position is valued at its last close on or before the session.  The series
-    of a portfolio starts when all its positions have one.
+    A position is valued at its last close on or before the session; one whose
+    symbol never had a bar counts at its average cost.  The series of a portfolio
+    starts when all its other positions have a close.
     """
     bars = with_as_of(bars, as_of).filter(F.col("close").isNotNull()).select("symbol", "trade_date", "close")
     # One row per session, so the unpartitioned window stays small.
@@ -196,9 +197,12 @@ def holdings_history(holdings: DataFrame, bars: DataFrame, as_of, since=None) ->
     closes = dated.select("symbol", "close", F.explode(F.sequence("_n", "_to")).alias("_n")).join(sessions, "_n")
     if since is not None:
         closes = closes.filter(F.col("trade_date") >= F.lit(since).cast("date"))
-    held = holdings.select("portfolio_id", "symbol", "quantity").withColumn("_held", F.count("*").over(Window.partitionBy("portfolio_id")))
+    own = Window.partitionBy("portfolio_id")
+    held = holdings.join(bars.select("symbol", F.lit(True).alias("_traded")).distinct(), "symbol", "left")
+    at_cost = F.sum(F.when(F.col("_traded").isNull(), F.col("quantity") * F.col("avg_price")).otherwise(0.0)).over(own)
+    held = held.select("portfolio_id", "symbol", "quantity", F.count("_traded").over(own).alias("_held"), at_cost.alias("_at_cost"))
     daily = held.join(closes, "symbol").groupBy("portfolio_id", "trade_date")
-    value = daily.agg(F.sum(F.col("quantity") * F.col("close")).alias("value"), F.count("*").alias("_priced"), F.first("_held").alias("_held"))
+    value = daily.agg((F.sum(F.col("quantity") * F.col("close")) + F.first("_at_cost")).alias("value"), F.count("*").alias("_priced"), F.first("_held").alias("_held"))
     return value.filter("_priced = _held").select("portfolio_id", "trade_date", "value")
 
 

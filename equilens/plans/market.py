@@ -91,8 +91,12 @@ def load_universe(spark: SparkSession, root: str) -> DataFrame:
     return feeds.load_universe(read_table(spark, root, "listings"))
 
 
-def resample_bars(spark: SparkSession, root: str, unit: str = "week") -> DataFrame:
-    return bar_src.resample_bars(bars(spark, root), unit)
+def resample_bars(spark: SparkSession, root: str, unit: str | None = None) -> DataFrame:
+    """Bars per week or month; without a unit, both."""
+    daily = bars(spark, root)
+    if unit is not None:
+        return bar_src.resample_bars(daily, unit)
+    return bar_src.resample_bars(daily, "week").unionByName(bar_src.resample_bars(daily, "month"))
 
 
 def sector_bars(spark: SparkSession, root: str, sector: str = "financial") -> DataFrame:
@@ -271,10 +275,10 @@ FROM (
 """
 
 RESAMPLE_BARS_SQL = f"""
-SELECT symbol, 'week' AS unit, CAST(date_trunc('week', trade_date) AS DATE) AS period_start,
+SELECT symbol, unit, CAST(date_trunc(unit, trade_date) AS DATE) AS period_start,
   first(open ORDER BY trade_date) AS open, max(high) AS high, min(low) AS low,
   last(close ORDER BY trade_date) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
-FROM ({VALID_BARS_SQL}) GROUP BY ALL
+FROM ({VALID_BARS_SQL}), (VALUES ('week'), ('month')) units (unit) GROUP BY ALL
 """
 
 LOAD_UNIVERSE_SQL = """
@@ -502,14 +506,18 @@ sd AS (
   WHERE l.sector <> 'benchmarks' AND b.r IS NOT NULL AND b.trade_date <= d.as_of AND b.trade_date >= d.as_of - INTERVAL 6 MONTH
   GROUP BY l.sector, b.trade_date
 ),
+names AS (SELECT DISTINCT sector FROM listings WHERE sector <> 'benchmarks'),
 pairs AS (
   SELECT a.sector AS sector_a, c.sector AS sector_b, count(*) AS days, var_pop(a.r) AS va, var_pop(c.r) AS vb, corr(a.r, c.r) AS rho
   FROM sd a JOIN sd c ON a.trade_date = c.trade_date AND a.sector < c.sector GROUP BY a.sector, c.sector
 ),
-one AS (SELECT sector_a, sector_b, CASE WHEN days >= 2 AND va > 0 AND vb > 0 THEN rho END AS correlation, days FROM pairs)
+one AS (
+  SELECT a.sector AS sector_a, c.sector AS sector_b, CASE WHEN days >= 2 AND va > 0 AND vb > 0 THEN rho END AS correlation, coalesce(days, 0) AS days
+  FROM names a JOIN names c ON a.sector < c.sector LEFT JOIN pairs ON sector_a = a.sector AND sector_b = c.sector
+)
 SELECT * FROM one
 UNION ALL SELECT sector_b, sector_a, correlation, days FROM one
-UNION ALL SELECT sector, sector, 1.0, count(*) FROM sd GROUP BY sector
+UNION ALL SELECT n.sector, n.sector, 1.0, count(sd.sector) FROM names n LEFT JOIN sd USING (sector) GROUP BY n.sector
 """
 
 

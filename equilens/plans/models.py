@@ -62,9 +62,8 @@ def fit(spark: SparkSession, root: str, settings: mdl.EnsembleSettings = mdl.COM
     """
     rows = model_rows(spark, root).checkpoint()
     train = validation_split(rows.filter(F.col("split") == "train"), settings.validation_share)
-    features = selected_features(train.filter(F.col("part") == "fit"))
     model = mdl.fit_signal_model(
-        train.filter(F.col("part") == "fit"), features, settings, validation=train.filter(F.col("part") == "validate")
+        train.filter(F.col("part") == "fit"), fe.COMPACT_FEATURES, settings, validation=train.filter(F.col("part") == "validate")
     )
     model.version = data_version(rows)
     path = path or scratch_path(spark, "signal-model")

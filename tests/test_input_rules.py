@@ -32,9 +32,11 @@ def test_missing_bar_keeps_the_last_close(spark):
     days = [dt.date(2024, 1, d) for d in (2, 3, 4, 5)]
     closes = [("AAAAA", d, 10.0) for d in days] + [("BBBBB", d, c) for d, c in zip(days, (None, 20.0, None, 30.0), strict=True) if c]
     table = spark.createDataFrame(closes, "symbol string, trade_date date, close double")
-    held = spark.createDataFrame([(1, "AAAAA", 1.0), (1, "BBBBB", 2.0)], "portfolio_id long, symbol string, quantity double")
-    got = {r["trade_date"].day: r["value"] for r in portfolio.holdings_history(held, table, dt.date(2024, 1, 5)).collect()}
-    assert got == {3: 50.0, 4: 50.0, 5: 70.0}
+    held = spark.createDataFrame([(1, "AAAAA", 1.0, 9.0), (1, "BBBBB", 2.0, 9.0), (2, "AAAAA", 1.0, 9.0), (2, "CCCCC", 2.0, 4.0)], "portfolio_id long, symbol string, quantity double, avg_price double")
+    history = portfolio.holdings_history(held, table, dt.date(2024, 1, 5)).collect()
+    assert {r["trade_date"].day: r["value"] for r in history if r["portfolio_id"] == 1} == {3: 50.0, 4: 50.0, 5: 70.0}
+    # A symbol that never had a bar counts at its average cost.
+    assert {r["trade_date"].day: r["value"] for r in history if r["portfolio_id"] == 2} == dict.fromkeys((2, 3, 4, 5), 18.0)
 
 
 def test_sectors_without_a_shared_date_are_a_pair(spark):

@@ -1,7 +1,7 @@
 """Physical plan shapes: one exchange per bar series, no row-at-a-time Python,
 filters and bounds reaching the scan."""
 
-from equilens.plans import market, signals, watchlists
+from equilens.plans import common, market, signals, watchlists
 
 
 def _plan(df) -> str:
@@ -9,7 +9,7 @@ def _plan(df) -> str:
 
 
 def test_indicators_use_one_exchange_and_one_arrow_pass(spark, data_dir):
-    plan = _plan(signals.all_indicators(spark, data_dir))
+    plan = _plan(common.indicators(spark, data_dir))
     assert plan.count("Exchange hashpartitioning(symbol") == 1
     assert plan.count("FlatMapGroupsInPandas") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -17,7 +17,7 @@ def test_indicators_use_one_exchange_and_one_arrow_pass(spark, data_dir):
 
 
 def test_board_bounds_the_bar_scan(spark, data_dir):
-    plan = _plan(signals.signal_board(spark, data_dir))
+    plan = _plan(signals.board_rows(spark, data_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "daily_bars" in line]
     assert scan and all("LessThan(ts" in line for line in scan)
 

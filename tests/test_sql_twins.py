@@ -35,7 +35,7 @@ MARKET_CASES = [
     ("latest_quotes", mp.latest_quotes, mp.LATEST_QUOTES_SQL, ["symbol"]),
     ("price_summary", mp.price_summary, mp.PRICE_SUMMARY_SQL, ["symbol"]),
     ("period_returns", mp.period_returns, mp.PERIOD_RETURNS_SQL, ["symbol"]),
-    ("resample_bars", mp.resample_bars, mp.RESAMPLE_BARS_SQL, ["symbol", "period_start"]),
+    ("resample_bars", mp.resample_bars, mp.RESAMPLE_BARS_SQL, ["symbol", "unit", "period_start"]),
     ("load_universe", mp.load_universe, mp.LOAD_UNIVERSE_SQL, ["symbol"]),
     ("sector_bars", mp.sector_bars, mp.SECTOR_BARS_SQL, ["symbol", "trade_date"]),
     ("sector_momentum", mp.sector_momentum, mp.SECTOR_MOMENTUM_SQL, ["sector"]),
@@ -105,6 +105,6 @@ def test_position_values_match_sql_given_holdings(spark, data_dir, duck):
 
 def test_monthly_resample_matches_sql(spark, data_dir, duck):
     got = mp.resample_bars(spark, data_dir, unit="month").toPandas()
-    sql = mp.RESAMPLE_BARS_SQL.replace("'week' AS unit", "'month' AS unit").replace("date_trunc('week'", "date_trunc('month'")
+    sql = f"SELECT * FROM ({mp.RESAMPLE_BARS_SQL}) WHERE unit = 'month'"
     want = duck.sql(sql).df()
     assert_same(got, want[list(got.columns)], ["symbol", "period_start"])
