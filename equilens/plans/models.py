@@ -16,6 +16,7 @@ from equilens.functions.columns import series_window
 from equilens.functions.json_columns import indicators_to_json
 from equilens.operators import features as fe
 from equilens.operators import models as mdl
+from equilens.operators import retraining
 from equilens.operators.forest_grid import forest_nodes, grid_hits
 from equilens.operators.oversample import oversample as smote
 from equilens.plans import features as feature_plans
@@ -85,6 +86,13 @@ def train_signal_model(spark: SparkSession, root: str, out_dir: str | None = Non
     return metrics
 
 
+def retraining_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """A model for every quarter, trained on the past alone and measured on that
+    quarter; the models are saved in ``out_dir`` (default: a new folder)."""
+    rows = retraining.dated_rows(feature_plans.labelled_compact(spark, root))
+    return retraining.retraining_history(rows, out_dir or scratch_path(spark, "quarterly-models"))
+
+
 def latest_feature_rows(spark: SparkSession, root: str, features: list[str]) -> DataFrame:
     """Each symbol's last bar, when all model features are present on it."""
     feats = fe.compact_features(feature_plans.bars(spark, root)).select(*KEY, "close", *fe.COMPACT_FEATURES)
