@@ -6,13 +6,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equilens.functions.columns import series_window
+from equilens.functions.columns import series_window, trailing
 from equilens.functions.json_columns import indicators_to_json
 from equilens.operators import features as fe
 from equilens.operators import models as mdl
@@ -20,6 +22,8 @@ from equilens.operators import retraining
 from equilens.operators.forest_grid import forest_nodes, grid_hits
 from equilens.operators.oversample import oversample as smote
 from equilens.plans import features as feature_plans
+from equilens.plans import sentiment as sentiment_plans
+from equilens.plans.common import indicators
 from equilens.session import scratch_path
 from equilens.sources import sinks
 
@@ -40,19 +44,22 @@ def validation_split(train: DataFrame, share: float) -> DataFrame:
     return train.withColumn("part", F.when(k > F.floor(n * (1 - share)), "validate").otherwise("fit"))
 
 
-def selected_features(train: DataFrame, cols=fe.COMPACT_FEATURES) -> list[str]:
-    """Features that pass the variance and correlation rules on training rows."""
-    var = {r["feature"]: r["kept"] for r in fe.variance_filter(train, cols).collect()}
-    cor = {r["feature"]: r["kept"] for r in fe.correlation_filter(train, cols).collect()}
-    kept = [c for c in cols if var.get(c) and cor.get(c)]
-    if not kept:
-        raise ValueError("no feature passes the variance and correlation rules")
-    return kept
+def selected_features(train: DataFrame, cols: list[str], most: int = 50, label: str = "label") -> list[str]:
+    """The ``most`` telling of the features that pass the variance and correlation
+    rules, judged by the rows given: pass training rows only."""
+    varied = {r["feature"] for r in fe.variance_filter(train, cols).filter("kept").collect()}
+    if not varied:
+        raise ValueError("no feature passes the variance rule")
+    vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(train).select("_v")
+    related = np.abs(np.tril(Correlation.corr(vectors, "_v").first()[0].toArray(), -1))  # with earlier features only
+    apart = [c for c, r in zip(cols, np.nan_to_num(related).max(axis=1), strict=True) if r <= 0.95 and c in varied]
+    best = fe.select_k_best(train, most, label, apart).filter("kept").orderBy("rank")
+    return [r["feature"] for r in best.collect()]
 
 
-def data_version(rows: DataFrame) -> str:
+def data_version(rows: DataFrame, features=fe.COMPACT_FEATURES) -> str:
     """A name for the model that these rows give: it changes when any of them does."""
-    mark = F.bit_xor(F.xxhash64(*KEY, "label", "split", *fe.COMPACT_FEATURES))
+    mark = F.bit_xor(F.xxhash64(*KEY, "label", "split", *features))
     return rows.agg(F.concat_ws("-", F.count(F.lit(1)), F.lower(F.hex(mark)))).first()[0]
 
 
@@ -72,16 +79,84 @@ def fit(spark: SparkSession, root: str, settings: mdl.EnsembleSettings = mdl.COM
     return model, path, rows
 
 
+def full_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every engineered and sentiment feature of each bar; names start with ``f_``."""
+    news = feature_plans.sentiment_features(spark, root)
+    news = news.select(*KEY, *[F.col(c).alias(f"f_news_{c}") for c in news.columns if c not in KEY])
+    return feature_plans.ml_features(spark, root).join(news, KEY)
+
+
+def fit_full(spark: SparkSession, root: str, path: str, settings: mdl.EnsembleSettings = mdl.FULL):
+    """Fit and save the full-feature model, which learns the adaptive label.
+
+    Returns (model, split-tagged rows, features of every bar).
+    """
+    table = full_features(spark, root).join(feature_plans.training_labels(spark, root).select(*KEY, "adaptive_label"), KEY).checkpoint()
+    names = [c for c in table.columns if c.startswith("f_")]
+    filled = table.filter("adaptive_label IS NOT NULL").agg(*[F.count(c).alias(c) for c in names]).first()
+    names = [c for c in names if filled[c]]
+    rows = fe.pooled_rows(table, "adaptive_label", names).withColumn("label", F.col("adaptive_label"))
+    rows = fe.time_split(rows).checkpoint()
+    train = validation_split(rows.filter("split = 'train'"), settings.validation_share).checkpoint()
+    fitted = train.filter("part = 'fit'")
+    features = selected_features(fitted, names)
+    model = mdl.fit_signal_model(fitted, features, settings, validation=train.filter("part = 'validate'"))
+    model.version = data_version(rows, names)
+    model.save(spark, path)
+    return model, rows, table
+
+
+def split_metrics(model: mdl.SignalModel, rows: DataFrame) -> DataFrame:
+    """Rows, accuracy and weighted F1 on the train and the test split."""
+    scored = model.transform(rows).select("split", "label", "prediction").checkpoint()
+    each = [mdl.evaluate(scored.filter(F.col("split") == s)).select(F.lit(s).alias("split"), "*") for s in ("train", "test")]
+    return each[0].unionByName(each[1])
+
+
+def prediction_report(spark: SparkSession, root: str, out_dir: str | None = None, settings: mdl.EnsembleSettings = mdl.FULL) -> DataFrame:
+    """Each symbol's latest call by the full-feature model, with what a reader needs
+    to judge it: indicators, price levels, trend, sentiment and the model's ten most
+    important features.
+
+    The model, its metrics and a history of predictions are kept in ``out_dir``
+    (default: a new folder).  The history has one row per symbol, date and model
+    version, so a rerun on the same tables adds nothing.
+    """
+    out_dir = out_dir or scratch_path(spark, "prediction-report")
+    model, rows, table = fit_full(spark, root, f"{out_dir}/model", settings)
+    sinks.write_json(split_metrics(model, rows).coalesce(1), f"{out_dir}/metrics")
+
+    latest = table.withColumn("_newest", F.max("trade_date").over(Window.partitionBy("symbol"))).filter("trade_date = _newest")
+    complete = latest.dropna(subset=model.features).select(*KEY, *model.features)
+    calls = ["signal", "confidence", "prob_sell", "prob_hold", "prob_buy"]
+    called = model.transform(complete).select(*KEY, *calls)
+
+    month = trailing(series_window(), 20)
+    full = F.count("*").over(month) == 20
+    levels = {"support": F.when(full, F.min("low").over(month)), "resistance": F.when(full, F.max("high").over(month))}
+    shown = indicators(spark, root).withColumns(levels)
+    above = (F.col("close") > F.col("sma20")) & (F.col("close") > F.col("sma50"))
+    shown = shown.withColumn("trend", F.when(above, "Bullish").otherwise("Bearish"))
+    context = ["close", "rsi14", "macd", "sma20", "volatility20", "support", "resistance", "trend"]
+    last = shown.groupBy("symbol").agg(F.max_by(F.struct("trade_date", *context), "trade_date").alias("_l")).select("symbol", "_l.*")
+
+    importances = model.importances()
+    top = sorted(importances, key=lambda f: (-importances[f], f))[:10]
+    news = sentiment_plans.attach_sentiment(spark, root).select(*KEY, "sentiment")
+    report = last.join(called, KEY, "left").join(news, KEY, "left").select(
+        *KEY, *calls, *context, "sentiment", F.array(*[F.lit(f.removeprefix("f_")) for f in top]).alias("top_features")
+    ).checkpoint()
+    stamped = report.withColumn("model_version", F.lit(model.version))
+    sinks.append_new(spark, stamped, f"{out_dir}/history", [*KEY, "model_version"])
+    return report
+
+
 def train_signal_model(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Fit the model on training rows and report rows, accuracy and weighted F1
     on the train and test splits; the model is saved (to ``out_dir/model``
     when given) and the metrics are written next to it as JSON."""
     model, path, rows = fit(spark, root, path=f"{out_dir}/model" if out_dir else None)
-    scored = model.transform(rows)
-    metrics = mdl.evaluate(scored.filter(F.col("split") == "train")).select(F.lit("train").alias("split"), "*").unionByName(
-        mdl.evaluate(scored.filter(F.col("split") == "test")).select(F.lit("test").alias("split"), "*")
-    )
-    metrics = metrics.checkpoint()
+    metrics = split_metrics(model, rows).checkpoint()
     sinks.write_json(metrics.coalesce(1), f"{out_dir or path}/metrics")
     return metrics
 
