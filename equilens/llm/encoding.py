@@ -12,15 +12,17 @@ import os
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count, islice
+from itertools import chain, compress, count, islice
 from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Words remembered by one Python worker before it starts afresh (about 80 MB).
+# Words remembered by one Python worker before it forgets those met once (about 80 MB).
 WORDS_KEPT = 1 << 19
+# New words that are encoded as one input.
+WORDS_AN_INPUT = 64
 
 
 def read_tokenizer(path: str) -> str:
@@ -34,34 +36,58 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self._forget()
-
-    def _forget(self) -> None:
         # Looking up a new word gives it the next number.
         self.index: defaultdict[str, int] = defaultdict(count().__next__)
         self.length = np.zeros(1 << 16, np.int64)
         self.start = np.zeros(1 << 16, np.int64)
+        self.met = np.zeros(1 << 16, np.int64)
         self.pool = np.zeros(1 << 18, np.uint32)
         self.used = 0
 
+    def _forget(self) -> None:
+        """Keep the words met more than once, unless they are too many themselves."""
+        kept = self.met[: len(self.index)] > 1
+        if kept.sum() > WORDS_KEPT // 2:
+            kept[:] = False
+        words = list(compress(self.index, kept))
+        self.index = defaultdict(count(len(words)).__next__, zip(words, range(len(words)), strict=True))
+        length, start = self.length[: len(kept)][kept], self.start[: len(kept)][kept]
+        sizes = np.maximum(length, 0)
+        begins = np.cumsum(sizes) - sizes
+        self.used = int(sizes.sum())
+        self.pool[: self.used] = self.pool[np.repeat(start - begins, sizes) + np.arange(self.used)]
+        self.length[: len(words)], self.start[: len(words)] = length, begins
+        self.met[:] = 0
+
     def _learn(self, first: int) -> None:
-        """Encode the words that were numbered from ``first`` on."""
+        """Encode the words that were numbered from ``first`` on.
+
+        Many words share one input, which takes half the time of an input for
+        each; a token belongs to the word in whose part of the input it begins.
+        """
         words = list(islice(reversed(self.index), len(self.index) - first))[::-1]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
         # Spaces that touch other white space are cut differently in context:
         # length -1 marks such a word, and its text is then encoded as a whole.
-        plain = [w != "" and not w[-1].isspace() and not w[0].isspace() for w in words]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        total = int(lengths.sum())
+        plain = np.array([w != "" and not w[-1].isspace() and not w[0].isspace() for w in words])
+        whole = [w for w, p in zip(words, plain, strict=True) if p]
+        inputs = [" " + " ".join(whole[i : i + WORDS_AN_INPUT]) for i in range(0, len(whole), WORDS_AN_INPUT)]
+        found = self.tokenizer.encode_batch(inputs, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+        begins = np.fromiter((start for e in found for start, _ in e.offsets), np.int64, len(ids))
+        before = np.cumsum([0, *map(len, inputs)])[:-1]
+        begins += np.repeat(before, [len(e.ids) for e in found])
+        parts = np.cumsum([0, *(len(w) + 1 for w in whole)])[:-1]
+        lengths = np.full(len(words), -1)
+        lengths[plain] = np.bincount(np.searchsorted(parts, begins, "right") - 1, minlength=len(whole))
         while first + len(words) > len(self.length):
-            self.length, self.start = np.resize(self.length, 2 * len(self.length)), np.resize(self.start, 2 * len(self.start))
-        while self.used + total > len(self.pool):
+            self.length, self.start, self.met = (np.concatenate([a, np.zeros_like(a)]) for a in (self.length, self.start, self.met))
+        while self.used + len(ids) > len(self.pool):
             self.pool = np.resize(self.pool, 2 * len(self.pool))
-        new = slice(first, first + len(words))
-        self.start[new] = self.used + np.cumsum(lengths) - lengths
-        self.length[new] = np.where(plain, lengths, -1)
-        self.pool[self.used : self.used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
-        self.used += total
+        new, sizes = slice(first, first + len(words)), np.maximum(lengths, 0)
+        self.start[new] = self.used + np.cumsum(sizes) - sizes
+        self.length[new] = lengths
+        self.pool[self.used : self.used + len(ids)] = ids
+        self.used += len(ids)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and how many each text has."""
@@ -80,6 +106,7 @@ class WordEncoder:
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         if len(self.index) > known:
             self._learn(known)
+        self.met += np.bincount(at, minlength=len(self.met))
         lengths = self.length[at]
         ends = np.cumsum(counts)
         odd = np.concatenate([[0], np.cumsum(lengths < 0)])
