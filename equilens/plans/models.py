@@ -4,8 +4,6 @@ walk-forward forest search and minority oversampling."""
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -220,50 +218,47 @@ def background_rows(rows: DataFrame, features: list[str], size: int = 100) -> li
 
 
 def shapley_values(spark: SparkSession, root: str, background: int = 100) -> DataFrame:
-    """Exact interventional Shapley values of the predicted class's probability.
+    """Shapley values of the predicted class's probability, by permutation sampling."""
+    model, _, rows = fit(spark, root)
+    target = latest_feature_rows(spark, root, model.features)
+    return attribute(model, target, background_rows(rows, model.features, background))
+
 
-    For each scored row every coalition S of the model's features is scored
-    against each background row (features outside S taken from it); v(S) is
-    the mean, and contributions are the Shapley-weighted differences.  The
-    background is a fixed-size sample, so the work is rows x 2^d x background
-    model evaluations, all inside Spark.
+def attribute(model, target: DataFrame, background: list[dict]) -> DataFrame:
+    """What each feature adds to the probability of the class predicted for ``target``.
+
+    Each row starts as every background row in turn and takes over its own
+    features one by one, in an order drawn by a hash; every second background row
+    uses the order before it backwards.  A feature's contribution is the mean step
+    that it makes.  The steps of a walk add up to its whole way, so base and
+    contributions add up to the predicted probability.  The work is rows x
+    background x (features + 1).
     """
-    model, _, rows = fit(spark, root)
     feats = model.features
-    d = len(feats)
-    target = model.transform(latest_feature_rows(spark, root, feats)).select("symbol", *feats, F.col("prediction").alias("_cls"))
-    bg = background_rows(rows, feats, background)
-    bg_array = F.array(*[F.struct(*[F.lit(float(r[f])).alias(f) for f in feats]) for r in bg])
-    masks = F.sequence(F.lit(0), F.lit(2**d - 1))
-    expanded = target.select("symbol", "_cls", *[F.col(f).alias(f"_x_{f}") for f in feats], F.explode(masks).alias("_mask")).select(
-        "*", F.explode(bg_array).alias("_z")
+    cls = F.when(F.col("prediction") == 0, "prob_sell").when(F.col("prediction") == 1, "prob_hold").otherwise("prob_buy")
+    own = model.transform(target).select("symbol", cls.alias("_cls"), *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(feats)])
+    others = F.array(*[F.struct(*[F.lit(float(r[f])).alias(f"_z{i}") for i, f in enumerate(feats)]) for r in background])
+    walks = own.select("*", F.posexplode(others).alias("_walk", "_z")).select("*", "_z.*").drop("_z")
+    back = F.when(F.col("_walk") % 2 == 1, -1).otherwise(1)
+    keys = [F.shiftright(F.xxhash64("symbol", F.floor(F.col("_walk") / 2), F.lit(i)), 1) * back for i in range(len(feats))]
+    walks = walks.withColumns({f"_k{i}": k for i, k in enumerate(keys)})
+    places = [sum(((F.col(f"_k{j}") < F.col(f"_k{i}")).cast("int") for j in range(len(feats)) if j != i), F.lit(0)) for i in range(len(feats))]
+    steps = walks.select("*", F.array(*places).alias("_places"), F.explode(F.sequence(F.lit(0), F.lit(len(feats)))).alias("_step"))
+    taken = [F.when(F.col("_places")[i] < F.col("_step"), F.col(f"_x{i}")).otherwise(F.col(f"_z{i}")).alias(f) for i, f in enumerate(feats)]
+    # Few rows become many: deal them out before the model scores them.
+    dealt = steps.select("symbol", "_cls", "_places", "_step", *taken).repartition(spark_partitions(target.sparkSession), "symbol", "_places", "_step")
+    chance = F.when(F.col("_cls") == "prob_sell", F.col("prob_sell")).when(F.col("_cls") == "prob_hold", F.col("prob_hold")).otherwise(F.col("prob_buy"))
+    scored = model.transform(dealt).select("symbol", "_places", "_step", chance.alias("_p"))
+    made = [F.when(F.col("_places")[i] == F.col("_step") - 1, F.col("_p")).when(F.col("_places")[i] == F.col("_step"), -F.col("_p")).otherwise(0.0) for i in range(len(feats))]
+    sums = scored.groupBy("symbol").agg(
+        F.avg(F.when(F.col("_step") == 0, F.col("_p"))).alias("base"), *[(F.sum(m) / len(background)).alias(f"_c{i}") for i, m in enumerate(made)]
     )
-    mixed = expanded.select(
-        "symbol", "_cls", "_mask",
-        *[F.when(F.shiftright("_mask", i).bitwiseAND(1) == 1, F.col(f"_x_{f}")).otherwise(F.col(f"_z.{f}")).alias(f) for i, f in enumerate(feats)],
-    )
-    probs = model.transform(mixed).select(
-        "symbol", "_mask", F.when(F.col("_cls") == 0, F.col("prob_sell")).when(F.col("_cls") == 1, F.col("prob_hold")).otherwise(F.col("prob_buy")).alias("_p")
-    )
-    v = probs.groupBy("symbol", "_mask").agg(F.avg("_p").alias("_v"))
-    weights = [math.factorial(s) * math.factorial(d - s - 1) / math.factorial(d) for s in range(d)]
-    wcol = F.array(*[F.lit(w) for w in weights])
-    size = F.bit_count("_mask")
-    terms = v.select(
-        "symbol", "_mask", "_v",
-        F.explode(F.array(*[
-            F.struct(
-                F.lit(f).alias("feature"),
-                F.when(F.shiftright("_mask", i).bitwiseAND(1) == 1, F.element_at(wcol, size.cast("int")) * F.col("_v"))
-                .otherwise(-F.element_at(wcol, size.cast("int") + 1) * F.col("_v")).alias("_t"),
-            )
-            for i, f in enumerate(feats)
-        ])).alias("_e"),
-    )
-    contrib = terms.groupBy("symbol", F.col("_e.feature").alias("feature")).agg(F.sum("_e._t").alias("contribution"))
-    base = v.filter(F.col("_mask") == 0).select("symbol", F.col("_v").alias("base"))
-    values = target.select("symbol", F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in feats])).alias("_f")).select("symbol", "_f.*")
-    return contrib.join(values, ["symbol", "feature"]).join(base, "symbol").select("symbol", "feature", "value", "contribution", "base")
+    each = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"_x{i}").alias("value"), F.col(f"_c{i}").alias("contribution")) for i, f in enumerate(feats)])
+    return sums.join(own, "symbol").select("symbol", F.inline(each), "base")
+
+
+def spark_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def attribution_summary(spark: SparkSession, root: str, top: int = 15) -> DataFrame:
