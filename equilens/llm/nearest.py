@@ -2,53 +2,75 @@
 
 Pivots divide the space into cells.  For every cell of queries, the candidates'
 distances to the pivots bound how far its nearest neighbours can be, and a
-candidate goes only to the cells that it can matter to.  There, blocks of queries
-meet blocks of candidates, and each query keeps its best.
+candidate goes only to the cells that it can matter to.  There it streams past
+the cell's queries, each of which keeps its best.
 
 An extra coordinate makes all candidates equally long; the order by distance is
 then the order by inner product.
 
 Edge cases: vectors that are null or hold null or non-finite components take no
-part, nor do those of another length than the commonest; ties go to the smaller
-id; repeated rows are candidates each, but a row is never its own neighbour; with
+part; vectors of different lengths are not compared; ties go to the smaller id;
+repeated rows are candidates each, but a row is never its own neighbour; with
 fewer candidates than asked for, all are returned; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilens.llm.store import stored
-from equilens.llm.vectors import blocks, distances, matrix, pick_pivots, unpack, usable
+from equilens.llm.vectors import PIVOTS, blocks, distances, matrix, pick_pivots, unpack, usable
 from equilens.session import read_table
 
-QUERY_BLOCK, CANDIDATE_BLOCK = 512, 4096
-# Each cell's candidates are dealt to so many tasks; its queries go to all of them.
-SLICES = 8
-# Query blocks whose best rows a task holds at once.
-HELD = 256
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best columns of every row, ties to the smaller id: row, id, score."""
-    k = min(k, scores.shape[1])
-    order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :k] if scores.shape[1] <= 4 * k else None
-    if order is None:
-        # Everything above the k-th score is in; equal scores compete by id.
-        least = -np.partition(-scores, k - 1, axis=1)[:, k - 1 : k]
-        rows, columns = np.nonzero(scores >= least)
-        sort = np.lexsort((ids[columns], -scores[rows, columns], rows))
-        rows, columns = rows[sort], columns[sort]
+# Rows of a block, as it is sent and as it is multiplied.
+QUERY_BLOCK, CANDIDATE_BLOCK = 512, 2048
+# A task holds at most about so many bytes of query vectors; a cell with more queries is split.
+GROUP_BYTES = 1 << 23
+# Candidates are dealt to one task for every so many rows of the table.
+SLICE_ROWS = 1 << 18
+
+
+class _Best:
+    """The k best candidates of each query of a block, ties to the smaller id."""
+
+    def __init__(self, ids: np.ndarray, points: np.ndarray, k: int):
+        self.ids, self.points, self.k = ids, points, k
+        self.rows, self.found, self.scores = (np.empty(0, np.int64) for _ in range(3))
+        # The k-th best score and id of every row, which a candidate must beat.
+        self.none = np.array(np.iinfo(np.int64).min).astype(points.dtype)
+        self.least = np.full(len(ids), self.none)
+        self.last = np.full(len(ids), np.iinfo(np.int64).max)
+
+    def meet(self, ids: np.ndarray, points: np.ndarray) -> None:
+        scores = self.points @ points.T
+        scores[self.ids[:, None] == ids] = self.none
+        least = self.least
+        if (least == self.none).any() and len(ids) > self.k:
+            least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        rows, columns = np.nonzero((scores >= least[:, None]) & (scores > self.none))
+        values, found = scores[rows, columns].astype(np.int64), ids[columns]
+        better = (values > self.least[rows]) | (found < self.last[rows])
+        if not better.any():
+            return
+        rows = np.concatenate([self.rows, rows[better]])
+        found = np.concatenate([self.found, found[better]])
+        values = np.concatenate([self.scores, values[better]])
+        order = np.lexsort((found, -values, rows))
+        rows, found, values = rows[order], found[order], values[order]
         place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        rows, columns = rows[place < k], columns[place < k]
-    else:
-        rows, columns = np.repeat(np.arange(len(scores)), k), order.ravel()
-    return rows, ids[columns], scores[rows, columns]
+        full = place == self.k - 1
+        self.least[rows[full]], self.last[rows[full]] = values[full], found[full]
+        best = place < self.k
+        self.rows, self.found, self.scores = rows[best], found[best], values[best]
+
+    def result(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(self.ids[self.rows]), pa.array(self.found), pa.array(self.scores)], names=["query_id", "id", "score"])
 
 
 def nearest_by_product(rows: DataFrame, k: int) -> DataFrame:
@@ -58,12 +80,29 @@ def nearest_by_product(rows: DataFrame, k: int) -> DataFrame:
     ``is_query``; the products must fit a long.  Returns ``query_id, rank, id,
     score``.
     """
-    rows = stored(rows.filter(usable(F.col("vector"))), "vectors")
-    if rows.isEmpty():
+    rows = stored(rows.select("id", "vector", "is_query").filter(usable(F.col("vector"))), "vectors")
+    square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
+    shapes = rows.groupBy(F.size("vector").alias("length")).agg(
+        F.max(square).alias("longest"), F.max(F.array_max(F.transform("vector", F.abs))).alias("peak"), F.count("*").alias("n_rows")
+    )
+    # One row per length of vectors.
+    found = [_nearest_of_length(rows.filter(F.size("vector") == shape["length"]), k, shape) for shape in shapes.collect()]
+    if not found:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, id long, score long")
-    length, longest = rows.agg(F.mode(F.size("vector")), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
-    rows = rows.filter(F.size("vector") == length)
-    plain = pick_pivots(rows)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    best = reduce(DataFrame.unionAll, found)
+    return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+
+def _nearest_of_length(rows: DataFrame, k: int, shape: Row) -> DataFrame:
+    """Each query's best candidates among ``rows``, k from every task that it met."""
+    longest, peak = shape["longest"], shape["peak"]
+    # Vectors travel in the narrowest type that holds them, and are multiplied in
+    # the fastest one that adds such products exactly.
+    sent = next(kind for kind, most in (("<i2", 2**15), ("<i4", 2**31), ("<i8", np.inf)) if peak < most)
+    reach_of_sum = shape["length"] * peak * peak
+    exact = np.float32 if reach_of_sum < 2**24 else np.float64 if reach_of_sum < 2**53 else np.int64
+    plain = pick_pivots(rows, PIVOTS)
     pivots = np.column_stack([plain, np.sqrt(np.maximum(longest - (plain**2).sum(1), 0))])
     # Distances are only used for bounds, which this keeps on the safe side.
     slack = 1e-6 * (1 + float(np.sqrt(longest)))
@@ -77,7 +116,7 @@ def nearest_by_product(rows: DataFrame, k: int) -> DataFrame:
         return ids, points, asks, as_candidate, as_query
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, reach, near = [], [], []
+        cells, asked_here, reach, near = [], [], [], []
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -86,17 +125,20 @@ def nearest_by_product(rows: DataFrame, k: int) -> DataFrame:
             for cell in range(len(pivots)):
                 own = query[asked == cell, cell]
                 cells.append(cell)
+                asked_here.append(len(own))
                 reach.append(float(own.max()) if len(own) else None)
                 near.append(np.sort(candidate[home == cell, cell])[: k + 1].tolist())
-        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(reach, pa.float64()), pa.array(near, pa.list_(pa.float64()))], names=["cell", "reach", "near"])
+        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(asked_here, pa.int64()), pa.array(reach, pa.float64()), pa.array(near, pa.list_(pa.float64()))], names=["cell", "asked", "reach", "near"])
 
-    parts = rows.mapInArrow(summarise, "cell long, reach double, near array<double>")
+    parts = rows.mapInArrow(summarise, "cell long, asked long, reach double, near array<double>")
     closest = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k + 1)
     # One row per pivot.
-    summary = parts.groupBy("cell").agg(F.max("reach").alias("reach"), closest.alias("near")).collect()
+    summary = parts.groupBy("cell").agg(F.sum("asked").alias("asked"), F.max("reach").alias("reach"), closest.alias("near")).collect()
     between = distances(pivots, pivots)
     reach = np.full(len(pivots), -np.inf)
+    groups = np.zeros(len(pivots), int)
     for row in summary:
+        groups[row["cell"]] = -(-row["asked"] * shape["length"] * np.dtype(sent).itemsize // GROUP_BYTES)
         if row["reach"] is not None:
             reach[row["cell"]] = row["reach"]
     # k others are certainly this near to every query of a cell (one more, as a query may be among them).
@@ -107,61 +149,62 @@ def nearest_by_product(rows: DataFrame, k: int) -> DataFrame:
             bound[cell] = known[k]
     limit = np.where(np.isfinite(reach), bound + reach + slack, -np.inf)
 
+    slices = -(-shape["n_rows"] // SLICE_ROWS)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["cell", "group", "slice", "candidates", "ids", "points"]
+        types = [pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
         for batch in batches:
             if not batch.num_rows:
                 continue
             ids, points, asks, candidate, query = placed(batch)
-            whole, home = points.astype("<i8"), query.argmin(1)
-            out = []
-            for cell in range(len(pivots)):
-                mine = home == cell
-                for packed in blocks(ids[asks][mine], whole[asks][mine], QUERY_BLOCK):
-                    out += [(cell, s, True, *packed) for s in range(SLICES)]
+            whole, home, first = points.astype(sent), query.argmin(1), int(ids[0])
+            for cell in np.flatnonzero(groups):
+                mine = np.flatnonzero(asks)[home == cell]
+                turn = (np.arange(len(mine)) + first) % groups[cell]
+                out = []
+                for group in range(groups[cell]):
+                    part = mine[turn == group]
+                    for packed in blocks(ids[part], whole[part], QUERY_BLOCK):
+                        out += [(cell, group, s, False, *packed) for s in range(slices)]
                 near = candidate[:, cell] <= limit[cell]
-                for n, packed in enumerate(blocks(ids[near], whole[near], CANDIDATE_BLOCK // SLICES)):
-                    out.append((cell, (n + int(ids[0])) % SLICES, False, *packed))
-            columns = list(zip(*out, strict=True)) or [()] * 5
-            types = [pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["cell", "slice", "asks", "ids", "points"])
-
-    dealt = stored(rows.mapInArrow(deal, "cell int, slice int, asks boolean, ids binary, points binary"), "vector-blocks")
-    queries = dealt.filter("asks").select("cell", "slice", F.col("ids").alias("query_ids"), F.col("points").alias("query_points"))
-    met = queries.join(dealt.filter("NOT asks"), ["cell", "slice"]).select("query_ids", "query_points", "ids", "points")
+                for n, packed in enumerate(blocks(ids[near], whole[near], CANDIDATE_BLOCK)):
+                    out += [(cell, group, (n + first) % slices, True, *packed) for group in range(groups[cell])]
+                columns = list(zip(*out, strict=True)) or [()] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bytes, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        place, asked, waiting = None, [], []
 
-        def result(key: bytes) -> pa.RecordBatch:
-            rows, ids, scores = held.pop(key)
-            return pa.RecordBatch.from_arrays([pa.array(np.frombuffer(key, "<i8")[rows]), pa.array(ids), pa.array(scores)], names=["query_id", "id", "score"])
+        def gather() -> None:
+            """Join the small blocks of queries that came from different tasks."""
+            if waiting:
+                ids, points = (np.concatenate(x) for x in zip(*waiting, strict=True))
+                asked.extend(_Best(ids[at : at + QUERY_BLOCK], points[at : at + QUERY_BLOCK].astype(exact), k) for at in range(0, len(ids), QUERY_BLOCK))
+                waiting.clear()
 
         for batch in batches:
-            for key, asked, others, points in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                query_ids, q = unpack(key, asked, "<i8")
-                ids, c = unpack(others, points, "<i8")
-                # Doubles add whole numbers exactly up to 2^53 and multiply much faster.
-                exact = q.shape[1] * float(np.abs(q).max()) * float(np.abs(c).max()) < 2.0**53
-                scores = (q.astype(np.float64) @ c.astype(np.float64).T).astype(np.int64) if exact else q @ c.T
-                own = query_ids[:, None] == ids
-                rows, found, values = _best(np.where(own, np.iinfo(np.int64).min + 1, scores), ids, k + 1)
-                keep = found != query_ids[rows]
-                new = [rows[keep], found[keep], values[keep]]
-                if key in held:
-                    new = [np.concatenate(x) for x in zip(held.pop(key), new, strict=True)]
-                    order = np.lexsort((new[1], -new[2], new[0]))
-                    new = [x[order] for x in new]
-                    place = np.arange(len(order)) - np.searchsorted(new[0], new[0])
-                    new = [x[place < k] for x in new]
-                held[key] = tuple(new)
-                if len(held) > HELD:
-                    yield result(next(iter(held)))
-        for key in list(held):
-            yield result(key)
-
-    best = met.mapInArrow(solve, "query_id long, id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+            keys = zip(*(batch[name].to_pylist() for name in ("cell", "group", "slice", "candidates")), strict=True)
+            for n, (*here, candidates) in enumerate(keys):
+                if here != place:
+                    yield from (block.result() for block in asked)
+                    place, asked, waiting = here, [], []
+                ids, points = unpack(batch["ids"][n].as_buffer(), batch["points"][n].as_buffer(), sent)
+                if not candidates:
+                    # A copy, as the batch's memory is used again.
+                    waiting.append((ids.copy(), points.copy()))
+                    continue
+                gather()
+                points = points.astype(exact)
+                for block in asked:
+                    block.meet(ids, points)
+        yield from (block.result() for block in asked)
+
+    dealt = rows.mapInArrow(deal, "cell int, group int, slice int, candidates boolean, ids binary, points binary")
+    keys = ["cell", "group", "slice"]
+    # The queries of a task come first, then the candidates stream past them.
+    met = dealt.repartition(max(1, int(groups.sum()) * slices), *keys).sortWithinPartitions(*keys, "candidates")
+    return met.mapInArrow(solve, "query_id long, id long, score long")
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -53,6 +53,24 @@ def test_nearest_by_product_equals_brute_force(spark):
     assert nearest.nearest_by_product(queries.limit(0), 5).count() == 0
 
 
+def test_nearest_splits_large_cells_and_keeps_lengths_apart(spark, monkeypatch):
+    # Few rows to a task, so that queries and candidates are dealt to several.
+    monkeypatch.setattr(nearest, "GROUP_BYTES", 64)
+    monkeypatch.setattr(nearest, "SLICE_ROWS", 100)
+    rng = np.random.default_rng(8)
+    # Two lengths, many ties, and numbers whose products only fit a long.
+    tables = {3: rng.integers(-3, 4, (250, 3)), 5: rng.integers(-(2**29), 2**29, (60, 5))}
+    rows = [(i * 10 + n, [float(x) for x in v], i % 4 == 0, "clash") for n, t in tables.items() for i, v in enumerate(t)]
+    df = spark.createDataFrame(rows, "id long, vector array<double>, is_query boolean, score string").repartition(3)
+    want = set()
+    for n, t in tables.items():
+        for q in range(0, len(t), 4):
+            best = sorted((-int(t[q] @ v), i) for i, v in enumerate(t) if i != q)[:7]
+            want |= {(q * 10 + n, rank, i * 10 + n, -s) for rank, (s, i) in enumerate(best, 1)}
+    got = [tuple(r) for r in nearest.nearest_by_product(df, 7).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_vector_links_equal_brute_force(spark):
     points, df = vectors(spark)
     unit = points / np.linalg.norm(points, axis=1)[:, None]
