@@ -63,22 +63,22 @@ def upsert_daily_bars(spark: SparkSession, raw: DataFrame, table_path: str, quar
 
     The newest landing of every key is kept in a landings table (with
     ``fetched_at`` and the rejection reason), so a later landing replaces an
-    earlier one, valid or not, and a rerun changes nothing.  The bar table is
-    rewritten for the sessions the batch touched; if a touched session is left
-    with no valid bar at all, the bar table is rewritten whole from the
-    landings table so the replaced bar cannot linger.
+    earlier one, valid or not, and a rerun changes nothing.  Both tables are
+    laid out by month, and the months that the batch touched are rewritten; if
+    one is left with no valid bar at all, the bar table is rewritten whole from
+    the landings table so the replaced bars cannot linger.
     """
-    tagged = rejection_reason(latest_landings(raw))
+    tagged = rejection_reason(latest_landings(raw)).withColumn("month", F.trunc("trade_date", "month"))
     landings = table_path + "/_landings"
-    merged = sinks.upsert_latest(spark, tagged, landings, ["symbol", "trade_date"], ["fetched_at"], "trade_date")
-    touched = tagged.select("trade_date").distinct()
-    good_all = merged.filter(F.col("reason").isNull()).select(*BAR_COLUMNS, "fetched_at")
-    bad = merged.filter(F.col("reason").isNotNull())
-    emptied = touched.join(good_all.select("trade_date").distinct(), "trade_date", "left_anti")
+    merged = sinks.upsert_latest(spark, tagged, landings, ["symbol", "trade_date"], ["fetched_at"], "month")
+    touched = raw.select(F.trunc(ny_date("ts"), "month").alias("month")).distinct()
+    good_all = merged.filter(F.col("reason").isNull()).select(*BAR_COLUMNS, "fetched_at", "month")
+    bad = merged.filter(F.col("reason").isNotNull()).drop("month")
+    emptied = touched.join(good_all.select("month").distinct(), "month", "left_anti")
     if emptied.isEmpty():
-        sinks.write_table(good_all.join(touched, "trade_date", "left_semi"), table_path + "/bars", ["trade_date"])
+        sinks.write_table(good_all.join(touched, "month", "left_semi"), table_path + "/bars", ["month"])
     else:
-        sinks.write_table(good_all, table_path + "/bars", ["trade_date"], static=True)
+        sinks.write_table(good_all, table_path + "/bars", ["month"], static=True)
     sinks.write_table(bad, quarantine_path)
     return spark.read.parquet(table_path + "/bars").select(*BAR_COLUMNS)
 

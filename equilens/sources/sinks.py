@@ -32,7 +32,11 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite", static: bool = False) -> None:
     """Write a Parquet table.  Partitioned overwrites replace only the
-    partitions present in ``df`` unless ``static`` asks for the whole table."""
+    partitions present in ``df`` unless ``static`` asks for the whole table.
+    Rows are gathered by partition first, so that each gets few files; adaptive
+    execution splits the large ones."""
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -16,6 +16,9 @@ def test_bar_upsert_is_idempotent_and_keeps_latest(spark, data_dir):
     again = market.ingest_daily_bars(spark, data_dir, out_dir=out).orderBy("symbol", "trade_date").collect()
     assert first == again
     assert len(first) == market.ingest_daily_bars(spark, data_dir).count()
+    # A month of small files becomes one; a file for every session would be hundreds.
+    months = {(r["trade_date"].year, r["trade_date"].month) for r in first}
+    assert len(glob.glob(out + "/bars/month=*/*.parquet")) <= 2 * len(months)
     assert spark.read.parquet(out + "/quarantine").filter(F.col("reason").isNull()).count() == 0
 
 
