@@ -1,6 +1,7 @@
-"""Portfolios over time: their value on every session, and yearly statements.
+"""Portfolios over time: their value on every session, the periods in which they
+were too risky, and yearly statements.
 
-Both start from a replay of the orders, which gives the position after each of
+All start from a replay of the orders, which gives the position after each of
 them.  A position then stands until the next order, so it is an interval that
 meets prices by (symbol, session) and dividends by (symbol, ex-date).  Keys that
 hold the date spread a fund that most portfolios own over all tasks.
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equilens.functions.columns import ny_date, running
+from equilens.functions.columns import annualised_pct, full_std, ny_date, running, series_window, strip_text
 from equilens.operators.market import dividends_by_date
 
 
@@ -71,6 +72,41 @@ def portfolio_history(orders: DataFrame, accounts: DataFrame, bars: DataFrame) -
     )
 
 
+# Highest yearly volatility and drawdown in percent that each risk profile accepts.
+RISK_LIMITS = {"conservative": (15.0, 10.0), "moderate": (25.0, 15.0), "aggressive": (35.0, 25.0)}
+
+
+def risk_episodes(history: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Unbroken runs of sessions on which a portfolio exceeded a limit of its profile.
+
+    ``history`` is that of ``portfolio_history``.  Volatility covers the last 20
+    sessions and has no value before there are 20 returns.  A profile that is
+    missing or unknown counts as moderate.  Later sessions only change an episode
+    that is still ongoing.
+    """
+    profile = F.lower(strip_text("risk_tolerance"))
+    limits = [F.lit(limit) for limit in RISK_LIMITS["moderate"]]
+    for name, values in RISK_LIMITS.items():
+        limits = [F.when(profile == name, value).otherwise(rest) for value, rest in zip(values, limits, strict=True)]
+    rows = history.join(accounts.select("portfolio_id", limits[0].alias("_volatility"), limits[1].alias("_drawdown")), "portfolio_id")
+    order = series_window("portfolio_id")
+    measures = {"volatility": annualised_pct(full_std("daily_return", order, 20)), "drawdown": -F.col("drawdown_pct")}
+    kinds = [F.struct(F.lit(kind).alias("kind"), m.alias("measure"), F.col(f"_{kind}").alias("limit")) for kind, m in measures.items()]
+    both = rows.select("portfolio_id", "trade_date", F.lead("trade_date").over(order).isNull().alias("is_last"), F.array(*kinds).alias("_kinds"))
+    measured = both.select("portfolio_id", "trade_date", "is_last", F.inline("_kinds"))
+    breach = F.coalesce(F.col("measure") > F.col("limit"), F.lit(False))
+    # The sessions of an episode have equally many calm ones before them.
+    calm = F.count_if(~breach).over(running(series_window(["portfolio_id", "kind"])))
+    episodes = measured.withColumn("_calm", calm).filter(breach).groupBy("portfolio_id", "kind", "limit", "_calm")
+    return episodes.agg(
+        F.min("trade_date").alias("start_date"),
+        F.max("trade_date").alias("end_date"),
+        F.count("*").alias("sessions"),
+        F.max("measure").alias("worst"),
+        F.bool_or("is_last").alias("ongoing"),
+    ).select("portfolio_id", "kind", "start_date", "end_date", "sessions", "worst", "limit", "ongoing")
+
+
 def annual_statements(trades: DataFrame, dividends: DataFrame, accounts: DataFrame) -> DataFrame:
     """Purchases, sales, realised gains, dividends and commissions per portfolio and year.
 

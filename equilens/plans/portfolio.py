@@ -115,6 +115,12 @@ def portfolio_history(spark: SparkSession, root: str) -> DataFrame:
     return history.portfolio_history(folds.replay_accounts(orders(spark, root), accounts), accounts, bars(spark, root))
 
 
+def risk_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a portfolio broke the volatility or drawdown limit of its
+    risk profile, with the worst value."""
+    return history.risk_episodes(portfolio_history(spark, root), read_table(spark, root, "accounts"))
+
+
 def annual_statements(spark: SparkSession, root: str) -> DataFrame:
     """Each portfolio's purchases, sales, realised gains, dividends and commissions by year."""
     trades = folds.replay_trades(orders(spark, root))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from equilens.functions.columns import annualised_pct
 from equilens.operators import indicators as ind_ops
+from equilens.operators import outcomes
 from equilens.operators import signals as sig
 from equilens.plans.common import DEFAULT_AS_OF, INDICATORS_SQL, VALID_BARS_SQL, as_date, bars, indicators
 from equilens.session import read_table, scratch_path
@@ -63,6 +64,12 @@ def strategy_signals(spark: SparkSession, root: str) -> DataFrame:
     return sig.strategy_signals_long(indicators(spark, root, extra_sma=(10, 30))).select(*KEY, "strategy", "signal")
 
 
+def call_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Every past buy or sell call of the confidence signal, followed to its stop or
+    target, with the share of earlier calls that had succeeded by then."""
+    return outcomes.call_outcomes(sig.confidence_signal(indicators(spark, root)))
+
+
 def tier_order() -> F.Column:
     return F.when(F.col("tier") == "Strong", 0).when(F.col("tier") == "Moderate", 1).otherwise(2)
 
