@@ -33,10 +33,17 @@ TOKENS_PER_SECOND = 25
 TOKENS_PER_PAGE = 512
 
 
+def _mark_backslashes(text: Column) -> Column:
+    return F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit(BACKSLASH))
+
+
+def _break_up(text: Column) -> Column:
+    return F.regexp_replace(text, CONTROL, "$0\\\\-")
+
+
 def escape(text: Column) -> Column:
     """Break up control strings; every text can be restored by ``unescape``."""
-    slashes = F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit(BACKSLASH))
-    return F.regexp_replace(slashes, CONTROL, "$0\\\\-")
+    return _break_up(_mark_backslashes(text))
 
 
 def unescape(text: Column) -> Column:
@@ -56,12 +63,17 @@ EXPANDED = {
 
 
 def visit_parts(parts: Column) -> tuple[Column, Column]:
-    """The flattened text of a turn and its attachments in order of appearance."""
+    """The flattened text of a turn and its attachments in order of appearance.
+
+    Control strings are broken up after the parts are joined, as one could span
+    two texts.  Until then a placeholder stands as a backslash and its type, which
+    no text can hold.
+    """
 
     def text(part: Column) -> Column:
-        shown = F.when(F.coalesce(part.type, F.lit("text")) == "text", escape(part.text))
+        shown = F.when(F.coalesce(part.type, F.lit("text")) == "text", _mark_backslashes(part.text))
         for kind in EXPANDED:
-            shown = shown.when(part.type == kind, F.lit(f"<|{kind}|>"))
+            shown = shown.when(part.type == kind, F.lit(f"\\{kind};"))
         return shown.otherwise(F.raise_error(F.concat(F.lit("unknown content part: "), part.type)))
 
     def attachment(part: Column) -> Column:
@@ -72,7 +84,10 @@ def visit_parts(parts: Column) -> tuple[Column, Column]:
 
     parts = F.coalesce(parts, F.array().cast(f"array<{PART}>"))
     attached = F.filter(parts, lambda p: p.type.isin(list(EXPANDED)))
-    return F.array_join(F.transform(parts, text), ""), F.transform(attached, attachment)
+    content = _break_up(F.array_join(F.transform(parts, text), ""))
+    for kind in EXPANDED:
+        content = F.replace(content, F.lit(f"\\{kind};"), F.lit(f"<|{kind}|>"))
+    return content, F.transform(attached, attachment)
 
 
 def typed_parts(text: Column) -> Column:

@@ -195,6 +195,18 @@ def test_chat_parts_become_placeholders(spark):
     assert [tuple(a) for a in row["attachments"]] == [("image", "a.png", 4), ("audio", "b.wav", 38), ("document", "c.pdf", 1024)]
 
 
+def test_control_strings_cannot_form_between_parts(spark):
+    # Made-up texts that only make a mark when they are joined, and one that looks like a placeholder.
+    texts = ["<", "|end|>", "[", "INST]\\image;\\"]
+    parts = [("text", t, None, None, None, None, None) for t in texts]
+    df = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn long, role string, parts array<{chat.PART}>")
+    formatted = chat.format_turns(df)
+    shown = formatted.first()["formatted"]
+    assert shown.count("<|end|>") == 1 and "[INST]" not in shown and "<|image|>" not in shown
+    row = chat.parse_turns(formatted).first()
+    assert row["text"] == row["learned"] == "".join(texts)
+
+
 def test_quality_rules_generalise(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
     model = quality.fit_quality(docs, labels)
