@@ -9,8 +9,8 @@ Neighbours are found exactly without comparing all pairs: rows are placed in
 grid cells of width r over (up to) three feature axes; a seed is joined with
 the 3^g cells around its own, and any row within Euclidean distance r is
 guaranteed to be among them.  Seeds with fewer than k neighbours inside r
-retry with r doubled.  The work per seed follows the local density, not the
-class size.
+retry with r doubled.  The first r follows the rows' density: it is the usual
+distance of a k-th neighbour, measured for a few seeds against all rows.
 """
 
 from __future__ import annotations
@@ -21,8 +21,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _distance(a: Column, b: Column) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v))
+def _distance(a: Column, b: Column, size: int) -> Column:
+    return F.sqrt(sum(((a[i] - b[i]) * (a[i] - b[i]) for i in range(size)), F.lit(0.0)))
+
+
+def usual_reach(seeds: DataFrame, pool: DataFrame, label: str, size: int, k: int, measured: int = 50) -> float | None:
+    """How far the k-th nearest row of its class is for most seeds, judged by ``measured`` of them."""
+    some = seeds.orderBy(F.xxhash64("_id"), "_id").limit(measured).select(F.col("_id").alias("_seed"), label, F.col("_f").alias("_sf"))
+    near = F.broadcast(some).join(pool, label).filter("_id != _seed")
+    # The k smallest of each task's k smallest are the k smallest.
+    rank = F.row_number().over(Window.partitionBy("_seed", "_task").orderBy("_d"))
+    each = near.select("_seed", _distance(F.col("_sf"), F.col("_f"), size).alias("_d"), F.spark_partition_id().alias("_task"))
+    kth = each.withColumn("_rk", rank).filter(F.col("_rk") <= k).groupBy("_seed").agg(F.get(F.array_sort(F.collect_list("_d")), F.lit(k - 1)).alias("_kth"))
+    return kth.filter("_kth > 0").agg(F.percentile("_kth", 0.75)).first()[0]
 
 
 def class_index(rows: DataFrame, label: str, order: list[str], buckets: int = 64) -> DataFrame:
@@ -39,13 +50,16 @@ def class_index(rows: DataFrame, label: str, order: list[str], buckets: int = 64
     return b.join(F.broadcast(offsets), [label, "_b"]).withColumn("_idx", F.col("_off") + F.col("_local")).drop("_b", "_local", "_off")
 
 
-def nearest_neighbours(seeds: DataFrame, pool: DataFrame, label: str, k: int = 5, radius: float = 0.5) -> DataFrame:
+def nearest_neighbours(seeds: DataFrame, pool: DataFrame, label: str, k: int = 5, radius: float | None = None) -> DataFrame:
     """Exact k nearest same-class neighbours of each seed.
 
     ``seeds`` and ``pool`` carry ``_id``, ``label`` and ``_f`` (array of
     doubles).  Returns (_id, _nn_f array of k arrays) ordered by distance,
     then neighbour id; classes with fewer than k + 1 rows give fewer.
+    ``radius`` is where the search begins; it changes the work, not the result.
     """
+    first = pool.select(F.size("_f")).first()
+    size = first[0] if first else 0
     dims = 3
 
     def axes(width: float) -> list[Column]:
@@ -55,7 +69,7 @@ def nearest_neighbours(seeds: DataFrame, pool: DataFrame, label: str, k: int = 5
     remaining = seeds
     class_sizes = pool.groupBy(label).agg(F.count(F.lit(1)).alias("_cn"))
     remaining = remaining.join(F.broadcast(class_sizes.filter(F.col("_cn") > 1)), label, "left_semi")
-    r = radius
+    r = radius or usual_reach(remaining, pool, label, size, k) or 0.5
     while True:
         offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=dims)]
         cell_pool = pool.select(label, F.col("_id").alias("_nid"), F.col("_f").alias("_nf"), F.array(*axes(r)).alias("_cell"))
@@ -64,7 +78,7 @@ def nearest_neighbours(seeds: DataFrame, pool: DataFrame, label: str, k: int = 5
             F.explode(F.array(*[F.array(*[c + F.lit(o) for c, o in zip(axes(r), off)]) for off in offsets])).alias("_cell"),
         )
         pairs = around.join(cell_pool, [label, "_cell"]).filter(F.col("_nid") != F.col("_id"))
-        pairs = pairs.withColumn("_d", _distance(F.col("_f"), F.col("_nf"))).filter(F.col("_d") <= r)
+        pairs = pairs.withColumn("_d", _distance(F.col("_f"), F.col("_nf"), size)).filter(F.col("_d") <= r)
         w = Window.partitionBy("_id").orderBy("_d", "_nid")
         top = pairs.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= k)
         got = top.groupBy("_id", label).agg(
