@@ -7,6 +7,8 @@ popular fund held by many portfolios) are split by AQE's skew-join handling.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,6 +183,16 @@ def risk_limit_breaches(current: DataFrame, positions: DataFrame, summary: DataF
     return too_many.unionByName(too_big)
 
 
+# Daily portfolio values that a task computes at most, unless one portfolio has more.
+TASK_VALUES = 1_000_000
+
+
+def dealt_by_portfolio(rows: DataFrame, portfolios: int, sessions: int) -> DataFrame:
+    """Deal ``rows``, which become daily values of ``portfolios``, over enough tasks for these."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, math.ceil(portfolios * sessions / TASK_VALUES)), "portfolio_id")
+
+
 def holdings_history(holdings: DataFrame, bars: DataFrame, as_of, since=None) -> DataFrame:
     """Value of each portfolio's current positions on every session up to ``as_of``
     (from ``since`` on, when given), quantities held constant.
@@ -192,17 +204,24 @@ def holdings_history(holdings: DataFrame, bars: DataFrame, as_of, since=None) ->
     bars = with_as_of(bars, as_of).filter(F.col("close").isNotNull()).select("symbol", "trade_date", "close")
     # One row per session, so the unpartitioned window stays small.
     sessions = bars.select("trade_date").distinct().withColumn("_n", F.row_number().over(Window.orderBy("trade_date")))
+    sessions = sessions.checkpoint()
+    days = sessions.count()
     last = F.lead("_n").over(Window.partitionBy("symbol").orderBy("_n"))
-    dated = bars.join(sessions, "trade_date").withColumn("_to", F.coalesce(last, sessions.select(F.max("_n")).scalar() + 1) - 1)
+    dated = bars.join(sessions, "trade_date").withColumn("_to", F.coalesce(last, F.lit(days + 1)) - 1)
     closes = dated.select("symbol", "close", F.explode(F.sequence("_n", "_to")).alias("_n")).join(sessions, "_n")
     if since is not None:
         closes = closes.filter(F.col("trade_date") >= F.lit(since).cast("date"))
     own = Window.partitionBy("portfolio_id")
     held = holdings.join(bars.select("symbol", F.lit(True).alias("_traded")).distinct(), "symbol", "left")
     at_cost = F.sum(F.when(F.col("_traded").isNull(), F.col("quantity") * F.col("avg_price")).otherwise(0.0)).over(own)
-    held = held.select("portfolio_id", "symbol", "quantity", F.count("_traded").over(own).alias("_held"), at_cost.alias("_at_cost"))
-    daily = held.join(closes, "symbol").groupBy("portfolio_id", "trade_date")
+    held = held.select("portfolio_id", "symbol", "quantity", F.count("_traded").over(own).alias("_held"), at_cost.alias("_at_cost")).checkpoint()
+    portfolios = held.select("portfolio_id").distinct().count()
+    # A position travels to its portfolio with all closes in one array, which has no gaps, and meets the sessions there.
+    series = closes.groupBy("symbol").agg(F.min("_n").alias("_first"), F.array_sort(F.collect_list(F.struct("_n", "close")))["close"].alias("_closes"))
+    priced = dealt_by_portfolio(held.join(series, "symbol").drop("symbol"), portfolios, days).select("*", F.posexplode("_closes").alias("_k", "close"))
+    daily = priced.groupBy("portfolio_id", (F.col("_first") + F.col("_k")).alias("_n"))
     value = daily.agg((F.sum(F.col("quantity") * F.col("close")) + F.first("_at_cost")).alias("value"), F.count("*").alias("_priced"), F.first("_held").alias("_held"))
+    value = value.join(F.broadcast(sessions), "_n")
     return value.filter("_priced = _held").select("portfolio_id", "trade_date", "value")
 
 
