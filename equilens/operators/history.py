@@ -3,8 +3,10 @@ were too risky, and yearly statements.
 
 All start from a replay of the orders, which gives the position after each of
 them.  A position then stands until the next order, so it is an interval that
-meets prices by (symbol, session) and dividends by (symbol, ex-date).  Keys that
-hold the date spread a fund that most portfolios own over all tasks.
+meets prices by (symbol, block of sessions) and dividends by (symbol, ex-date).
+Keys that hold the time spread a fund that most portfolios own over several tasks.
+An interval travels to its portfolio whole, with an array of closes, and becomes
+one row per session only there.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from equilens.functions.columns import annualised_pct, full_std, ny_date, running, series_window, strip_text
 from equilens.operators.market import dividends_by_date
+from equilens.operators.portfolio import dealt_by_portfolio
 
 
 def trading_calendar(bars: DataFrame, dates: DataFrame) -> DataFrame:
@@ -25,11 +28,37 @@ def trading_calendar(bars: DataFrame, dates: DataFrame) -> DataFrame:
     return days.withColumn("session", F.coalesce(F.sum("is_session").over(before), F.lit(0)))
 
 
-def on_every_session(rows: DataFrame, keys: list[str], last: Column) -> DataFrame:
-    """Repeat each row from its session to the one before the next row of its key."""
+BLOCK_SESSIONS = 64
+
+
+def until_next(rows: DataFrame, keys: list[str], last: Column) -> DataFrame:
+    """Adds ``until``: the session before that of the next row of the same key."""
     following = F.lead("session").over(Window.partitionBy(*keys).orderBy("session"))
-    until = rows.withColumn("_until", F.coalesce(following - 1, last))
-    return until.select(*[c for c in rows.columns if c != "session"], F.explode(F.sequence("session", "_until")).alias("session"))
+    return rows.withColumn("until", F.coalesce(following - 1, last))
+
+
+def close_blocks(closes: DataFrame, last: Column) -> DataFrame:
+    """The closes of each symbol (``session``, ``close``) as one array for every block of sessions.
+
+    A session without a close has the one before it, so an array has no gaps from
+    its session ``first`` on.
+    """
+    daily = until_next(closes, ["symbol"], last).select("symbol", "close", F.explode(F.sequence("session", "until")).alias("session"))
+    ordered = F.array_sort(F.collect_list(F.struct("session", "close")))
+    blocks = daily.groupBy("symbol", F.floor(F.col("session") / BLOCK_SESSIONS).alias("block"))
+    return blocks.agg(F.min("session").alias("first"), ordered["close"].alias("closes"))
+
+
+def with_closes(held: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Cut the intervals ``session`` to ``until`` at the blocks and add their ``closes``, which begin at session ``first``."""
+    block = F.explode(F.sequence(F.floor(F.col("session") / BLOCK_SESSIONS), F.floor(F.col("until") / BLOCK_SESSIONS)))
+    cut = held.withColumn("block", block).withColumns({
+        "session": F.greatest("session", F.col("block") * BLOCK_SESSIONS),
+        "until": F.least("until", (F.col("block") + 1) * BLOCK_SESSIONS - 1),
+    })
+    start = F.greatest("session", "first")
+    own = F.slice("closes", (start - F.col("first") + 1).cast("int"), F.greatest(F.col("until") - start + 1, F.lit(0)).cast("int"))
+    return cut.join(blocks, ["symbol", "block"], "left").withColumns({"closes": own, "first": start}).drop("block")
 
 
 def portfolio_history(orders: DataFrame, accounts: DataFrame, bars: DataFrame) -> DataFrame:
@@ -49,16 +78,17 @@ def portfolio_history(orders: DataFrame, accounts: DataFrame, bars: DataFrame) -
     dated = done.join(calendar, "trade_date").filter(F.col("session") <= last)
 
     cash = dated.groupBy("portfolio_id", "session").agg(F.max_by("cash_after", "_at").alias("cash"))
-    cash = on_every_session(cash, ["portfolio_id"], last)
+    cash = until_next(cash, ["portfolio_id"], last)
     held = dated.groupBy("portfolio_id", "symbol", "session").agg(F.max_by(F.struct("held_after", "avg_after"), "_at").alias("_p"))
-    held = on_every_session(held, ["portfolio_id", "symbol"], last).select("portfolio_id", "symbol", "session", "_p.*").filter("held_after > 0")
-    closes = on_every_session(bars.join(sessions, "trade_date").select("symbol", "session", "close"), ["symbol"], last)
-    value = F.col("held_after") * F.coalesce("close", "avg_after")
-    positions = held.join(closes, ["symbol", "session"], "left").select("portfolio_id", "session", value.alias("value"))
+    held = until_next(held, ["portfolio_id", "symbol"], last).select("portfolio_id", "symbol", "session", "until", "_p.*").filter("held_after > 0")
+    positions = with_closes(held, close_blocks(bars.join(sessions, "trade_date").select("symbol", "session", "close"), last)).drop("symbol")
 
     # Cash has a row on every session of a portfolio, positions may have none.
-    rows = cash.withColumn("value", F.lit(0.0)).unionByName(positions.withColumn("cash", F.lit(None).cast("double")))
-    daily = rows.groupBy("portfolio_id", "session").agg(F.max("cash").alias("cash"), F.sum("value").alias("positions_value"))
+    rows = dealt_by_portfolio(cash.unionByName(positions, allowMissingColumns=True), done.select("portfolio_id").distinct().count(), sessions.count())
+    rows = rows.select("*", F.explode(F.sequence("session", "until")).alias("_on")).drop("session").withColumnRenamed("_on", "session")
+    close = F.get("closes", (F.col("session") - F.col("first")).cast("int"))
+    value = F.coalesce(F.col("held_after") * F.coalesce(close, "avg_after"), F.lit(0.0))
+    daily = rows.groupBy("portfolio_id", "session").agg(F.max("cash").alias("cash"), F.sum(value).alias("positions_value"))
     daily = daily.withColumn("total_value", F.col("cash") + F.col("positions_value"))
     order = Window.partitionBy("portfolio_id").orderBy("session")
     before, peak = F.lag("total_value").over(order), F.max("total_value").over(running(order))
@@ -67,7 +97,7 @@ def portfolio_history(orders: DataFrame, accounts: DataFrame, bars: DataFrame) -
             "daily_return": F.when(before > 0, F.col("total_value") / before - 1),
             "drawdown_pct": F.when(peak > 0, 100 * (F.col("total_value") / peak - 1)),
         })
-        .join(sessions, "session")
+        .join(F.broadcast(sessions), "session")
         .select("portfolio_id", "trade_date", "cash", "positions_value", "total_value", "daily_return", "drawdown_pct")
     )
 
