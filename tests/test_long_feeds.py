@@ -1,7 +1,10 @@
 """Work that is dealt out by the number of rows, so that a task's share stays as it is."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from equilens.operators import backtest as bt
 from equilens.sources import feeds
 
 
@@ -15,3 +18,13 @@ def test_a_long_print_feed_gets_more_tasks(spark, monkeypatch):
     clean = feeds.ingest_trade_ticks(ticks)
     assert clean.rdd.getNumPartitions() == 20
     assert clean.count() == clean.select("tick_id").distinct().count() == 500
+
+
+def test_settings_share_the_sorted_bars(spark):
+    bars = [("AAAAA", dt.date(2024, 1, d), 10.0 + d, "own", int(d == 2)) for d in range(1, 6)]
+    signals = spark.createDataFrame(bars, "symbol string, trade_date date, close double, strategy string, signal int")
+    states = bt.simulate(signals, [bt.BacktestParams("near", take_profit=0.05), bt.BacktestParams("far", take_profit=9.0)])
+    plan = states._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert plan.count("Sort [") == 1 and "Generate" not in plan
+    exits = {r["run_id"]: (r["exit_date"].day, r["exit_reason"]) for r in bt.trades(states).collect()}
+    assert exits == {"near": (3, "take_profit"), "far": (5, "end")}
